@@ -1,0 +1,95 @@
+"""A saved churn model: one table row that holds everything needed to score."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from lapsewise.ml import calibration
+from lapsewise.ml.inputs import MISSING_CATEGORY
+from lapsewise.scoring.trees import Node
+from lapsewise.sources.schemas import ddl
+
+
+class NoSavedModelError(LookupError):
+    """Scoring was asked for before any model had been saved."""
+
+    def __init__(self) -> None:
+        super().__init__("there is no saved model; train one with the retrain_and_rescore job")
+
+
+class ModelInput(NamedTuple):
+    """A feature as a number or, with a ``category``, as 1 where it equals that. Null gives ``fill_value``."""
+
+    input_name: str
+    feature: str
+    category: str | None
+    fill_value: float | None
+
+    def sql(self) -> str:
+        """Return the input as a SQL expression, with the model's own texts safely quoted."""
+        column = "`" + self.feature.replace("`", "``") + "`"
+        if self.category is None:
+            value = f"try_cast({column} AS DOUBLE)"
+        else:
+            text = f"string({column})"
+            if self.feature == "gender":
+                text = f"coalesce(nullif({text}, ''), '{MISSING_CATEGORY}')"
+            value = f"double({text} = string(X'{self.category.encode().hex()}'))"
+        return f"coalesce({value}, double('{self.fill_value or 0.0!r}'))"
+
+
+@dataclass(frozen=True)
+class SavedModel:
+    """Trees whose margin becomes a probability through a logistic curve and then, if given, a calibrator.
+
+    ``training`` records how the model came about: its encoding, settings and test metrics.
+    """
+
+    model_version: str
+    inputs: list[ModelInput]
+    nodes: list[Node]
+    base_margin: float
+    calibration_slope: float = 1.0
+    calibration_intercept: float = 0.0
+    calibrator: calibration.Calibrator | None = None
+    training: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def live(cls, saved_models: DataFrame) -> SavedModel:
+        """Load the model with the greatest version."""
+        rows = saved_models.orderBy(F.desc("model_version")).limit(1).toArrow().to_pylist()
+        if not rows:
+            raise NoSavedModelError
+        (row,) = rows
+        return cls(
+            row["model_version"],
+            [ModelInput(**model_input) for model_input in row["inputs"]],
+            [Node(**node) for node in row["nodes"]],
+            row["base_margin"],
+            row["calibration_slope"],
+            row["calibration_intercept"],
+            calibration.from_json(row["calibrator"]) if row.get("calibrator") else None,
+            json.loads(row.get("training") or "{}"),
+        )
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Return the model as a row for the ``saved_models`` table."""
+        # A cover counts training rows, of which there can be more than an int holds.
+        columns = ddl("saved_models").replace("cover:int", "cover:bigint")
+        schema = StructType.fromDDL(f"{columns}, calibrator string, training string")
+        row = {
+            **vars(self),
+            "inputs": [model_input._asdict() for model_input in self.inputs],
+            "nodes": [node._asdict() for node in self.nodes],
+            "calibrator": calibration.to_json(self.calibrator) if self.calibrator else None,
+            "training": json.dumps(self.training),
+        }
+        return spark.createDataFrame(pa.Table.from_pylist([row], to_arrow_schema(schema)), schema)

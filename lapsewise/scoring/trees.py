@@ -1,0 +1,108 @@
+"""Margins and exact Shapley contributions of a tree ensemble for one batch of rows, as run inside tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+MAX_PATH_INPUTS = 62
+
+
+class Node(NamedTuple):
+    """A leaf with its value, or a test that sends rows whose input is below the threshold to ``yes_node``."""
+
+    tree: int
+    node: int
+    cover: int
+    input_name: str | None = None
+    threshold: float | None = None
+    yes_node: int | None = None
+    no_node: int | None = None
+    leaf_value: float | None = None
+
+
+class Leaf(NamedTuple):
+    """A leaf as a batch of rows sees it.
+
+    ``shares`` has, for each different input tested on the way, the share of cover that its tests let
+    through. Bit i of a row's ``misses`` is set if the row fails a test of the i-th of those inputs.
+    """
+
+    value: float
+    shares: dict[int, float]
+    misses: np.ndarray
+
+
+class Ensemble:
+    """Trees over numbered inputs. Batches are matrices with one line per input and one column per row."""
+
+    def __init__(self, input_names: Sequence[str], nodes: Sequence[Node], base_margin: float):
+        self._positions = {name: position for position, name in enumerate(input_names)}
+        self._nodes = {(node.tree, node.node): node for node in nodes}
+        self._trees = sorted({node.tree for node in nodes})
+        self._base_margin = base_margin
+
+    def evaluate(self, inputs: np.ndarray, explain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Return each row's margin and, shaped like ``inputs``, the contributions (zeros unless ``explain``)."""
+        margins, contributions, rules = np.full(inputs.shape[1], self._base_margin), np.zeros_like(inputs), {}
+        for leaf in self._leaves(inputs):
+            np.add(margins, leaf.value, out=margins, where=leaf.misses == 0)
+            if explain and (depth := len(leaf.shares)):
+                if depth not in rules:
+                    rules[depth] = np.polynomial.legendre.leggauss((depth + 1) // 2)
+                values, index = _shapley_values(leaf, *rules[depth])
+                for position, by_pattern in zip(leaf.shares, values):
+                    contributions[position] += by_pattern[index]
+        return margins, contributions
+
+    def _leaves(self, inputs: np.ndarray) -> Iterator[Leaf]:
+        for tree in self._trees:
+            pending = [(self._nodes[tree, 0], {}, np.zeros(inputs.shape[1], np.int64))]
+            while pending:
+                node, shares, misses = pending.pop()
+                if node.input_name is None:
+                    yield Leaf(node.leaf_value, shares, misses)
+                    continue
+                position = self._positions[node.input_name]
+                place = [*shares, position].index(position)
+                if place >= MAX_PATH_INPUTS:
+                    raise ValueError(f"a path of tree {tree} tests more than {MAX_PATH_INPUTS} different inputs")
+                misses_no = (inputs[position] < node.threshold).astype(np.int64) << place
+                for number, missed in ((node.no_node, misses_no), (node.yes_node, misses_no ^ (1 << place))):
+                    child = self._nodes[tree, number]
+                    share = shares.get(position, 1.0) * child.cover / node.cover
+                    pending.append((child, {**shares, position: share}, misses | missed))
+
+
+def _shapley_values(leaf: Leaf, points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the leaf's contribution by input and pattern of misses, and the pattern of each row.
+
+    The leaf is worth its value times a factor per input: 1 or 0 if the input is known, as the row passes
+    or fails it, else its share. An input's Shapley value in such a product is its own change in factor
+    times the integral of the other factors as all move evenly from unknown to known (Owen, 1972). That
+    integrand is a polynomial, so the given Gauss-Legendre rule is exact.
+    """
+    depth = len(leaf.shares)
+    if 2**depth <= len(leaf.misses):
+        patterns, index = np.arange(2**depth), leaf.misses
+    else:
+        patterns, index = np.unique(leaf.misses, return_inverse=True)
+    unknown = np.fromiter(leaf.shares.values(), float)[:, None]
+    change = 1 - (patterns >> np.arange(depth)[:, None] & 1) - unknown
+    factors = unknown + change * (points[:, None, None] + 1) / 2
+    others = factors.prod(axis=1, keepdims=True) * weights[:, None, None] / factors
+    return leaf.value / 2 * change * others.sum(axis=0), index
+
+
+def strongest(contributions: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return positions and values of each row's largest contributions by size; ties go to the lower position."""
+    by_row = np.ascontiguousarray(contributions.T)
+    # Rounding keeps the last bits of a floating-point sum from deciding between equal contributions.
+    sizes = np.abs(by_row).round(12)
+    positions = np.empty((len(by_row), count), np.int32)
+    for rank in range(count):
+        positions[:, rank] = sizes.argmax(axis=1)
+        sizes[np.arange(len(by_row)), positions[:, rank]] = -1
+    return positions, np.take_along_axis(by_row, positions, axis=1)
