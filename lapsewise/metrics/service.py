@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from typing import Any
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.metrics import answers, views
-from lapsewise.metrics.catalogue import MONTHLY_METRICS, REFUSALS, with_status
+from lapsewise.metrics.catalogue import MONTHLY_METRICS, REFUSALS, TOOLS, with_status
 from lapsewise.metrics.freshness import freshness_summary
 from lapsewise.sources.schemas import SCHEMAS
 
@@ -51,6 +51,12 @@ class MetricService:
         self._spark = spark
         self.trace: list[TraceEntry] = []
 
+    def call(self, tool: str, arguments: Mapping[str, Any]) -> Answer:
+        """Call a tool by name, as a program that chooses among the tools does."""
+        if tool not in TOOLS:
+            return self._run(tool, {}, lambda _: ({}, 0))
+        return getattr(self, tool)(**arguments)
+
     def query_metrics(
         self,
         metric: str,
@@ -64,7 +70,7 @@ class MetricService:
         def answer(call: DataFrame) -> tuple[Answer, int]:
             if metric in MONTHLY_METRICS:
                 rows = answers.monthly_metric_answers(call, self._spark.table(views.MONTHLY_METRICS)).collect()
-                by_month = dict(sorted((row.month, row.metric_value) for row in rows if row.month))
+                by_month = dict(sorted((str(row.month), row.metric_value) for row in rows if row.month))
                 return {"metric": metric, "by_month": by_month, "total": rows[0].total}, len(by_month)
             snapshots = self._view(views.SEGMENT_SNAPSHOT, (period_start, period_end))
             result = _only_row(answers.segment_metric_answers(call, snapshots))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.operators.timeline import Trailing, with_prior, with_trailing
+from lapsewise.operators.timeline import Trailing, by_account, with_prior, with_trailing
 
 ACTIVITY_WINDOWS = (7, 30, 90)
 
@@ -91,9 +91,10 @@ def history_steps(fact: DataFrame) -> DataFrame:
     """Say what each row of the transaction fact adds to the account's history counts."""
     by_date = Window.partitionBy("msno").orderBy("transaction_date")
     by_method = Window.partitionBy("msno", "payment_method_id").orderBy("transaction_date")
-    return fact.withColumns(
+    in_context = by_account(fact).withColumns(
         {"previous_plan": F.lag("payment_plan_days").over(by_date), "use_no": F.row_number().over(by_method)}
-    ).selectExpr(
+    )
+    return in_context.selectExpr(
         "msno",
         "transaction_date AS day",
         "int(is_cancel = 0) AS renewals",
@@ -119,6 +120,7 @@ def raw_history_steps(transactions: DataFrame) -> DataFrame:
             F.expr("min(payment_plan_days) AS shortest_plan"),
             F.expr("max(payment_plan_days) AS longest_plan"),
         )
+        .transform(by_account)
         .withColumn("previous_plan", F.lag("longest_plan").over(by_day))
         .withColumn("plan_changes", F.expr("n_plans - 1 + IF(shortest_plan != previous_plan, 1, 0)"))
     )
@@ -128,6 +130,7 @@ def raw_history_steps(transactions: DataFrame) -> DataFrame:
         .agg(F.min("transaction_date").alias("day"))
         .groupBy("msno", "day")
         .agg(F.count("*").alias("new_methods"))
+        .transform(by_account)
     )
     return days.unionByName(first_uses, allowMissingColumns=True)
 
@@ -137,9 +140,10 @@ def with_activity(snapshots: DataFrame, logs: DataFrame) -> DataFrame:
 
     No logs is not the same as no listening: seconds and counts are then 0, but plays and ratios are null.
     """
+    # Whole tenths of a second are as exact as decimals, and much cheaper to add up, shuffle and sort.
     daily = logs.groupBy("msno", F.col("log_date").alias("day")).agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("sum(total_secs) AS total_secs"),
+        F.expr("sum(bigint(total_secs * 10)) AS tenths"),
         F.expr("sum(num_unq) AS num_unq"),
         *(F.expr(f"sum(0L + {' + '.join(terms)}) AS {kind}") for kind, terms in PLAY_KINDS.items()),
     )
@@ -150,8 +154,8 @@ def with_activity(snapshots: DataFrame, logs: DataFrame) -> DataFrame:
     typed = {}
     for days in ACTIVITY_WINDOWS:
         measures[f"active_days_{days}d"] = Trailing("sum(n_rows)", days)
-        measures[f"total_secs_{days}d"] = Trailing("sum(total_secs)", days)
-        typed[f"total_secs_{days}d"] = F.expr(f"CAST(total_secs_{days}d AS DECIMAL(22,1))")
+        measures[f"tenths_{days}d"] = Trailing("sum(tenths)", days)
+        typed[f"total_secs_{days}d"] = F.expr(f"CAST(tenths_{days}d * 0.1 AS DECIMAL(22,1))")
     for kind in PLAY_KINDS:
         measures[f"{kind}_30d"] = Trailing(f"sum({kind})", 30)
         measures[f"{kind}_days"] = Trailing(f"count({kind})", 30)

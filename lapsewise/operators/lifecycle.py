@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.operators.timeline import by_account
+
 # A subscriber who pays again within this many days of an expiry has not churned.
 GRACE_DAYS = 30
 
@@ -92,7 +94,8 @@ def _with_spell(fact: DataFrame) -> DataFrame:
         "next_date": F.lead("transaction_date").over(in_order),
     }
     starts_spell = _lapsed("previous_expiry", "transaction_date")
-    return fact.withColumns(neighbours).withColumns(
+    with_neighbours = by_account(fact).withColumns(neighbours)
+    return with_neighbours.withColumns(
         {
             "spell_id": F.count_if(starts_spell).over(so_far),
             "spell_start": F.max(F.when(starts_spell, F.col("transaction_date"))).over(so_far),

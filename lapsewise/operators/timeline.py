@@ -25,6 +25,15 @@ class Trailing(NamedTuple):
     days: int | None = None
 
 
+def by_account(days: DataFrame) -> DataFrame:
+    """Bring each account's daily rows together, unless they already are.
+
+    With one fixed number of partitions, timelines that are put together need no further shuffle, and
+    adaptive execution cannot squeeze the smaller of them into a single task.
+    """
+    return days.repartition(int(days.sparkSession.conf.get("spark.sql.shuffle.partitions")), "msno")
+
+
 def with_prior(
     anchors: DataFrame, events: DataFrame, aggregates: Mapping[str, str], before: str = "cutoff_date"
 ) -> DataFrame:
@@ -38,7 +47,8 @@ def with_prior(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        probes.unionByName(events, allowMissingColumns=True)
+        by_account(probes)
+        .unionByName(by_account(events), allowMissingColumns=True)
         .withColumns({name: F.expr(aggregate).over(earlier) for name, aggregate in aggregates.items()})
         .where("anchor IS NOT NULL")
         .selectExpr("msno", "anchor.*", *aggregates)

@@ -60,11 +60,12 @@ def approx_risk_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return exposure.approx_risk_quantiles(Tables(spark, source)["snapshot_exposure"])
 
 
-def risk_driver_drilldown(spark: SparkSession, source: str) -> DataFrame:
-    """Unpack each current subscriber's top risk drivers into readable rows."""
+def risk_driver_drilldown(spark: SparkSession, source: str, account: str | None = None) -> DataFrame:
+    """Unpack the top risk drivers of every current subscriber, or of one ``account``, into readable rows."""
     tables = Tables(spark, source)
+    current = tables["current_risk"] if account is None else tables["current_risk"].where(F.col("msno") == account)
     shown = (*SNAPSHOT_KEY, exposure.PROBABILITY, exposure.RENEWAL_VALUE)
-    return exposure.readable_drivers(tables["current_risk"], tables["feature_labels"], shown)
+    return exposure.readable_drivers(current, tables["feature_labels"], shown)
 
 
 def dashboard_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -74,10 +75,9 @@ def dashboard_extract(spark: SparkSession, source: str, target: str | None = Non
     """
     tables = Tables(spark, source)
     extracts = Warehouse(spark, f"{Warehouse(spark, target).root}/{EXTRACT_FOLDER}")
-    tables.shared("transaction_fact")
-    in_parallel(spark, tables.shared, ["membership_spells", "snapshot_labels"])
     metadata = spark.range(1, numPartitions=1).select(F.lit(datetime.now(timezone.utc)).alias("refreshed_at"))
-    changes = in_parallel(spark, lambda mart: extracts.stage(mart, tables[mart], "csv"), DASHBOARD_MARTS)
+    with tables.sharing("transaction_fact", "membership_spells", "snapshot_labels"):
+        changes = in_parallel(spark, lambda mart: extracts.stage(mart, tables[mart], "csv"), DASHBOARD_MARTS)
     extracts.publish(*changes, extracts.stage("metadata", metadata, "csv"))
 
     files = {name: extracts.read(name) for name in (*DASHBOARD_MARTS, "metadata")}

@@ -47,10 +47,12 @@ def snapshot_labels(spark: SparkSession, source: str, target: str | None = None)
 def snapshot_refresh_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply delivered transactions to the stored snapshots, and list the labels that appear, change or vanish."""
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
-    for table in ("transaction_fact", "snapshot_labels"):
-        stored = warehouse.read(table) if table in warehouse.tables() else warehouse.write(table, tables[table])
-        tables.use(table, stored)
-    return update_snapshots(warehouse, accepted_rows(tables["transaction_files"]))
+    absent = {"transaction_fact", "snapshot_labels"} - warehouse.tables().keys()
+    # The snapshots must come from the very fact that the update is going to extend.
+    basis = tables if "transaction_fact" in absent else Tables(spark, warehouse.root)
+    with basis.computing(absent, warehouse.write):
+        delivered = accepted_rows(tables["transaction_files"])
+    return update_snapshots(warehouse, delivered)
 
 
 def lifecycle_build_stats(spark: SparkSession, source: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.metrics import answers, batch, catalogue, freshness, views
+from lapsewise.metrics.service import Answer, MetricService
 from lapsewise.plans.tables import Tables
-from lapsewise.session import in_parallel
 from lapsewise.sources.warehouse import Warehouse
 
 VIEWED_TABLES = ("monthly_metrics", "activity_freshness", "snapshot_exposure")
@@ -15,8 +18,14 @@ VIEWED_TABLES = ("monthly_metrics", "activity_freshness", "snapshot_exposure")
 def approved_views(spark: SparkSession, source: str) -> DataFrame:
     """Publish the four read-only views of the metric interface in the session; return the segment view."""
     tables = Tables(spark, source)
-    tables.shared("snapshot_labels")
-    return views.publish_views(*(tables[name] for name in VIEWED_TABLES))[views.SEGMENT_SNAPSHOT]
+    with tables.sharing("transaction_fact", "snapshot_labels"):
+        return views.publish_views(*(tables[name] for name in VIEWED_TABLES))[views.SEGMENT_SNAPSHOT]
+
+
+def metric_call(spark: SparkSession, source: str, tool: str, arguments: Mapping[str, Any] | None = None) -> Answer:
+    """Publish the views and answer one call to a tool of the metric interface."""
+    approved_views(spark, source)
+    return MetricService(spark).call(tool, arguments or {})
 
 
 def activity_freshness(spark: SparkSession, source: str) -> DataFrame:
@@ -68,6 +77,7 @@ def prediction_driver_calls(spark: SparkSession, source: str) -> DataFrame:
 def metric_call_trace(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run every metric call against the approved views, storing the answers and an audit trace."""
     tables = Tables(spark, source)
-    views.publish_views(*in_parallel(spark, tables.shared, VIEWED_TABLES))
+    with tables.sharing(*VIEWED_TABLES):
+        views.publish_views(*(tables[name] for name in VIEWED_TABLES))
     trace = batch.run_calls(tables["metric_calls"], Warehouse(spark, target))
     return trace.select("call_id", "tool", "status", "row_count", "duration_s", "logged_at")

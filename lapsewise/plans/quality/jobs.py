@@ -52,4 +52,4 @@ def label_disagreements(spark: SparkSession, source: str) -> DataFrame:
 
 def _raw_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     tables = Tables(spark, source)
-    return {table: tables.as_found(table) for table in RAW_TABLES}
+    return {table: tables.read(table, declared=False) for table in RAW_TABLES}

@@ -65,8 +65,11 @@ def predictions_full_refresh(spark: SparkSession, source: str, target: str | Non
 def score_day(spark: SparkSession, source: str, target: str, day: date | str | None = None) -> int:
     """Score one cutoff date, by default today in UTC, and upsert it; return the number of rows written."""
     run_date = _as_date(day) if day is not None else datetime.now(timezone.utc).date()
-    tables = Tables(spark, source)
-    return _score_dates(tables, Warehouse(spark, target), live_model(tables), run_date, run_date)
+    tables, warehouse = Tables(spark, source), Warehouse(spark, target)
+    model = live_model(tables)
+    if not tables.features_between(run_date, run_date).isEmpty():
+        adopt_scores(tables, warehouse)
+    return _score_dates(tables, warehouse, model, run_date, run_date)
 
 
 def daily_batch_score(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -74,7 +77,6 @@ def daily_batch_score(spark: SparkSession, source: str, target: str | None = Non
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
     model = live_model(tables)
     adopt_scores(tables, warehouse)
-    tables.shared("snapshot_labels")
     busiest = tables["member_snapshots"].groupBy("cutoff_date").count().orderBy(F.desc("count"), "cutoff_date").first()
     if busiest:
         for _ in range(2):

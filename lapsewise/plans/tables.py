@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 
 from lapsewise.metrics.freshness import activity_freshness
 from lapsewise.operators import exposure, features, lifecycle, marts, staging
-from lapsewise.session import materialize
-from lapsewise.sources.inputs import read_input
+from lapsewise.session import job_threads, materialize
+from lapsewise.sources.inputs import has_input, read_input
 from lapsewise.sources.layouts import months_between
 from lapsewise.sources.warehouse import Warehouse
 
+# In dependency order.
 RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
     "customer_dimension": lambda t: staging.customer_dimension(t["members"]),
     "distinct_transactions": lambda t: staging.distinct_transactions(t["payment_transactions"]),
@@ -26,6 +29,7 @@ RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
     "feature_table": lambda t: features.feature_table(
         t["snapshot_labels"], t["transaction_fact"], t["activity_fact"], t["customer_dimension"]
     ),
+    "member_snapshots": lambda t: features.member_snapshots(t["snapshot_labels"], t["customer_dimension"]),
     "monthly_metrics": lambda t: marts.monthly_metrics(t["membership_spells"], t["snapshot_labels"]),
     "cohort_retention": lambda t: marts.cohort_retention(t["snapshot_labels"], t["customer_dimension"]),
     "cohort_heatmap": lambda t: marts.cohort_heatmap(
@@ -33,59 +37,87 @@ RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
     ),
     "retention_curve": lambda t: marts.retention_curve(t["member_snapshots"]),
     "risk_exposure": lambda t: exposure.with_exposure(t["feature_table"], t["model_predictions"]),
+    "snapshot_exposure": lambda t: exposure.with_exposure(t["member_snapshots"], t["model_predictions"]),
     "current_risk": lambda t: exposure.current_risk(t["snapshot_exposure"]),
     "activity_freshness": lambda t: activity_freshness(t["customer_dimension"], t["activity_fact"]),
-    # The rows of feature_table and risk_exposure, for jobs that can do without reading the logs.
-    "member_snapshots": lambda t: features.member_snapshots(t["snapshot_labels"], t["customer_dimension"]),
-    "snapshot_exposure": lambda t: exposure.with_exposure(t["member_snapshots"], t["model_predictions"]),
 }
 
-# Once the wide table is stored, reading some of its columns beats deriving the narrow one.
+# Two tables have a narrow form with the same rows, for jobs that can do without reading the logs. Once the
+# wide table is computed, reading some of its columns beats deriving the narrow one.
 WIDER_TABLES = {"member_snapshots": "feature_table", "snapshot_exposure": "risk_exposure"}
 
 
 class Tables:
-    """Looks a table up in ``source``: as stored if that is a warehouse which has it, else derived or read."""
+    """Looks tables up in ``source``, a folder of input tables or a warehouse.
+
+    A table that is stored there is read, and any other model is derived. A warehouse leaves the inputs that
+    it does not hold to the source that it was built from.
+    """
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self._warehouse = Warehouse(spark, source)
-        self._stored = set(self._warehouse.tables())
-        self._computed = set(self._stored)
-        self._frames: dict[str, DataFrame] = {}
+        self._manifest = self._warehouse.manifest()
+        self._stored = set(self._manifest.tables)
+        self._defined: dict[str, DataFrame] = {}
+        self._computed: dict[str, Future[DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if WIDER_TABLES.get(name) in self._computed:
+        if self._is_computed(WIDER_TABLES.get(name)):
             return self[WIDER_TABLES[name]]
-        if name not in self._frames:
-            if name in self._stored:
-                self._frames[name] = self._warehouse.read(name)
-            elif name in RECIPES:
-                self._frames[name] = self.derive(name)
-            else:
-                self._frames[name] = read_input(self.spark, self._warehouse.root, name)
-        return self._frames[name]
+        if name in self._computed:
+            return self._computed[name].result()
+        if name not in self._defined:
+            is_derived = name in RECIPES and name not in self._stored
+            self._defined[name] = self.derive(name) if is_derived else self.read(name)
+        return self._defined[name]
+
+    def read(self, name: str, declared: bool = True) -> DataFrame:
+        """Read a stored or input table; unless ``declared``, with the columns that its files really have."""
+        if name in self._stored:
+            return self._warehouse.read(name)
+        if (folder := self.folder_of(name)) != self._warehouse.root:
+            return Tables(self.spark, folder).read(name, declared)
+        return read_input(self.spark, folder, name, declared)
+
+    def folder_of(self, name: str) -> str:
+        """Return the folder in which an input table's files arrive."""
+        if self._manifest.source and not has_input(self.spark, self._warehouse.root, name):
+            return self._manifest.source
+        return self._warehouse.root
 
     def derive(self, name: str) -> DataFrame:
         """Define a table afresh from those before it, even if it is stored."""
         return RECIPES[name](self)
 
-    def use(self, name: str, computed: DataFrame) -> None:
-        """Let later lookups, and the tables derived from then on, read these already computed rows."""
-        self._frames[name] = computed
-        self._computed.add(name)
+    @contextmanager
+    def computing(self, names: Collection[str], keep: Callable[[str, DataFrame], DataFrame]) -> Iterator[None]:
+        """Derive these models afresh in the background, and have ``keep`` write each and return it as written.
 
-    def shared(self, name: str) -> DataFrame:
-        """Return a table that is about to be read several times, computing it at most once."""
-        if name in RECIPES and not {name, WIDER_TABLES.get(name)} & self._computed:
-            self.use(name, materialize(self[name]))
-        return self[name]
+        From now on a lookup waits for the written rows, so each model starts as soon as its own inputs are
+        ready. The block ends when all are done, and raises if one has failed.
+        """
 
-    def as_found(self, name: str) -> DataFrame:
-        """Return an input table with the columns that it really has, not the declared ones."""
-        if name in self._stored:
+        def compute(name: str) -> DataFrame:
+            return keep(name, self.derive(name))
+
+        with job_threads(self.spark, len(RECIPES)) as start:
+            for name in RECIPES:
+                if name in names:
+                    self._computed[name] = start(compute, name)
+            yield
+            for name in names:
+                self._computed[name].result()
+
+    def sharing(self, *names: str) -> AbstractContextManager[None]:
+        """Checkpoint the models that are about to be read several times, unless they are already computed."""
+        derived = [name for name in names if not self._is_computed(name, WIDER_TABLES.get(name))]
+        return self.computing(derived, lambda _, rows: materialize(rows))
+
+    def shared(self, name: str) -> DataFrame:
+        """Return one model that is about to be read several times."""
+        with self.sharing(name):
             return self[name]
-        return read_input(self.spark, self._warehouse.root, name, declared=False)
 
     def features_between(self, first: date, last: date) -> DataFrame:
         """Return the feature rows of some cutoff dates, without reading or computing those of the others."""
@@ -93,9 +125,12 @@ class Tables:
         if "feature_table" in self._stored:
             return self._warehouse.read("feature_table", months_between(first, last)).where(wanted)
         name = f"feature_table from {first} to {last}"
-        if name not in self._frames:
+        if name not in self._defined:
             logs = self["activity_fact"].where(F.col("log_date") < last)
             snapshots = self["snapshot_labels"].where(wanted)
             rows = features.feature_table(snapshots, self["transaction_fact"], logs, self["customer_dimension"])
-            self._frames[name] = materialize(rows)
-        return self._frames[name]
+            self._defined[name] = materialize(rows)
+        return self._defined[name]
+
+    def _is_computed(self, *names: str | None) -> bool:
+        return any(name in self._stored or name in self._computed for name in names)

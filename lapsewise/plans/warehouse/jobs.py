@@ -3,36 +3,41 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.ml.inputs import DEFAULT_SPLIT, TimeSplit
-from lapsewise.operators import expectations
+from lapsewise.operators.expectations import INPUT_TESTS, MODEL_TESTS, count_failures, list_failures
 from lapsewise.operators.exposure import EXPOSURE
-from lapsewise.operators.summaries import count_rows
+from lapsewise.operators.summaries import count_rows, union_all
 from lapsewise.plans.metrics.jobs import approved_views
 from lapsewise.plans.tables import Tables
 from lapsewise.plans.training.jobs import retrain_and_rescore
 from lapsewise.scoring.score_table import SCORE_TABLE
-from lapsewise.session import in_parallel
-from lapsewise.sources.inputs import read_input
+from lapsewise.session import in_parallel, materialize, together
 from lapsewise.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The stored models in dependency order. Those of one layer do not depend on each other.
-LAYERS = (
-    ("customer_dimension", "transaction_fact", "activity_fact"),
-    ("membership_spells", "snapshot_labels"),
-    ("feature_table", "monthly_metrics", "cohort_retention", "cohort_heatmap"),
-    ("retention_curve", "risk_exposure"),
+# The models that are stored. Staging steps, such as distinct_transactions, stay views.
+MODELS = (
+    "customer_dimension",
+    "transaction_fact",
+    "activity_fact",
+    "membership_spells",
+    "snapshot_labels",
+    "feature_table",
+    "monthly_metrics",
+    "cohort_retention",
+    "cohort_heatmap",
+    "retention_curve",
+    "risk_exposure",
 )
-MODELS = tuple(model for layer in LAYERS for model in layer)
 
 SOURCE_TABLES = ("members", "payment_transactions", "user_logs")
-TEST_RESULTS = "warehouse_tests"
 
 
 def warehouse_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -42,16 +47,12 @@ def warehouse_build(spark: SparkSession, source: str, target: str | None = None)
     tests are logged and stored, but neither stop the build nor remove rows.
     """
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
-    changes = _stage_layers(tables, warehouse, LAYERS)
-    results = warehouse.stage(TEST_RESULTS, expectations.run_tests(tables))
-    warehouse.publish(*changes, results)
-    for failed in warehouse.preview(results).where("NOT passed").collect():
+    with _staging(tables, warehouse, MODELS) as changes:
+        results, sizes = together(spark, lambda: _test_results(tables), lambda: _model_sizes(tables))
+    warehouse.publish(*changes, warehouse.stage("warehouse_tests", results), source=source)
+    for failed in results.where("NOT passed").collect():
         log.warning("test %s on %s found %d failures", failed.test, failed.model, failed.n_failures)
-
-    stored = {model: tables[model] for model in MODELS}
-    accounts = {model: rows.select("msno").distinct() for model, rows in stored.items() if "msno" in rows.columns}
-    members = count_rows(accounts, "model").withColumnRenamed("n_rows", "n_members")
-    return count_rows(stored, "model").join(members, "model", "left")
+    return sizes
 
 
 def warehouse_bootstrap(
@@ -62,14 +63,18 @@ def warehouse_bootstrap(
     Exposure needs scores, and scores need features, so exposure is built last. A stage that fails stops the
     run. Each stage replaces its tables whole, so running again completes the work without doubling rows.
     """
-    warehouse = Warehouse(spark, target)
-    warehouse.publish(
-        *in_parallel(spark, lambda table: warehouse.stage(table, read_input(spark, source, table)), SOURCE_TABLES)
-    )
-    before_scores = [[model for model in layer if model != "risk_exposure"] for layer in LAYERS]
-    warehouse.publish(*_stage_layers(Tables(spark, warehouse.root), warehouse, before_scores))
+    inputs, warehouse = Tables(spark, source), Warehouse(spark, target)
+
+    def build(models: Collection[str]) -> None:
+        with _staging(Tables(spark, warehouse.root), warehouse, models) as changes:
+            log.info("building %s", ", ".join(models))
+        warehouse.publish(*changes)
+
+    loaded = in_parallel(spark, lambda table: warehouse.stage(table, inputs[table]), SOURCE_TABLES)
+    warehouse.publish(*loaded, source=source)
+    build([model for model in MODELS if model != "risk_exposure"])
     retrain_and_rescore(spark, warehouse.root, warehouse.root, split)
-    warehouse.publish(*_stage_layers(Tables(spark, warehouse.root), warehouse, [["risk_exposure"]]))
+    build(["risk_exposure"])
     approved_views(spark, warehouse.root)
 
     items = {table: warehouse.read(table) for table in (*SOURCE_TABLES, "feature_table", "risk_exposure")}
@@ -80,28 +85,52 @@ def warehouse_bootstrap(
 
 def warehouse_tests(spark: SparkSession, source: str) -> DataFrame:
     """Run the grain, not-null, accepted-value, relationship and leakage tests, and count their failures."""
-    return expectations.run_tests(_tested_models(spark, source))
+    tables = Tables(spark, source)
+    with tables.sharing(*MODEL_TESTS.keys() & MODELS):
+        return _test_results(tables)
 
 
 def warehouse_test_failures(spark: SparkSession, source: str) -> DataFrame:
     """List what every failed warehouse test objects to, each row or value as JSON."""
-    return expectations.list_failures(_tested_models(spark, source))
+    tables = Tables(spark, source)
+    with tables.sharing(*MODEL_TESTS.keys() & MODELS):
+        return union_all(list_failures(model, tests, tables) for model, tests in MODEL_TESTS.items())
 
 
-def _tested_models(spark: SparkSession, source: str) -> Tables:
-    """Compute each model once, since several tests read it."""
+def source_tests(spark: SparkSession, source: str) -> DataFrame:
+    """Test that the input tables have the filled columns and unique keys that the pipeline relies on."""
     tables = Tables(spark, source)
-    for layer in LAYERS:
-        in_parallel(spark, tables.shared, [model for model in layer if model in expectations.KEYS])
-    return tables
+    return union_all(count_failures(table, tests, tables) for table, tests in INPUT_TESTS.items())
+
+
+@contextmanager
+def _staging(tables: Tables, warehouse: Warehouse, models: Collection[str]) -> Iterator[list[Change]]:
+    """Write the models in the background, each from the files of those before it. The list is full after the block."""
+    changes = []
+
+    def stage(model: str, rows: DataFrame) -> DataFrame:
+        change = warehouse.stage(model, rows)
+        changes.append(change)
+        return warehouse.preview(change)
+
+    with tables.computing(models, stage):
+        yield changes
+
+
+def _test_results(tables: Tables) -> DataFrame:
+    """Test each model as soon as it is ready."""
+
+    def results(model: str) -> DataFrame:
+        return materialize(count_failures(model, MODEL_TESTS[model], tables))
+
+    return union_all(in_parallel(tables.spark, results, MODEL_TESTS, len(MODEL_TESTS)))
 
 
-def _stage_layers(tables: Tables, warehouse: Warehouse, layers: Sequence[Sequence[str]]) -> list[Change]:
-    """Write the models layer by layer, each reading the files of those before it."""
+def _model_sizes(tables: Tables) -> DataFrame:
+    """Count each model's rows and members as soon as it is ready."""
 
-    def stage(model: str) -> Change:
-        change = warehouse.stage(model, tables.derive(model))
-        tables.use(model, warehouse.preview(change))
-        return change
+    def size(model: str) -> DataFrame:
+        members = "count(DISTINCT msno)" if "msno" in tables[model].columns else "bigint(NULL)"
+        return materialize(tables[model].selectExpr(f"'{model}' AS model", "count(*) AS n_rows", f"{members} AS n_members"))
 
-    return [change for layer in layers for change in in_parallel(tables.spark, stage, layer)]
+    return union_all(in_parallel(tables.spark, size, MODELS, len(MODELS)))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from types import ModuleType
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build compiles far more than the default 100 classes, and jobs share most of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,15 +63,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def job_threads(spark: SparkSession, width: int) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts an action on a thread with the caller's job group and scheduler pool."""
+    with ThreadPoolExecutor(width) as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
     """Apply ``action`` to every item on its own thread, so that the Spark jobs it starts overlap."""
-    with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with job_threads(spark, width) as start:
+        futures = [start(action, item) for item in items]
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions side by side, and return their results in order."""
+    return in_parallel(spark, lambda action: action(), actions, len(actions))
+
+
 def send_with_tasks(module: ModuleType) -> None:
     """Ship a self-contained module inside the tasks that use it, so that executors need no installation."""
     cloudpickle.register_pickle_by_value(module)

@@ -15,6 +15,10 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """Return the full address, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """List the folder's direct entries."""
         if not self._files.exists(self._path):

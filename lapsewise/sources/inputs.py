@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.sources.folders import Folder
 from lapsewise.sources.schemas import ddl
 from lapsewise.sources.warehouse import MissingTableError
 
 
+def has_input(spark: SparkSession, folder: str, table: str) -> bool:
+    """Tell whether the folder holds this input table."""
+    return Folder(spark, folder).has(f"{table}.parquet")
+
+
 def read_input(spark: SparkSession, folder: str, table: str, declared: bool = True) -> DataFrame:
     """Read an input table with its declared schema or, if not ``declared``, with that of its files."""
+    if not has_input(spark, folder, table):
+        raise MissingTableError(f"there is no table {table} in {folder}")
     reader = spark.read.schema(ddl(table)) if declared else spark.read
-    try:
-        return reader.parquet(f"{folder}/{table}.parquet")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingTableError(f"there is no table {table} in {folder}") from error
-        raise
+    return reader.parquet(f"{folder}/{table}.parquet")
 
 
 def stream_input(

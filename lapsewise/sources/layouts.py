@@ -16,11 +16,13 @@ class Layout:
     order: tuple[str, ...] = ()
     # Gathering each partition's rows first avoids small files, but is wasted on a handful of partitions.
     gather: bool = True
+    # Where only updates gain from partitions, a full rebuild skips their shuffle and the first update makes them.
+    for_updates_only: bool = False
 
 
-def by_month(day_column: str) -> Layout:
+def by_month(day_column: str, for_updates_only: bool = False) -> Layout:
     """One folder per month, sorted by day so that Parquet statistics skip the other days."""
-    return Layout(f"CAST(trunc({day_column}, 'MM') AS STRING)", (day_column,))
+    return Layout(f"string(trunc({day_column}, 'MM'))", (day_column,), for_updates_only=for_updates_only)
 
 
 def months_between(first: date, last: date) -> list[str]:
@@ -32,10 +34,10 @@ def months_between(first: date, last: date) -> list[str]:
 # Tables that are not listed are stored as one partition.
 LAYOUTS = {
     "distinct_transactions": by_month("transaction_date"),
-    "transaction_fact": by_month("transaction_date"),
+    "transaction_fact": by_month("transaction_date", for_updates_only=True),
     "daily_activity": by_month("log_date"),
-    "membership_spells": Layout(f"CAST(pmod(xxhash64(msno), {ACCOUNT_BUCKETS}) AS STRING)", ("msno",)),
-    "snapshot_labels": by_month("cutoff_date"),
+    "membership_spells": Layout(f"string(pmod(xxhash64(msno), {ACCOUNT_BUCKETS}))", for_updates_only=True),
+    "snapshot_labels": by_month("cutoff_date", for_updates_only=True),
     "feature_table": by_month("cutoff_date"),
     "model_predictions": by_month("cutoff_date"),
     "risk_exposure": by_month("cutoff_date"),

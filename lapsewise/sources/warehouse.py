@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from lapsewise.session import scratch_path
 from lapsewise.sources.csv_files import DIALECT, read_csv
 from lapsewise.sources.folders import Folder
-from lapsewise.sources.layouts import LAYOUTS
+from lapsewise.sources.layouts import LAYOUTS, Layout
 
 MANIFESTS = "_manifests"
 PARTITION_COLUMN = "part"
@@ -50,6 +50,15 @@ class TableVersion:
     batches: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """One published state: the tables, and the ``source`` that holds the inputs which are not stored here."""
+
+    number: int = 0
+    tables: dict[str, TableVersion] = field(default_factory=dict)
+    source: str | None = None
+
+
 @dataclass(frozen=True)
 class Change:
     """A table version that is written but not yet visible. An update is valid only on top of ``base``."""
@@ -70,12 +79,27 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
+        self.root = Folder(spark, root or scratch_path(spark, "warehouse")).address()
         self._manifests = Folder(spark, f"{self.root}/{MANIFESTS}")
 
+    def manifest(self) -> Manifest:
+        """Return the latest published state."""
+        # Manifests are numbered without gaps, so a binary search spares listing a long-lived stream's many.
+        beyond = 1
+        while self._manifests.has(_manifest_name(beyond)):
+            beyond *= 2
+        number = bisect_left(
+            range(1, beyond), True, beyond // 2, key=lambda n: not self._manifests.has(_manifest_name(n))
+        )
+        if not number:
+            return Manifest()
+        saved = json.loads(self._manifests.read_text(_manifest_name(number)))
+        tables = {table: TableVersion(**version) for table, version in saved["tables"].items()}
+        return Manifest(number, tables, saved["source"])
+
     def tables(self) -> dict[str, TableVersion]:
         """Return the published version of every table."""
-        return self._latest_manifest()[1]
+        return self.manifest().tables
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """Read a table, or only some partitions. Later changes do not affect the returned frame."""
@@ -93,7 +117,8 @@ class Warehouse:
 
     def stage(self, table: str, rows: DataFrame, file_format: str = "parquet") -> Change:
         """Write new contents for a table without making them visible."""
-        folders = self._write_folders(table, rows, file_format)
+        layout = LAYOUTS.get(table)
+        folders = self._write_folders(table, rows, file_format, None if layout and layout.for_updates_only else layout)
         return Change(table, TableVersion(file_format, rows.schema.jsonValue(), folders))
 
     def stage_merge(
@@ -115,17 +140,20 @@ class Warehouse:
         """Read a table as it will be once ``change`` is published."""
         return self._read(change.version)
 
-    def publish(self, *changes: Change) -> None:
-        """Make all the staged changes visible in one step."""
+    def publish(self, *changes: Change, source: str | None = None) -> None:
+        """Make all the staged changes visible in one step, noting the ``source`` that they were built from."""
+        elsewhere = source and Folder(self.spark, source).address()
+        if elsewhere == self.root:
+            elsewhere = None
         with _PUBLISHING:
             while True:
-                number, tables = self._latest_manifest()
+                latest = self.manifest()
                 for change in changes:
-                    if change.is_update and tables.get(change.table) != change.base:
+                    if change.is_update and latest.tables.get(change.table) != change.base:
                         raise WriteConflictError(f"{change.table} changed while it was being updated")
-                    tables[change.table] = change.version
-                manifest = json.dumps({table: asdict(version) for table, version in tables.items()})
-                if self._manifests.create_text(_manifest_name(number + 1), manifest):
+                tables = latest.tables | {change.table: change.version for change in changes}
+                manifest = Manifest(latest.number + 1, tables, elsewhere or latest.source)
+                if self._manifests.create_text(_manifest_name(manifest.number), json.dumps(asdict(manifest))):
                     return
 
     def superseded_folders(self) -> list[str]:
@@ -137,17 +165,6 @@ class Warehouse:
             unused += [f"{self.root}/{table}/{name}" for name in written if name not in used]
         return sorted(unused)
 
-    def _latest_manifest(self) -> tuple[int, dict[str, TableVersion]]:
-        # Manifests are numbered without gaps, so a binary search spares listing a long-lived stream's many.
-        beyond = 1
-        while self._manifests.has(_manifest_name(beyond)):
-            beyond *= 2
-        number = bisect_left(
-            range(1, beyond), True, beyond // 2, key=lambda n: not self._manifests.has(_manifest_name(n))
-        )
-        entries = json.loads(self._manifests.read_text(_manifest_name(number))) if number else {}
-        return number, {table: TableVersion(**entry) for table, entry in entries.items()}
-
     def _published(self, table: str) -> TableVersion:
         version = self.tables().get(table)
         if version is None:
@@ -161,17 +178,20 @@ class Warehouse:
     def _read(self, version: TableVersion, partitions: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         paths = self._paths(version, partitions)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
         if version.format == "csv":
             return read_csv(self.spark, paths, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write_folders(self, table: str, rows: DataFrame, file_format: str) -> dict[str, list[str]]:
+    def _write_folders(
+        self, table: str, rows: DataFrame, file_format: str, layout: Layout | None
+    ) -> dict[str, list[str]]:
         folder = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
         if file_format == "csv":
             rows.write.options(**DIALECT).csv(path)
             return {ONLY_PARTITION: [folder]}
-        layout = LAYOUTS.get(table)
         if layout is None:
             rows.write.parquet(path)
             return {ONLY_PARTITION: [folder]}
@@ -192,10 +212,14 @@ class Warehouse:
     ) -> Change:
         base = self.tables().get(table)
         current = base or TableVersion("parquet", incoming.schema.jsonValue(), {})
-        touched = _partitions_of(table, incoming)
+        # Rows that were written without partitions may belong to any of them.
+        touched = {ONLY_PARTITION, *current.folders}
+        if table in LAYOUTS and current.folders and ONLY_PARTITION not in current.folders:
+            # Partitions are months or buckets, so the list is short.
+            touched = {row[0] for row in incoming.selectExpr(LAYOUTS[table].partition).distinct().collect()}
         folders = {name: paths for name, paths in current.folders.items() if keep_stored or name not in touched}
         if touched:
-            written = self._write_folders(table, rows(self._read(current, touched)), current.format)
+            written = self._write_folders(table, rows(self._read(current, touched)), current.format, LAYOUTS.get(table))
             for name, paths in written.items():
                 folders[name] = folders.get(name, []) + paths
         return Change(table, replace(current, folders=folders), is_update=True, base=base)
@@ -203,10 +227,3 @@ class Warehouse:
 
 def _manifest_name(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _partitions_of(table: str, rows: DataFrame) -> set[str]:
-    """Name the partitions that ``rows`` fall in: months or buckets, so never more than a short list."""
-    if table not in LAYOUTS:
-        return {ONLY_PARTITION}
-    return {row[0] for row in rows.selectExpr(LAYOUTS[table].partition).distinct().collect()}

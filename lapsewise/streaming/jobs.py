@@ -102,8 +102,9 @@ def _run(
     warehouse: Warehouse, name: str, source: str, table: str, pace: Pace, apply: Callable[[DataFrame, int], None]
 ) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    folder = Tables(warehouse.spark, source).folder_of(table)
     query = (
-        stream_input(warehouse.spark, source, table, pace.files_per_batch)
+        stream_input(warehouse.spark, folder, table, pace.files_per_batch)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
         .trigger(**trigger)
