@@ -67,7 +67,8 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="new folder to write the whole result to, instead of showing it")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.metrics import answers, views
-from lapsewise.metrics.catalogue import MONTHLY_METRICS, REFUSALS, ROW_METRICS, with_status
+from lapsewise.metrics.catalogue import MONTHLY_METRICS, REFUSALS, ROW_METRICS
 from lapsewise.metrics.freshness import freshness_summary
 from lapsewise.operators.summaries import union_all
 from lapsewise.session import in_parallel, materialize
@@ -77,17 +77,16 @@ CALL_KINDS = (
 )
 
 
-def run_calls(calls: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Answer all calls and return their trace, which is also appended to the table ``metric_call_log``.
+def run_calls(checked: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Answer validated calls and return their trace, which is also appended to the table ``metric_call_log``.
 
     Calls of one kind share their duration. Should a kind fail in Spark, its calls are logged with the
     status ``failed`` and the other kinds are still answered.
     """
-    checked = with_status(calls)
     valid = checked.where("status = 'ok'")
     results = in_parallel(warehouse.spark, lambda kind: _answer(kind, valid, warehouse), CALL_KINDS)
 
-    arguments = F.to_json(F.struct(*(column for column in calls.columns if column not in ("call_id", "tool"))))
+    arguments = F.to_json(F.struct(*checked.drop("call_id", "tool", "status").columns))
     refusals = F.map_from_arrays(F.lit(list(REFUSALS)), F.lit(list(REFUSALS.values())))
     trace = materialize(
         checked.join(union_all(outcome for outcome, _ in results), "call_id", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.bands import by_plan_and_tenure, review_capacity, risk_tier, tenth
@@ -84,16 +84,26 @@ def reconcile_exposure(exposure: DataFrame) -> DataFrame:
     )
 
 
+def latest_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Keep each subscriber's row with the latest cutoff date."""
+    newest_first = Window.partitionBy("msno").orderBy(F.desc("cutoff_date"))
+    return snapshots.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+
+
 def current_risk(exposure: DataFrame) -> DataFrame:
     """Keep each subscriber's latest snapshot if it has an exposure; an older one never takes its place."""
-    shown = ("cutoff_date", "payment_plan_days", PROBABILITY)
-    valued = (RENEWAL_VALUE, EXPOSURE, "top_contributing_features")
     return (
-        exposure.groupBy("msno")
-        .agg(F.max_by(F.struct(*shown, *valued), "cutoff_date").alias("latest"))
-        .select("msno", "latest.*")
+        latest_snapshots(exposure)
         .where(F.isnotnull(EXPOSURE))
-        .select("msno", *shown, risk_tier(PROBABILITY).alias("risk_tier"), *valued)
+        .select(
+            *SNAPSHOT_KEY,
+            "payment_plan_days",
+            PROBABILITY,
+            risk_tier(PROBABILITY).alias("risk_tier"),
+            RENEWAL_VALUE,
+            EXPOSURE,
+            "top_contributing_features",
+        )
     )
 
 

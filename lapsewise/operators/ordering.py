@@ -52,12 +52,17 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
 
 
 def exact_quantiles(
-    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], also: Sequence[Column] = ()
+    counts: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, float],
+    also: Sequence[Column] = (),
+    totalled: Sequence[str] = (),
 ) -> DataFrame:
     """Return linearly interpolated quantiles per group, and any aggregates in ``also``.
 
     ``counts`` has one row per group and ``value``, with its frequency ``n``. Spark's own exact percentile
-    would hold all of a group's different values in one task's memory.
+    would hold all of a group's different values in one task's memory. The aggregates may use ``n_total``
+    and, for each ``totalled`` column, ``<column>_total``.
     """
 
     def value_at(position: str) -> str:
@@ -69,7 +74,7 @@ def exact_quantiles(
         return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
 
     return (
-        running_totals(counts, by, ["value"], ["n"])
+        running_totals(counts, by, ["value"], ["n", *totalled])
         .groupBy(*by)
         .agg(*(quantile(q).alias(name) for name, q in quantiles.items()), *also)
     )

@@ -4,6 +4,6 @@ SELECT count(*) AS n_rows,
     count(*) FILTER (excluded_irregular_plan) AS n_irregular,
     count(revenue_exposure_30d) AS n_with_exposure,
     sum(revenue_exposure_30d)::DECIMAL(24, 2) AS total_exposure,
-    sum(if(revenue_exposure_30d IS NULL, NULL, calibrated_churn_probability * actual_amount_paid * 30 / payment_plan_days))
-        AS recomputed_total
+    sum(calibrated_churn_probability * actual_amount_paid * 30 / nullif(payment_plan_days, 0))
+        FILTER (revenue_exposure_30d IS NOT NULL) AS recomputed_total
 FROM risk_exposure

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewise.metrics import answers, batch, catalogue, freshness, views
 from lapsewise.metrics.service import Answer, MetricService
 from lapsewise.plans.tables import Tables
+from lapsewise.session import materialize
 from lapsewise.sources.warehouse import Warehouse
 
 VIEWED_TABLES = ("monthly_metrics", "activity_freshness", "snapshot_exposure")
@@ -77,7 +78,8 @@ def prediction_driver_calls(spark: SparkSession, source: str) -> DataFrame:
 def metric_call_trace(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run every metric call against the approved views, storing the answers and an audit trace."""
     tables = Tables(spark, source)
+    checked = materialize(catalogue.with_status(tables["metric_calls"]))
     with tables.sharing(*VIEWED_TABLES):
         views.publish_views(*(tables[name] for name in VIEWED_TABLES))
-    trace = batch.run_calls(tables["metric_calls"], Warehouse(spark, target))
+    trace = batch.run_calls(checked, Warehouse(spark, target))
     return trace.select("call_id", "tool", "status", "row_count", "duration_s", "logged_at")

@@ -6,7 +6,8 @@ WITH sides AS (
     WHERE measure IS NOT NULL
     GROUP BY call_id, side
 )
-SELECT c.call_id, if(a.n + b.n IS NULL, 'empty_group', 'ok') AS status, coalesce(a.n, 0) AS n_a, coalesce(b.n, 0) AS n_b,
+SELECT c.call_id, if(a.n + b.n IS NULL, 'empty_group', 'ok') AS status,
+    coalesce(a.n, 0) AS n_a, coalesce(b.n, 0) AS n_b,
     if(status = 'ok', a.mean, NULL) AS value_a, if(status = 'ok', b.mean, NULL) AS value_b,
     a.mean - b.mean AS difference,
     if(a.varies OR b.varies,

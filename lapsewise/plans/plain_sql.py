@@ -1,7 +1,7 @@
 """Each job's result stated once more in plain DuckDB SQL, as a readable definition to test the job against.
 
 The statements lie beside their jobs as ``<job>.sql``. They favour the obvious form, such as correlated
-subqueries, over speed. A first line ``-- uses: a, b`` names the other statements that one builds on.
+subqueries, over speed. A line ``-- uses: a, b`` names the other statements that one builds on.
 """
 
 from __future__ import annotations
@@ -32,5 +32,5 @@ def plain_sql(name: str) -> str:
 
 
 def _uses(name: str) -> list[str]:
-    first_line = _FILES[name].read_text().partition("\n")[0]
-    return first_line.removeprefix(USES).replace(",", " ").split() if first_line.startswith(USES) else []
+    lines = _FILES[name].read_text().splitlines()
+    return [used.strip() for line in lines if line.startswith(USES) for used in line.removeprefix(USES).split(",")]

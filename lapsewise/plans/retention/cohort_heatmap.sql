@@ -6,7 +6,8 @@ WITH member_months AS (
     SELECT cohort_month, later AS months_since_signup,
         count(DISTINCT m.msno) AS cohort_size, count(DISTINCT s.msno) AS n_active
     FROM member_months m LEFT JOIN membership_spells s ON s.msno = m.msno
-        AND later BETWEEN date_diff('month', cohort_month, spell_start) AND date_diff('month', cohort_month, spell_expire)
+        AND later >= date_diff('month', cohort_month, spell_start)
+        AND later <= date_diff('month', cohort_month, spell_expire)
     WHERE cohort_month + to_months(later) <= (SELECT max(transaction_date) FROM payment_transactions)
     GROUP BY ALL
 )

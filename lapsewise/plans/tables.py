@@ -38,13 +38,20 @@ RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
     "retention_curve": lambda t: marts.retention_curve(t["member_snapshots"]),
     "risk_exposure": lambda t: exposure.with_exposure(t["feature_table"], t["model_predictions"]),
     "snapshot_exposure": lambda t: exposure.with_exposure(t["member_snapshots"], t["model_predictions"]),
-    "current_risk": lambda t: exposure.current_risk(t["snapshot_exposure"]),
+    "latest_exposure": lambda t: exposure.with_exposure(
+        exposure.latest_snapshots(t["member_snapshots"]), t["model_predictions"]
+    ),
+    "current_risk": lambda t: exposure.current_risk(t["latest_exposure"]),
     "activity_freshness": lambda t: activity_freshness(t["customer_dimension"], t["activity_fact"]),
 }
 
-# Two tables have a narrow form with the same rows, for jobs that can do without reading the logs. Once the
-# wide table is computed, reading some of its columns beats deriving the narrow one.
-WIDER_TABLES = {"member_snapshots": "feature_table", "snapshot_exposure": "risk_exposure"}
+# Many jobs need only a part of a table that is far cheaper to derive than the whole, mainly because it reads
+# no logs. Once the whole table is computed, they are given that instead.
+WIDER_TABLES = {
+    "member_snapshots": "feature_table",
+    "snapshot_exposure": "risk_exposure",
+    "latest_exposure": "risk_exposure",
+}
 
 
 class Tables:

@@ -130,7 +130,8 @@ def _model_sizes(tables: Tables) -> DataFrame:
     """Count each model's rows and members as soon as it is ready."""
 
     def size(model: str) -> DataFrame:
-        members = "count(DISTINCT msno)" if "msno" in tables[model].columns else "bigint(NULL)"
-        return materialize(tables[model].selectExpr(f"'{model}' AS model", "count(*) AS n_rows", f"{members} AS n_members"))
+        rows = tables[model]
+        members = "count(DISTINCT msno)" if "msno" in rows.columns else "bigint(NULL)"
+        return materialize(rows.selectExpr(f"'{model}' AS model", "count(*) AS n_rows", f"{members} AS n_members"))
 
     return union_all(in_parallel(tables.spark, size, MODELS, len(MODELS)))

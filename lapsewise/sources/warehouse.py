@@ -28,6 +28,9 @@ MANIFESTS = "_manifests"
 PARTITION_COLUMN = "part"
 ONLY_PARTITION = "all"
 
+# Every append adds a folder. A partition that has this many is rewritten as one by the next append.
+MOST_APPENDS = 32
+
 # Local file systems let a rename replace its target, so threads of one application take turns.
 _PUBLISHING = threading.Lock()
 
@@ -102,7 +105,7 @@ class Warehouse:
         return self.manifest().tables
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only some partitions. Later changes do not affect the returned frame."""
+        """Read a table, skipping files outside ``partitions``. Later changes do not affect the returned frame."""
         return self._read(self._published(table), partitions)
 
     def folders(self, table: str) -> list[str]:
@@ -133,7 +136,7 @@ class Warehouse:
     def stage_append(
         self, table: str, incoming: DataFrame, unseen: Callable[[DataFrame], DataFrame] | None = None
     ) -> Change:
-        """Add ``incoming``, or only ``unseen(the stored rows of its partitions)``, rewriting nothing."""
+        """Add ``incoming``, or only ``unseen(the stored rows of its partitions)``, beside the stored rows."""
         return self._stage_update(table, incoming, unseen or (lambda _: incoming), keep_stored=True)
 
     def preview(self, change: Change) -> DataFrame:
@@ -172,7 +175,7 @@ class Warehouse:
         return version
 
     def _paths(self, version: TableVersion, partitions: Collection[str] | None = None) -> list[str]:
-        wanted = version.folders if partitions is None else partitions
+        wanted = version.folders if partitions is None else {*partitions, ONLY_PARTITION}
         return [f"{self.root}/{path}" for name in sorted(wanted) for path in version.folders.get(name, ())]
 
     def _read(self, version: TableVersion, partitions: Collection[str] | None = None) -> DataFrame:
@@ -208,20 +211,26 @@ class Warehouse:
         return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in written}
 
     def _stage_update(
-        self, table: str, incoming: DataFrame, rows: Callable[[DataFrame], DataFrame], keep_stored: bool
+        self, table: str, incoming: DataFrame, new_rows: Callable[[DataFrame], DataFrame], keep_stored: bool
     ) -> Change:
-        base = self.tables().get(table)
+        base, layout = self.tables().get(table), LAYOUTS.get(table)
         current = base or TableVersion("parquet", incoming.schema.jsonValue(), {})
         # Rows that were written without partitions may belong to any of them.
-        touched = {ONLY_PARTITION, *current.folders}
-        if table in LAYOUTS and current.folders and ONLY_PARTITION not in current.folders:
+        touched = {ONLY_PARTITION}
+        if layout and current.folders and ONLY_PARTITION not in current.folders:
             # Partitions are months or buckets, so the list is short.
-            touched = {row[0] for row in incoming.selectExpr(LAYOUTS[table].partition).distinct().collect()}
+            touched = {row[0] for row in incoming.selectExpr(layout.partition).distinct().collect()}
+        if not touched:
+            return Change(table, current, is_update=True, base=base)
+
+        stored = self._read(current, touched)
+        rows = new_rows(stored)
+        is_fragmented = any(len(current.folders.get(name, ())) >= MOST_APPENDS for name in touched)
+        if keep_stored and (is_fragmented or (layout and ONLY_PARTITION in current.folders)):
+            rows, keep_stored = stored.unionByName(rows).hint("rebalance"), False
         folders = {name: paths for name, paths in current.folders.items() if keep_stored or name not in touched}
-        if touched:
-            written = self._write_folders(table, rows(self._read(current, touched)), current.format, LAYOUTS.get(table))
-            for name, paths in written.items():
-                folders[name] = folders.get(name, []) + paths
+        for name, paths in self._write_folders(table, rows, current.format, layout).items():
+            folders[name] = folders.get(name, []) + paths
         return Change(table, replace(current, folders=folders), is_update=True, base=base)
 
 

@@ -8,7 +8,8 @@ from datetime import timedelta
 from tests.support import day, listening, member, purchase
 
 BUSY_ACCOUNT = "busy"
-ACCOUNTS = [BUSY_ACCOUNT, "Ünï, \"quoted\"", " padded ", "CASE", "case", "\U0001f3b5", "Ａ", *map(str, range(25))]
+SILENT_ACCOUNT = "3"
+ACCOUNTS = [BUSY_ACCOUNT, 'Ünï, "quoted"', " padded ", "CASE", "case", "\U0001f3b5", "Ａ", *map(str, range(25))]
 
 
 def awkward_rows() -> dict[str, list[dict]]:
@@ -19,7 +20,7 @@ def awkward_rows() -> dict[str, list[dict]]:
     return {
         "members": [_member(generator, account) for account in [*ACCOUNTS, "never paid"]],
         "payment_transactions": transactions + generator.sample(transactions, 40),
-        "user_logs": [row for account, expiry in expiries if account != "3" for row in _logs(generator, account, expiry)],
+        "user_logs": [row for key in expiries if key[0] != SILENT_ACCOUNT for row in _logs(generator, *key)],
         "billing_cycles": [
             {
                 "msno": generator.choice([t["msno"]] * 20 + [None]),

@@ -108,21 +108,21 @@ def sql_rows(sql: str, source: str, **replaced: pa.Table) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check columns and rows, in any order. Only floating-point values may differ, and only slightly."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     exact = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
-    order = [(name, "ascending") for name in exact]
+    if exact:
+        actual, expected = (rows.sort_by([(name, "ascending") for name in exact]) for rows in (actual, expected))
     for name in actual.column_names:
-        allowed = max(tolerance, 1e-6) if "float" in str(actual.schema.field(name).type) else tolerance
-        left, right = (rows.select(list({*exact, name})).sort_by(order) if order else rows for rows in (actual, expected))
-        if left[name].equals(right[name]):
+        if actual[name].equals(expected[name]):
             continue
-        for position, (got, wanted) in enumerate(zip(left[name].to_pylist(), right[name].to_pylist())):
-            assert _close(got, wanted, allowed), (
-                f"{name} is {got}, expected {wanted}, in {left.select(exact).slice(position, 1).to_pylist()}"
+        is_single_precision = "float" in str(actual[name].type)
+        for position, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+            assert _close(got, wanted, 1e-6 if is_single_precision else 1e-9), (
+                f"{name} is {got}, expected {wanted}, in {actual.select(exact).slice(position, 1).to_pylist()}"
             )
 
 

@@ -39,7 +39,9 @@ def held_out(source):
     }
 
 
-@pytest.mark.parametrize(("job", "method"), [(jobs.sigmoid_calibration, "sigmoid"), (jobs.isotonic_calibration, "isotonic")])
+@pytest.mark.parametrize(
+    ("job", "method"), [(jobs.sigmoid_calibration, "sigmoid"), (jobs.isotonic_calibration, "isotonic")]
+)
 def test_recalibrated_scores(spark, source, held_out, job, method):
     test, calibrated = held_out
     expected = pa.Table.from_pandas(test.assign(calibrated=calibrated[method]), preserve_index=False)

@@ -48,15 +48,18 @@ def test_an_empty_window_has_zero_seconds_but_unknown_plays(activity):
 
 def test_a_null_term_blanks_only_the_sums_that_need_it(activity):
     row = activity["null term"]
-    assert (row.active_days_7d, row.plays_below25_30d, row.plays_98_5plus_30d, row.total_plays_30d) == (1, 1, None, None)
+    assert (row.active_days_7d, row.plays_below25_30d) == (1, 1)
+    assert row.plays_98_5plus_30d is row.total_plays_30d is None
 
 
 def test_plan_changes_accumulate_as_the_cutoff_advances(spark):
-    plans = enumerate([30, 30, 90, 30], 1)
-    fact = frame(spark, "payment_transactions", [purchase("a", f"2016-0{m}-01", None, payment_plan_days=p) for m, p in plans])
+    plans = {"2016-01-01": 30, "2016-02-01": 30, "2016-03-01": 90, "2016-04-01": 30}
+    purchases = [purchase("a", paid_on, None, payment_plan_days=days) for paid_on, days in plans.items()]
+    fact = frame(spark, "payment_transactions", purchases)
     cutoffs = frame(spark, KEY, [{"msno": "a", "cutoff_date": f"2016-0{month}-01"} for month in range(1, 6)])
     rows = sorted(features.with_history(cutoffs, features.history_steps(fact)).collect())
-    assert [(row.prior_renewal_count, row.prior_plan_changes) for row in rows] == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 2)]
+    assert [row.prior_renewal_count for row in rows] == [0, 1, 2, 3, 4]
+    assert [row.prior_plan_changes for row in rows] == [0, 0, 0, 1, 2]
 
 
 def test_the_audit_passes_correct_features_and_catches_a_leak(spark, tmp_path):

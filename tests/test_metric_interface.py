@@ -7,6 +7,7 @@ import json
 import pytest
 
 from lapsewise.metrics import batch, views
+from lapsewise.metrics.catalogue import with_status
 from lapsewise.metrics.service import MetricService, RefusedCallError
 from lapsewise.plans.metrics.jobs import approved_views, metric_call_trace
 from lapsewise.plans.plain_sql import plain_sql
@@ -96,7 +97,8 @@ def test_bad_calls_are_refused_and_traced_before_any_view_is_needed(spark, ask,
 
 def test_a_batch_traces_every_call(spark, source, target):
     statuses = {row["call_id"]: row["status"] for row in defined("metric_call_validation", source)}
-    sizes = {r["call_id"]: r["n"] for job in ("segment_metric_calls", "prediction_summary_calls") for r in defined(job, source)}
+    counted = defined("segment_metric_calls", source) + defined("prediction_summary_calls", source)
+    sizes = {row["call_id"]: row["n"] for row in counted}
     for row in defined("monthly_metric_calls", source):
         sizes[row["call_id"]] = sizes.get(row["call_id"], 0) + (row["month"] is not None)
     for row in defined("segment_comparison_calls", source):
@@ -105,7 +107,8 @@ def test_a_batch_traces_every_call(spark, source, target):
 
     trace = metric_call_trace(spark, source, target).collect()
     assert sorted((row.call_id, row.status, row.row_count) for row in trace) == sorted(
-        (call_id, status, sizes.get(call_id, n_members) if status == "ok" else 0) for call_id, status in statuses.items()
+        (call_id, status, sizes.get(call_id, n_members) if status == "ok" else 0)
+        for call_id, status in statuses.items()
     )
     assert all(row.duration_s >= 0 and row.logged_at for row in trace)
     logged = Warehouse(spark, target).read("metric_call_log").collect()
@@ -116,6 +119,7 @@ def test_a_batch_traces_every_call(spark, source, target):
 def test_one_failing_kind_of_call_stops_no_other(spark, service, target):
     spark.catalog.dropTempView(views.PREDICTION_SUMMARY)
     calls = [{"call_id": 1, "tool": "get_prediction_summary"}, {"call_id": 2, "tool": "check_freshness"}]
-    failed, answered = sorted(batch.run_calls(frame(spark, "metric_calls", calls), Warehouse(spark, target)).collect())
+    checked = with_status(frame(spark, "metric_calls", calls))
+    failed, answered = sorted(batch.run_calls(checked, Warehouse(spark, target)).collect())
     assert (failed.status, failed.row_count, answered.status) == ("failed", 0, "ok")
     assert views.PREDICTION_SUMMARY in failed.error

@@ -71,7 +71,8 @@ def fresh(source, model):
 
 
 def score_table(scores):
-    return arrow_table("model_predictions", [{**score, "msno": k[0], "cutoff_date": k[1]} for k, score in scores.items()])
+    rows = [{**score, "msno": msno, "cutoff_date": cutoff} for (msno, cutoff), score in scores.items()]
+    return arrow_table("model_predictions", rows)
 
 
 def upserted(site, fresh, keys):
@@ -107,7 +108,7 @@ def test_equal_contributions_are_ranked_by_position():
 
 def test_contributions_of_the_whole_live_model(spark, source):
     live = max(read_table(source, "saved_models").to_pylist(), key=lambda row: row["model_version"])
-    features = sql_rows(plain_sql("feature_table"), source).sort_by([("msno", "ascending"), ("cutoff_date", "ascending")])
+    features = sql_rows(f"{plain_sql('feature_table')} ORDER BY msno, cutoff_date", source)
     found = sorted(jobs.saved_model_contributions(spark, source).collect())
     assert len(found) == 3 * len(features)
     for position in (0, len(features) - 1):
@@ -200,9 +201,10 @@ def test_requests_with_their_own_features(spark, source, model):
     texts = [whole, f" \n{whole}\t", whole[:-1], f"[{whole}]", "", "null", "7", '"text"', "{}", whole.replace('"', "'")]
     texts += [whole + tail for tail in (" x", "]", "}", "],[", f",{whole}", ',"k":1', whole)]
     texts += [whole.replace('"bd"', '"BD"'), f'{{"nested": {whole}}}', whole.replace('"bd": 2', '"bd": "2", "bd": 50')]
-    texts += [with_keys(f'"bd": {value}') for value in ('"2"', "[]", "{}", "null", "true", "1e2", "-0.5", "02", "9" * 50)]
+    texts += [with_keys(f'"bd": {value}') for value in ('"2"', "[]", "{}", "null", "true")]
+    texts += [with_keys(f'"bd": {number}') for number in ("1e2", "-0.5", "02", "9" * 50)]
     texts += [with_keys(f'"gender": {value}') for value in ('"male"', '""', "null", "5", '["male"]')]
-    texts += [with_keys('"is_auto_renew": false'), with_keys('"city": null'), with_keys('"extra": {"bd": "x", "bd": []}')]
+    texts += map(with_keys, ['"is_auto_renew": false', '"city": null', '"extra": {"bd": "x", "bd": []}'])
     texts += [row["features"] for row in read_table(source, "predict_requests").to_pylist() if row["features"]]
 
     def answer(text):
@@ -220,7 +222,8 @@ def test_requests_with_their_own_features(spark, source, model):
 
     requests = frame(spark, "predict_requests", [{"request_id": i, "features": t} for i, t in enumerate(texts)] * 2)
     expected = pa.Table.from_pylist([{"request_id": i, **answer(text)} for i, text in enumerate(texts)])
-    assert_same_rows(answer_payload_requests(requests, SavedModel.live(frame(spark, "saved_models", [model]))), expected)
+    saved = SavedModel.live(frame(spark, "saved_models", [model]))
+    assert_same_rows(answer_payload_requests(requests, saved), expected)
 
 
 def test_scenarios(spark, site, model):

@@ -28,7 +28,7 @@ SMALL = BoostingSettings(max_depth=3, learning_rate=0.1, n_trees=8)
 
 @pytest.fixture(scope="module")
 def study(spark, source):
-    return jobs.Study(spark, source, DEFAULT_SPLIT)
+    return jobs.load_study(spark, source, DEFAULT_SPLIT)
 
 
 @pytest.fixture(scope="module")
