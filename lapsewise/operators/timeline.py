@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.session import spread
+
 
 class Trailing(NamedTuple):
     """A SQL aggregate over the events 1 to ``days`` days before the cutoff, or over all earlier ones.
@@ -28,10 +30,9 @@ class Trailing(NamedTuple):
 def by_account(days: DataFrame) -> DataFrame:
     """Bring each account's daily rows together, unless they already are.
 
-    With one fixed number of partitions, timelines that are put together need no further shuffle, and
-    adaptive execution cannot squeeze the smaller of them into a single task.
+    All timelines are partitioned alike, so putting several together needs no further shuffle.
     """
-    return days.repartition(int(days.sparkSession.conf.get("spark.sql.shuffle.partitions")), "msno")
+    return spread(days, "msno")
 
 
 def with_prior(

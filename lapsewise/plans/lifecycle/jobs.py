@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewise.operators import audits
 from lapsewise.operators.summaries import repeated_keys
 from lapsewise.plans.tables import Tables
-from lapsewise.sources.deliveries import accepted_rows
+from lapsewise.session import materialize
+from lapsewise.sources.deliveries import accepted_rows, check_files
 from lapsewise.sources.schemas import SNAPSHOT_KEY
 from lapsewise.sources.warehouse import Warehouse
 from lapsewise.streaming.updates import update_snapshots
@@ -51,7 +52,8 @@ def snapshot_refresh_changes(spark: SparkSession, source: str, target: str | Non
     # The snapshots must come from the very fact that the update is going to extend.
     basis = tables if "transaction_fact" in absent else Tables(spark, warehouse.root)
     with basis.computing(absent, warehouse.write):
-        delivered = accepted_rows(tables["transaction_files"])
+        files = tables["transaction_files"]
+        delivered = accepted_rows(files, materialize(check_files(files)))
     return update_snapshots(warehouse, delivered)
 
 

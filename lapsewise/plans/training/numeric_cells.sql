@@ -1,14 +1,7 @@
--- uses: feature_table, split_rows
+-- uses: feature_table, split_rows, numeric_features
 WITH cells AS (
     FROM (SELECT msno, cutoff_date, COLUMNS(* EXCLUDE (msno, cutoff_date))::VARCHAR FROM feature_table)
     UNPIVOT INCLUDE NULLS (cell FOR feature IN (COLUMNS(* EXCLUDE (msno, cutoff_date))))
 )
-SELECT msno, cutoff_date, split, feature, try_cast(cell AS DOUBLE) AS value, list_position([
-    'bd', 'payment_plan_days', 'plan_list_price', 'actual_amount_paid', 'discount', 'tenure_since_registration_days',
-    'prior_renewal_count', 'prior_cancellation_count', 'distinct_payment_methods_used', 'prior_plan_changes',
-    'total_secs_7d', 'total_secs_30d', 'total_secs_90d', 'num_unq_30d', 'active_days_7d', 'active_days_30d',
-    'active_days_90d', 'days_since_last_activity', 'activity_ratio_7d_to_30d_avg', 'share_plays_98_5plus_30d',
-    'share_plays_below25_30d'
-], feature) AS place -- among the numeric model features
-FROM cells LEFT JOIN split_rows USING (msno, cutoff_date)
-WHERE place IS NOT NULL
+SELECT msno, cutoff_date, split, feature, place, try_cast(cell AS DOUBLE) AS value
+FROM cells JOIN numeric_features USING (feature) LEFT JOIN split_rows USING (msno, cutoff_date)

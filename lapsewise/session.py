@@ -64,6 +64,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all the session's shuffle partitions, which adaptive execution then cannot merge.
+
+    It merges by bytes alone, and so would put work that is small but costly into a single task.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def job_threads(spark: SparkSession, width: int) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts an action on a thread with the caller's job group and scheduler pool."""

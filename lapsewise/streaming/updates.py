@@ -41,9 +41,10 @@ def append_distinct_transactions(warehouse: Warehouse, transactions: DataFrame)
 
 def merge_transaction_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Merge the accepted files into ``transaction_fact``, and list the others in ``rejected_files``."""
-    rejected = deliveries.check_files(files).where("NOT accepted")
+    checks = materialize(deliveries.check_files(files))
+    rejected = checks.where("NOT accepted")
     warehouse.publish(
-        _stage_fact(warehouse, deliveries.accepted_rows(files))[0],
+        _stage_fact(warehouse, deliveries.accepted_rows(files, checks))[0],
         warehouse.stage_append("rejected_files", rejected, lambda known: rejected.join(known, "file_id", "anti")),
     )
 
