@@ -30,7 +30,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "last_day": {**DATE, "help": "last cutoff date to score"},
     "account": {"help": "show only this msno"},
     "strict": {"action": "store_true", "help": "end with an error if the check fails"},
-    "multiline": {"action": argparse.BooleanOptionalAction, "help": "admit line breaks inside quoted fields"},
     "n_trials": {"type": int, "help": "number of settings to try"},
     "tool": {"choices": TOOLS},
     "arguments": {"type": json.loads, "help": "the tool's arguments as a JSON object"},
@@ -52,13 +51,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewise").setLevel(logging.INFO)
 
-    result = _call(jobs[given["job"]], {**given, "spark": build_session(given["master"])})
+    spark = build_session(given["master"], dict(setting.split("=", 1) for setting in given["conf"]))
+    result = _call(jobs[given["job"]], {**given, "spark": spark})
     if not isinstance(result, DataFrame):
         print(json.dumps(result, default=str, indent=2))
     elif given["output"]:
         result.write.options(**DIALECT if given["format"] == "csv" else {}).save(given["output"], given["format"])
     else:
-        result.show(given["show"], truncate=False)
+        result.orderBy(*result.columns).show(given["show"], truncate=False)
     return 0
 
 
@@ -71,9 +71,10 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--output", help="new folder to write the whole result to, instead of showing it")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of --output")
-        command.add_argument("--show", type=int, default=50, metavar="ROWS", help="number of result rows to show")
+        command.add_argument("--show", type=int, default=50, metavar="ROWS", help="number of rows to show, sorted")
     return parser
 
 

@@ -1 +1 @@
-"""Column expressions shared by the operators: bands, money, statistics and packed explanations."""
+"""Column expressions shared by the operators: bands, statistics and packed explanations."""

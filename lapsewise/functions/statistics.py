@@ -1,4 +1,4 @@
-"""Confidence intervals and effect sizes over already aggregated rows."""
+"""Confidence intervals, effect sizes, exact shares and distinct-count sketches."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 Z_95 = 1.96
 
+# 2**14 registers give a standard error of about 0.8%.
+SKETCH_BITS = 14
+
 
 def wilson_interval(successes: Column, trials: Column, z: float = Z_95) -> tuple[Column, Column]:
     """Return the ends of the Wilson score interval for a proportion; both are 0 without trials."""
@@ -32,3 +35,9 @@ def cohens_d(first: Column, second: Column) -> Column:
 def share(part: str, whole: str) -> Column:
     """Divide two counts exactly and round half up to four places; null if ``whole`` is 0."""
     return F.expr(f"CAST(try_divide(CAST({part} AS DECIMAL(19,0)), {whole}) AS DECIMAL(5,4))")
+
+
+def distinct_sketch(column: str) -> str:
+    """Return the SQL aggregate for a mergeable sketch of a column's different non-null values."""
+    # Hashing first admits every type, and the empty string, which the sketch itself would skip.
+    return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"

@@ -43,7 +43,7 @@ MISSING_CATEGORY = "missing"
 SEED = 42
 
 # Training makes hundreds of short passes: smaller tasks are all overhead, larger ones strain memory.
-FEWEST_ROWS_PER_TASK = 2_500
+FEWEST_ROWS_PER_TASK = 1_000
 MOST_ROWS_PER_TASK = 250_000
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lapsewise.ml import calibration
 from lapsewise.ml.inputs import MISSING_CATEGORY
-from lapsewise.scoring.trees import Node
+from lapsewise.ml.trees import Node
 from lapsewise.sources.schemas import ddl
 
 

@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.bands import FINE_TENURE_BANDS, tenure_band, tenure_band_number
-from lapsewise.functions.statistics import share
+from lapsewise.functions.statistics import distinct_sketch, share
 from lapsewise.operators.summaries import union_all
 from lapsewise.session import materialize
 
 HEATMAP_MONTHS = 18
 
-# 2**14 registers give a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def monthly_metrics(spells: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Report active subscribers, new spells, churn and renewal for every month, without gaps.
@@ -74,11 +71,7 @@ def reconcile_active_subscribers(monthly: DataFrame, spells: DataFrame) -> DataF
 
 def approx_active_subscribers(monthly: DataFrame, spells: DataFrame) -> DataFrame:
     """Estimate the different subscribers per month, quarter and year by merging one sketch per month."""
-    sketches = (
-        _active_months(spells)
-        .groupBy("month")
-        .agg(F.hll_sketch_agg(F.xxhash64("msno"), SKETCH_BITS).alias("sketch"))
-    )
+    sketches = _active_months(spells).groupBy("month").agg(F.expr(f"{distinct_sketch('msno')} AS sketch"))
     return (
         monthly.join(sketches, "month", "left")
         .withColumn("grain", F.explode(F.lit(["month", "quarter", "year"])))

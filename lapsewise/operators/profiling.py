@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.operators.marts import SKETCH_BITS
+from lapsewise.functions.statistics import distinct_sketch
 from lapsewise.operators.summaries import union_all
 
 TOP_VALUES = 10
@@ -40,10 +40,9 @@ def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count every column's nulls exactly and estimate its different values."""
 
     def figures(column: str) -> str:
-        sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
         return (
             f"count(*) AS n_rows, count(*) - count({column}) AS n_null,"
-            f" hll_sketch_estimate({sketch}) AS approx_distinct"
+            f" hll_sketch_estimate({distinct_sketch(column)}) AS approx_distinct"
         )
 
     return _per_table(tables, lambda rows: _aggregate_columns(rows, figures))

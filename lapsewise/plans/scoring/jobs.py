@@ -8,11 +8,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.ml.saved_model import NoSavedModelError, SavedModel
 from lapsewise.operators.exposure import PROBABILITY, readable_drivers
 from lapsewise.operators.summaries import side_by_side, union_all
 from lapsewise.plans.tables import Tables
 from lapsewise.scoring import requests, scenarios, scorer
-from lapsewise.scoring.model import NoSavedModelError, SavedModel
 from lapsewise.scoring.score_table import SCORE_TABLE, stage_all_scores, upsert_scores
 from lapsewise.sources.layouts import months_between
 from lapsewise.sources.schemas import SNAPSHOT_KEY, ddl

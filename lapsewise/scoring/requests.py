@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from lapsewise.scoring.model import SavedModel
+from lapsewise.ml.saved_model import SavedModel
 from lapsewise.scoring.scorer import SCORE_COLUMNS, fresh_scores
 from lapsewise.sources.schemas import SNAPSHOT_KEY
 

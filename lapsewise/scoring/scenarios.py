@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.bands import risk_tier
+from lapsewise.ml.saved_model import SavedModel
 from lapsewise.operators.exposure import PROBABILITY, unrounded_exposure
 from lapsewise.operators.features import ACTIVITY_RATIO, ACTIVITY_WINDOWS
-from lapsewise.scoring.model import SavedModel
 from lapsewise.scoring.scorer import SCORE_COLUMNS, fresh_scores
 
 # Combinations of figures that cannot all be true, in the order in which they are reported.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lapsewise.scoring.model import SavedModel
+from lapsewise.ml.saved_model import SavedModel
 from lapsewise.scoring.scorer import fresh_scores
 from lapsewise.session import materialize
 from lapsewise.sources.schemas import SNAPSHOT_KEY

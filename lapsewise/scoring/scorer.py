@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.explanations import pack
+from lapsewise.ml import trees
 from lapsewise.ml.calibration import logistic
-from lapsewise.scoring import trees
-from lapsewise.scoring.model import SavedModel
-from lapsewise.scoring.trees import Ensemble, strongest
+from lapsewise.ml.saved_model import SavedModel
+from lapsewise.ml.trees import Ensemble, strongest
 from lapsewise.session import send_with_tasks
 
 send_with_tasks(trees)

@@ -15,13 +15,16 @@ DIALECT = {
 }
 
 
-def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str, multiline: bool) -> DataFrame:
     """Read CSV strictly: a wrong header or a malformed line fails the job, and an empty field is null.
 
-    ``multiline`` admits line breaks inside quoted fields, at the price of one task per file. Turn it off
-    for very large single files so that Spark can split them.
+    ``multiline`` admits line breaks inside quoted fields, but keeps Spark from splitting a file over tasks.
     """
     reader = spark.read.schema(schema).options(**DIALECT, enableDateTimeParsingFallback=False)
     return reader.csv(paths, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Tell whether some line ends inside a quoted field, which leaves it with an odd number of quotes."""
+    n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(path).where(f"({n_quotes}) % 2 = 1").count() > 0

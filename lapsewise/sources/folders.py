@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._hadoop_path(path)
+        self._path = self._hadoop_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def address(self) -> str:
@@ -49,4 +49,6 @@ class Folder:
         if not self._files.exists(final) and self._files.rename(draft, final):
             return True
         self._files.delete(draft, False)
+        if not self._files.exists(final):
+            raise OSError(f"could not create {final.toString()}")
         return False

@@ -124,9 +124,7 @@ class Warehouse:
         folders = self._write_folders(table, rows, file_format, None if layout and layout.for_updates_only else layout)
         return Change(table, TableVersion(file_format, rows.schema.jsonValue(), folders))
 
-    def stage_merge(
-        self, table: str, incoming: DataFrame, merged: Callable[[DataFrame], DataFrame]
-    ) -> Change:
+    def stage_merge(self, table: str, incoming: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> Change:
         """Rewrite only the partitions that ``incoming`` has rows for, as ``merged(their stored rows)``.
 
         ``incoming`` has the table's columns and is read more than once. An absent table counts as empty.
@@ -184,7 +182,7 @@ class Warehouse:
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         if version.format == "csv":
-            return read_csv(self.spark, paths, schema)
+            return read_csv(self.spark, paths, schema, multiline=True)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write_folders(
@@ -203,9 +201,7 @@ class Warehouse:
         if layout.gather:
             # Unlike repartition, a rebalance lets Spark split a very large partition over many tasks.
             rows = rows.hint("rebalance", PARTITION_COLUMN)
-        rows.sortWithinPartitions(PARTITION_COLUMN, *layout.order).write.parquet(
-            path, partitionBy=PARTITION_COLUMN
-        )
+        rows.sortWithinPartitions(PARTITION_COLUMN, *layout.order).write.parquet(path, partitionBy=PARTITION_COLUMN)
         prefix = f"{PARTITION_COLUMN}="
         written = (name for name in Folder(self.spark, path).names() if name.startswith(prefix))
         return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in written}

@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lapsewise.ml.saved_model import NoSavedModelError, SavedModel
+from lapsewise.ml.trees import Ensemble, Node, strongest
 from lapsewise.plans.plain_sql import plain_sql
 from lapsewise.plans.scoring import jobs
 from lapsewise.plans.tables import Tables
-from lapsewise.scoring.model import NoSavedModelError, SavedModel
 from lapsewise.scoring.requests import answer_payload_requests
 from lapsewise.scoring.score_table import SCORE_TABLE
-from lapsewise.scoring.trees import Ensemble, Node, strongest
 from lapsewise.sources.warehouse import Warehouse
 from lapsewise.streaming.jobs import Pace, stream_score_upsert
 from tests import brute_force

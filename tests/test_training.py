@@ -13,11 +13,11 @@ from lapsewise.ml import tuning
 from lapsewise.ml.boosting import BoostedModel, BoostingSettings
 from lapsewise.ml.encoding import Encoder
 from lapsewise.ml.inputs import DEFAULT_SPLIT, TrainingSet
+from lapsewise.ml.saved_model import SavedModel
 from lapsewise.plans.plain_sql import plain_sql
 from lapsewise.plans.scoring.jobs import saved_model_scores
 from lapsewise.plans.training import jobs
 from lapsewise.plans.warehouse.jobs import warehouse_bootstrap
-from lapsewise.scoring.model import SavedModel
 from lapsewise.scoring.scorer import with_prediction
 from lapsewise.sources.warehouse import Warehouse
 from tests import brute_force
