@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -13,10 +14,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from lapsewise.metrics.catalogue import TOOLS
+from lapsewise.metrics.service import RefusedCallError
 from lapsewise.ml.inputs import TimeSplit
+from lapsewise.ml.saved_model import NoSavedModelError
 from lapsewise.plans.directory import all_jobs
 from lapsewise.session import build_session
 from lapsewise.sources.csv_files import DIALECT
+from lapsewise.sources.warehouse import MissingTableError, WriteConflictError
 from lapsewise.streaming.jobs import Pace
 
 DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -52,7 +56,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lapsewise").setLevel(logging.INFO)
 
     spark = build_session(given["master"], dict(setting.split("=", 1) for setting in given["conf"]))
-    result = _call(jobs[given["job"]], {**given, "spark": spark})
+    try:
+        result = _call(jobs[given["job"]], {**given, "spark": spark})
+    except (MissingTableError, NoSavedModelError, RefusedCallError, WriteConflictError) as error:
+        print(f"{given['job']}: {error}", file=sys.stderr)
+        return 1
     if not isinstance(result, DataFrame):
         print(json.dumps(result, default=str, indent=2))
     elif given["output"]:
