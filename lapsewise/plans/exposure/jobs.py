@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from lapsewise.session import in_parallel
 from lapsewise.sources.schemas import SNAPSHOT_KEY
 from lapsewise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 DASHBOARD_MARTS = ("risk_exposure", "monthly_metrics", "retention_curve", "cohort_heatmap")
 EXTRACT_FOLDER = "dashboard"
 
@@ -81,4 +84,6 @@ def dashboard_extract(spark: SparkSession, source: str, target: str | None = Non
     extracts.publish(*changes, extracts.stage("metadata", metadata, "csv"))
 
     files = {name: extracts.read(name) for name in (*DASHBOARD_MARTS, "metadata")}
+    for name in files:
+        log.info("the extract %s is in %s", name, *extracts.folders(name))
     return count_rows(files, "extract_name").withColumn("refreshed_at", files["metadata"].scalar())

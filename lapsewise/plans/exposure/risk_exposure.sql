@@ -10,8 +10,9 @@ WITH flagged AS (
 )
 -- Whole numbers throughout: (2a + b) // 2b is a / b rounded half up.
 SELECT * EXCLUDE (cents, unit),
-    (((60 * cents + payment_plan_days) // nullif(2 * payment_plan_days, 0))::BIGINT * 0.01)::DECIMAL(14, 2)
+    (((60 * cents + payment_plan_days) // nullif(2::HUGEINT * payment_plan_days, 0))::BIGINT * 0.01)::DECIMAL(14, 2)
         AS expected_next_renewal_value_30d,
     (((60 * cents * round(calibrated_churn_probability * unit)::HUGEINT + payment_plan_days * unit)
-        // nullif(2 * payment_plan_days * unit, 0))::BIGINT * 0.01)::DECIMAL(14, 2) AS revenue_exposure_30d
+        // nullif(2::HUGEINT * payment_plan_days * unit, 0))::BIGINT * 0.01)::DECIMAL(14, 2)
+        AS revenue_exposure_30d
 FROM flagged

@@ -20,8 +20,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def requested_snapshots(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Return each feature row that some request by subscriber asks for, once."""
     asks = requests.where("features IS NULL").select(F.struct(*SNAPSHOT_KEY).alias("ask")).distinct()
-    asked_about = features.join(asks.select("ask.msno"), "msno", "semi")
-    return _by_ask(asked_about).join(asks, "ask", "semi").drop("ask").distinct()
+    return _with_features(asks, features).drop("ask").distinct()
 
 
 def answer_member_requests(requests: DataFrame, features: DataFrame, model: SavedModel) -> DataFrame:
@@ -34,7 +33,7 @@ def answer_member_requests(requests: DataFrame, features: DataFrame, model: Save
             "request_id", "struct(msno, cutoff_date) AS ask", f"pmod(xxhash64(request_id), {REQUEST_SALTS}) AS salt"
         )
     )
-    found = salted.select("ask", "salt").distinct().join(_by_ask(features), "ask")
+    found = _with_features(salted.select("ask", "salt").distinct(), features)
     answers = fresh_scores(found, model, "ask", "salt", "cutoff_date")
     return salted.join(answers, ["ask", "salt"], "left").selectExpr(
         "request_id", "ask.msno", "IF(cutoff_date IS NULL, 'not_found', 'ok') AS status", "cutoff_date", *SCORE_COLUMNS
@@ -69,13 +68,15 @@ def answer_payload_requests(requests: DataFrame, model: SavedModel) -> DataFrame
     )
 
 
-def _by_ask(features: DataFrame) -> DataFrame:
-    """List each feature row under every ``ask`` that it answers: its date and, for the latest, no date."""
+def _with_features(asks: DataFrame, features: DataFrame) -> DataFrame:
+    """Join each ``ask``, an account and a date, to its feature row. Without a date it gets the latest row."""
     latest = F.max("cutoff_date").over(Window.partitionBy("msno"))
     return (
-        features.withColumn("is_latest", F.col("cutoff_date") == latest)
+        features.join(asks.select("ask.msno").distinct(), "msno", "semi")
+        .withColumn("is_latest", F.col("cutoff_date") == latest)
         .selectExpr("*", "explode(IF(is_latest, array(cutoff_date, NULL), array(cutoff_date))) AS asked_date")
         .selectExpr("* EXCEPT (is_latest, asked_date)", "struct(msno, asked_date AS cutoff_date) AS ask")
+        .join(asks, "ask")
     )
 
 
