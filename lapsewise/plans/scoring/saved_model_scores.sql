@@ -1,28 +1,17 @@
--- uses: feature_table
-WITH RECURSIVE live AS (
-    FROM saved_models ORDER BY model_version DESC LIMIT 1
-), nodes AS (
-    SELECT unnest(nodes, recursive := true) FROM live
-), cells AS (
-    FROM (SELECT msno, cutoff_date, COLUMNS(* EXCLUDE (msno, cutoff_date))::VARCHAR FROM feature_table)
-    UNPIVOT INCLUDE NULLS (cell FOR feature IN (COLUMNS(* EXCLUDE (msno, cutoff_date))))
-), input_values AS (
-    SELECT msno, cutoff_date, input_name, CASE
-        WHEN category IS NULL THEN coalesce(try_cast(cell AS DOUBLE), try_cast(cell AS BOOLEAN)::DOUBLE, fill_value)
-        WHEN coalesce(cell, if(feature = 'gender', 'missing', NULL)) = category THEN 1
-        ELSE 0
-    END AS value
-    FROM cells JOIN (SELECT unnest(inputs, recursive := true) FROM live) USING (feature)
+-- uses: feature_table, live_model, model_input_values
+WITH RECURSIVE nodes AS (
+    SELECT unnest(nodes, recursive := true) FROM live_model
 ), walk AS (
     SELECT msno, cutoff_date, unnest((SELECT list(DISTINCT tree) FROM nodes)) AS tree, 0 AS node FROM feature_table
     UNION ALL
     SELECT msno, cutoff_date, tree, if(value < threshold, yes_node, no_node)
-    FROM walk JOIN nodes USING (tree, node) JOIN input_values USING (msno, cutoff_date, input_name)
+    FROM walk JOIN nodes USING (tree, node) JOIN model_input_values USING (msno, cutoff_date, input_name)
 ), leaves AS (
-    SELECT msno, cutoff_date, sum(leaf_value ORDER BY tree) AS total, (SELECT model_version FROM live) AS model_version
+    SELECT msno, cutoff_date, sum(leaf_value ORDER BY tree) AS total,
+        (SELECT model_version FROM live_model) AS model_version
     FROM walk JOIN nodes USING (tree, node)
     GROUP BY msno, cutoff_date
 )
 SELECT msno, cutoff_date, base_margin + total AS margin,
     1 / (1 + exp(-(calibration_slope * margin + calibration_intercept))) AS calibrated_churn_probability, model_version
-FROM leaves JOIN live USING (model_version)
+FROM leaves JOIN live_model USING (model_version)

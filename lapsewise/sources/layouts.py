@@ -5,8 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-ACCOUNT_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -22,7 +20,8 @@ class Layout:
 
 def by_month(day_column: str, for_updates_only: bool = False) -> Layout:
     """One folder per month, sorted by day so that Parquet statistics skip the other days."""
-    return Layout(f"string(trunc({day_column}, 'MM'))", (day_column,), for_updates_only=for_updates_only)
+    month = f"coalesce(string(trunc({day_column}, 'MM')), 'unknown')"
+    return Layout(month, (day_column,), for_updates_only=for_updates_only)
 
 
 def months_between(first: date, last: date) -> list[str]:
@@ -36,7 +35,7 @@ LAYOUTS = {
     "distinct_transactions": by_month("transaction_date"),
     "transaction_fact": by_month("transaction_date", for_updates_only=True),
     "daily_activity": by_month("log_date"),
-    "membership_spells": Layout(f"string(pmod(xxhash64(msno), {ACCOUNT_BUCKETS}))", for_updates_only=True),
+    "membership_spells": by_month("spell_expire", for_updates_only=True),
     "snapshot_labels": by_month("cutoff_date", for_updates_only=True),
     "feature_table": by_month("cutoff_date"),
     "model_predictions": by_month("cutoff_date"),

@@ -214,7 +214,7 @@ class Warehouse:
         # Rows that were written without partitions may belong to any of them.
         touched = {ONLY_PARTITION}
         if layout and current.folders and ONLY_PARTITION not in current.folders:
-            # Partitions are months or buckets, so the list is short.
+            # Partitions are months, so the list is short.
             touched = {row[0] for row in incoming.selectExpr(layout.partition).distinct().collect()}
         if not touched:
             return Change(table, current, is_update=True, base=base)

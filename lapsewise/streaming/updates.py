@@ -51,12 +51,16 @@ def merge_transaction_files(warehouse: Warehouse, files: DataFrame) -> None:
 
 def update_spells(warehouse: Warehouse, transactions: DataFrame) -> None:
     """Merge transactions into ``transaction_fact``, and redo ``membership_spells`` for their accounts."""
-    fact, accounts = _stage_fact(warehouse, transactions)
-    spells = materialize(lifecycle.membership_spells(warehouse.preview(fact).join(accounts, "msno", "semi")))
-    change = warehouse.stage_merge(
-        "membership_spells", spells, lambda known: known.join(accounts, "msno", "anti").unionByName(spells)
-    )
-    warehouse.publish(fact, change)
+    table = "membership_spells"
+    fact_change, accounts = _stage_fact(warehouse, transactions)
+    fact = warehouse.preview(fact_change)
+    if table in warehouse.tables():
+        before = warehouse.read(table).join(accounts, "msno", "semi")
+        after = lifecycle.membership_spells(fact.join(accounts, "msno", "semi"))
+        change, _ = _stage_differences(warehouse, table, ["msno", "spell_id"], before, after)
+    else:
+        change = warehouse.stage(table, lifecycle.membership_spells(fact))
+    warehouse.publish(fact_change, change)
 
 
 def update_snapshots(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
@@ -73,18 +77,8 @@ def update_snapshots(warehouse: Warehouse, transactions: DataFrame) -> DataFrame
     redone = lifecycle.snapshot_labels(fact.join(accounts, "msno", "semi"), horizon)
     after = redone.unionByName(lifecycle.with_labels(waiting, horizon))
 
-    differences = materialize(
-        before.selectExpr(*SNAPSHOT_KEY, "struct(*) AS old")
-        .join(after.selectExpr(*SNAPSHOT_KEY, "struct(*) AS new"), SNAPSHOT_KEY, "full")
-        .where("old IS DISTINCT FROM new")
-    )
-    new_rows = differences.where("new IS NOT NULL").select("new.*")
-    snapshot_change = warehouse.stage_merge(
-        "snapshot_labels",
-        differences.selectExpr("inline(array(coalesce(new, old)))"),
-        lambda known: known.join(differences, SNAPSHOT_KEY, "anti").unionByName(new_rows),
-    )
-    warehouse.publish(fact_change, snapshot_change)
+    change, differences = _stage_differences(warehouse, "snapshot_labels", SNAPSHOT_KEY, before, after)
+    warehouse.publish(fact_change, change)
     return differences.selectExpr(
         *SNAPSHOT_KEY,
         """CASE
@@ -104,3 +98,22 @@ def _stage_fact(warehouse: Warehouse, transactions: DataFrame) -> tuple[Change,
         "transaction_fact", governing, lambda known: staging.transaction_fact(known.unionByName(governing))
     )
     return change, governing.select("msno").distinct()
+
+
+def _stage_differences(
+    warehouse: Warehouse, table: str, key: list[str], before: DataFrame, after: DataFrame
+) -> tuple[Change, DataFrame]:
+    """Stage a table with its rows ``before`` replaced by ``after``; also return each changed ``old`` and ``new`` row.
+
+    Most of an account's past comes out as it was, so the partitions that hold it are left alone.
+    """
+    differences = materialize(
+        before.selectExpr(*key, "struct(*) AS old")
+        .join(after.selectExpr(*key, "struct(*) AS new"), key, "full")
+        .where("old IS DISTINCT FROM new")
+    )
+    old_rows, new_rows = (differences.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
+    change = warehouse.stage_merge(
+        table, old_rows.unionByName(new_rows), lambda known: known.join(old_rows, key, "anti").unionByName(new_rows)
+    )
+    return change, differences

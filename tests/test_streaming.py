@@ -58,3 +58,7 @@ def test_late_transactions_join_and_split_spells(spark, tmp_path, target):
     assert spells_after(purchase("a", "2016-02-15", "2016-03-16")) == [(1, "2016-01-01", 3)]
     cancelled = purchase("a", "2016-02-16", "2016-02-16", is_cancel=1)
     assert spells_after(cancelled) == [(1, "2016-01-01", 3), (2, "2016-04-01", 1)]
+
+    closed_spell_folder = Warehouse(spark, target).tables()["membership_spells"].folders["2016-02-01"]
+    assert spells_after(purchase("a", "2016-05-01", None)) == [(1, "2016-01-01", 3), (2, "2016-04-01", 2)]
+    assert Warehouse(spark, target).tables()["membership_spells"].folders["2016-02-01"] == closed_spell_folder
