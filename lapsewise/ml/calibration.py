@@ -33,6 +33,7 @@ class ScoreLevels:
 
     @classmethod
     def of(cls, scored: DataFrame) -> ScoreLevels:
+        """Reduce rows that have a ``score`` and a ``churn`` label."""
         rows = materialize(scored.groupBy("score").agg(F.count("*").alias("n"), F.sum("churn").alias("churned")))
         totals = rows.selectExpr("count(*)", "coalesce(sum(churned), 0)", "coalesce(sum(n - churned), 0)").first()
         return cls(rows, *totals)
@@ -63,6 +64,7 @@ class Sigmoid:
         return cls(float(curve.coefficients[0]), curve.intercept)
 
     def apply(self, score: Column) -> Column:
+        """Return the calibrated probability."""
         return logistic(self.slope * score + self.intercept)
 
 
@@ -85,6 +87,7 @@ class Isotonic:
         return cls(steps.boundaries.toArray().tolist(), steps.predictions.toArray().round(13).tolist())
 
     def apply(self, score: Column) -> Column:
+        """Return the calibrated probability."""
         knots, values = self.knots, self.values
 
         @F.arrow_udf("double")

@@ -106,6 +106,7 @@ class TrainingSet:
 
     @property
     def n_rows(self) -> int:
+        """All training rows."""
         return self.n_renewed + self.n_churned
 
     @property

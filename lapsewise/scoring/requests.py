@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from lapsewise.ml.saved_model import SavedModel
 from lapsewise.scoring.scorer import SCORE_COLUMNS, fresh_scores
+from lapsewise.session import spread
 from lapsewise.sources.schemas import SNAPSHOT_KEY
 
 # Requests for one popular subscriber are spread over this many join keys.
@@ -46,7 +47,7 @@ def answer_payload_requests(requests: DataFrame, model: SavedModel) -> DataFrame
     required = [feature for feature in features if feature not in OPTIONAL_FEATURES]
     categorical = {model_input.feature for model_input in model.inputs if model_input.category is not None}
 
-    payloads = requests.where("features IS NOT NULL").select("request_id", "features").distinct()
+    payloads = spread(requests.where("features IS NOT NULL").select("request_id", "features").distinct(), "request_id")
     # Parsed in a generator, so that the optimiser cannot repeat the parsing for every field that is used.
     parsed = payloads.select("request_id", F.explode_outer(_json_object("features", features)).alias("payload"))
     absent = ", ".join(f"IF(payload.{feature} IS NULL, '{feature}', NULL)" for feature in required)

@@ -10,6 +10,7 @@ from lapsewise.ml.saved_model import SavedModel
 from lapsewise.operators.exposure import PROBABILITY, unrounded_exposure
 from lapsewise.operators.features import ACTIVITY_RATIO, ACTIVITY_WINDOWS
 from lapsewise.scoring.scorer import SCORE_COLUMNS, fresh_scores
+from lapsewise.session import spread
 
 # Combinations of figures that cannot all be true, in the order in which they are reported.
 CONTRADICTIONS = {
@@ -54,7 +55,8 @@ def scenario_features(scenarios: DataFrame) -> DataFrame:
 
 def score_scenarios(scenarios: DataFrame, model: SavedModel) -> DataFrame:
     """Score every scenario, plausible or not, with its risk tier and revenue at risk."""
-    scores = fresh_scores(scenario_features(scenarios), model, "scenario_id", "actual_amount_paid", "payment_plan_days")
+    features = scenario_features(spread(scenarios, "scenario_id"))
+    scores = fresh_scores(features, model, "scenario_id", "actual_amount_paid", "payment_plan_days")
     return scores.select(
         "scenario_id",
         *SCORE_COLUMNS,

@@ -17,6 +17,7 @@ from tests.support import data_folder, make_source, read_table
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
