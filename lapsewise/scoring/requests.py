@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from lapsewise.ml.saved_model import SavedModel
+from lapsewise.scoring import payloads
+from lapsewise.scoring.payloads import read_payload
 from lapsewise.scoring.scorer import SCORE_COLUMNS, fresh_scores
-from lapsewise.session import spread
+from lapsewise.session import send_with_tasks, spread
 from lapsewise.sources.schemas import SNAPSHOT_KEY
 
+send_with_tasks(payloads)
+
 # Requests for one popular subscriber are spread over this many join keys.
 REQUEST_SALTS = 256
 
-OPTIONAL_FEATURES = ("gender",)
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def requested_snapshots(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Return each feature row that some request by subscriber asks for, once."""
@@ -43,26 +46,17 @@ def answer_member_requests(requests: DataFrame, features: DataFrame, model: Save
 
 def answer_payload_requests(requests: DataFrame, model: SavedModel) -> DataFrame:
     """Validate each request's JSON object of features, and score those that are complete and well typed."""
-    features = sorted({model_input.feature for model_input in model.inputs})
-    required = [feature for feature in features if feature not in OPTIONAL_FEATURES]
-    categorical = {model_input.feature for model_input in model.inputs if model_input.category is not None}
+    feature_types = {each.feature: "double" if each.category is None else "string" for each in model.inputs}
+    fields = ", ".join(f"{feature} {kind}" for feature, kind in feature_types.items())
+    reading = StructType.fromDDL(f"status string, missing_features string, {fields}")
+    arrow_type = to_arrow_type(reading)
 
-    payloads = spread(requests.where("features IS NOT NULL").select("request_id", "features").distinct(), "request_id")
-    # Parsed in a generator, so that the optimiser cannot repeat the parsing for every field that is used.
-    parsed = payloads.select("request_id", F.explode_outer(_json_object("features", features)).alias("payload"))
-    absent = ", ".join(f"IF(payload.{feature} IS NULL, '{feature}', NULL)" for feature in required)
-    given = ", ".join(f"payload.{feature}" for feature in required)
-    checked = parsed.selectExpr("*", f"concat_ws(',', {absent}) AS absent").selectExpr(
-        "request_id",
-        f"""CASE
-            WHEN payload IS NULL THEN 'invalid_json'
-            WHEN absent != '' THEN 'missing_feature'
-            WHEN exists(array({given}), v -> left(to_json(v), 1) IN ('"', '[', '{{')) THEN 'bad_value'
-            ELSE 'ok'
-        END AS status""",
-        "IF(payload IS NULL, NULL, nullif(absent, '')) AS missing_features",
-        *(f"{_feature_value(f'payload.{name}', name in categorical)} AS {name}" for name in features),
-    )
+    @F.arrow_udf(reading)
+    def read(texts: pa.Array) -> pa.Array:
+        return pa.array([read_payload(text, feature_types) for text in texts.to_pylist()], arrow_type)
+
+    delivered = requests.where("features IS NOT NULL").select("request_id", "features").distinct()
+    checked = spread(delivered, "request_id").withColumn("read", read("features")).select("request_id", "read.*")
     verdict = ("request_id", "status", "missing_features")
     return fresh_scores(checked, model, *verdict).selectExpr(
         *verdict, *(f"IF(status = 'ok', {column}, NULL) AS {column}" for column in SCORE_COLUMNS)
@@ -79,24 +73,3 @@ def _with_features(asks: DataFrame, features: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (is_latest, asked_date)", "struct(msno, asked_date AS cutoff_date) AS ask")
         .join(asks, "ask")
     )
-
-
-def _json_object(text: str, keys: list[str]) -> Column:
-    """Parse text that is exactly one JSON object into an array of that one; anything else gives null.
-
-    Values are read as variants, which keeps an absent key, a null and a quoted number apart. Spark's parser
-    ignores whatever follows the first value. Trailing text cannot suit both an enclosing array and an
-    enclosing object, so requiring both rules it out.
-    """
-    schema = ArrayType(StructType([StructField(key, VariantType()) for key in keys]))
-    in_array = F.concat(F.lit("["), text, F.lit("]"))
-    in_object = F.concat(F.lit('{"payload":'), text, F.lit("}"))
-    is_one_value = (F.json_array_length(in_array) == 1) & F.json_object_keys(in_object).isNotNull()
-    return F.when(is_one_value, F.from_json(in_array, schema, STRICT_JSON))
-
-
-def _feature_value(variant: str, as_text: bool) -> str:
-    """Read a JSON value as a number or as a category's text; either way true is 1 and false is 0."""
-    if not as_text:
-        return f"try_cast({variant} AS DOUBLE)"
-    return f"IF(schema_of_variant({variant}) = 'BOOLEAN', string(int({variant})), try_cast({variant} AS STRING))"

@@ -14,6 +14,7 @@ from lapsewise.ml.trees import Ensemble, Node, strongest
 from lapsewise.plans.plain_sql import plain_sql
 from lapsewise.plans.scoring import jobs
 from lapsewise.plans.tables import Tables
+from lapsewise.scoring.payloads import read_payload
 from lapsewise.scoring.requests import answer_payload_requests
 from lapsewise.scoring.score_table import SCORE_TABLE
 from lapsewise.sources.warehouse import Warehouse
@@ -226,6 +227,21 @@ def test_requests_with_their_own_features(spark, source, model):
     assert_same_rows(answer_payload_requests(requests, saved), expected)
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        # Unusual payloads, made up for the test.
+        ('{"bd": 1e999, "city": 4.0}', {"status": "ok", "bd": float("inf"), "city": "4"}),
+        ('{"bd": false, "city": true, "gender": "\\ud800"}', {"status": "ok", "bd": 0, "city": "1", "gender": "?"}),
+        ('{"bd": 1, "city": 1, "bd": {"a": 1, "a": 2}}', {"status": "bad_value"}),
+        ('{"bd": NaN, "city": 1}', {"status": "invalid_json"}),
+        ('{"gender": []}', {"status": "missing_feature", "missing_features": "bd,city"}),
+    ],
+)
+def test_reading_one_payload(text, expected):
+    assert read_payload(text, {"city": "string", "bd": "double", "gender": "string"}) == expected
+
+
 def test_scenarios(spark, site, model):
     def answer(form):
         seconds = {f"total_secs_{n}d": form[f"hours_{n}d"] * 3600 for n in (7, 30, 90)}

@@ -21,7 +21,7 @@ from lapsewise.plans.warehouse.jobs import warehouse_bootstrap
 from lapsewise.scoring.scorer import with_prediction
 from lapsewise.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, make_source, member, purchase, sql_rows
 
 SMALL = BoostingSettings(max_depth=3, learning_rate=0.1, n_trees=8)
 
@@ -146,6 +146,15 @@ def test_the_study_compares_three_models_and_stores_its_reports(spark, feature_s
     assert found["boosted"].roc_auc == pytest.approx(brute_force.roc_auc(scores.churn, scores.score))
 
 
+def test_a_young_service_with_no_churners_and_no_held_out_rows_still_gets_scores(spark, tmp_path, tuned_target):
+    renewals = [purchase("a", "2016-01-01", "2016-01-31"), purchase("a", "2016-01-31", "2016-03-01")]
+    folder = make_source(tmp_path / "young", members=[member("a")], payment_transactions=renewals, user_logs=[])
+    scores = jobs.retrain_and_rescore(spark, folder, tuned_target).collect()
+    assert len(scores) == 2 and all(0 <= row.calibrated_churn_probability < 0.5 for row in scores)
+    compared = jobs.model_comparison(spark, folder, tuned_target).collect()
+    assert [(row.n_test, row.roc_auc, row.lift) for row in compared] == [(0, None, None)] * 3
+
+
 @pytest.mark.slow
 def test_retraining_at_production_settings_is_accurate_calibrated_and_reloadable(spark, feature_store):
     scores = jobs.retrain_and_rescore(spark, feature_store, feature_store)
