@@ -20,6 +20,9 @@ from lapsewise.operators.ordering import exact_quantiles
 TOP_DRIVERS = 5
 EVERYONE = "everyone"
 
+# What is kept of a metric's values per segment and day; the days of a period can be combined from these.
+DAILY_MOMENTS = {"n_values": "count", "total": "sum", "variance": "var_pop", "lowest": "min", "highest": "max"}
+
 
 def monthly_metric_answers(calls: DataFrame, monthly: DataFrame) -> DataFrame:
     """Answer the calls for a monthly metric, month by month and in total; an empty period totals 0."""
@@ -42,7 +45,7 @@ def segment_metric_answers(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
     return (
         _with_daily_moments(groups, snapshots.where("NOT label_censored"))
         .groupBy("call_id", "metric")
-        .agg(F.expr("coalesce(sum(n_rows), 0) AS n"), F.expr("try_divide(sum(day.total), sum(day.n)) AS metric_value"))
+        .agg(F.expr("coalesce(sum(n_rows), 0) AS n"), F.expr("try_divide(sum(total), sum(n_values)) AS metric_value"))
     )
 
 
@@ -52,11 +55,11 @@ def comparison_answers(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
     groups = _groups(comparisons).unionByName(_groups(comparisons, "b_"))
     whole_group = Window.partitionBy("call_id", "is_second")
     # The variance is that within the days plus that between them. A constant group gets exactly 0.
-    variance = "sum(day.n * (day.variance + pow(try_divide(day.total, day.n) - mean, 2))) / sum(day.n)"
+    variance = "sum(n_values * (variance + pow(try_divide(total, n_values) - mean, 2))) / sum(n_values)"
     moments = f"""struct(
-        coalesce(sum(day.n), 0) AS n,
+        coalesce(sum(n_values), 0) AS n,
         max(mean) AS mean,
-        IF(min(day.lowest) < max(day.highest), {variance}, 0) AS variance
+        IF(min(lowest) < max(highest), {variance}, 0) AS variance
     ) AS moments"""
     both_have_rows = F.expr("a.n > 0 AND b.n > 0")
     figures = {
@@ -67,7 +70,7 @@ def comparison_answers(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
     }
     return (
         _with_daily_moments(groups, snapshots)
-        .withColumn("mean", F.try_divide(F.sum("day.total").over(whole_group), F.sum("day.n").over(whole_group)))
+        .withColumn("mean", F.try_divide(F.sum("total").over(whole_group), F.sum("n_values").over(whole_group)))
         .groupBy("call_id", "is_second")
         .agg(F.expr(moments))
         .groupBy("call_id")
@@ -162,17 +165,12 @@ def _join_groups(groups: DataFrame, segmented: DataFrame, how: str) -> DataFrame
 
 
 def _with_daily_moments(groups: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Give each group a row per day of its period, with ``n_rows`` and its metric's moments in ``day``."""
-
-    def moments(value: str) -> str:
-        return (
-            f"struct(count({value}) AS n, sum({value}) AS total, var_pop({value}) AS variance,"
-            f" min({value}) AS lowest, max({value}) AS highest)"
-        )
-
-    cells = (
-        _under_segments(snapshots.selectExpr("*", *(f"double({m}) AS {name}" for name, m in ROW_METRICS.items())))
-        .groupBy("segment", "cutoff_date")
-        .agg(F.expr("count(*) AS n_rows"), *(F.expr(f"{moments(name)} AS {name}") for name in ROW_METRICS))
-    )
-    return _join_groups(groups, cells, "left").withColumn("day", _by_metric({name: name for name in ROW_METRICS}))
+    """Give each group a row per day of its period, with ``n_rows`` and the ``DAILY_MOMENTS`` of its metric."""
+    aggregates = [
+        F.expr(f"{function}(double({measure})) AS {metric}_{moment}")
+        for metric, measure in ROW_METRICS.items()
+        for moment, function in DAILY_MOMENTS.items()
+    ]
+    cells = _under_segments(snapshots).groupBy("segment", "cutoff_date").agg(F.expr("count(*) AS n_rows"), *aggregates)
+    own = {moment: _by_metric({metric: f"{metric}_{moment}" for metric in ROW_METRICS}) for moment in DAILY_MOMENTS}
+    return _join_groups(groups, cells, "left").withColumns(own)

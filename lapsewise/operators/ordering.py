@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.session import materialize
+from lapsewise.session import materialize, shuffle_partitions
 
 
 def running_totals(
@@ -19,29 +19,39 @@ def running_totals(
     slices of even size, each slice is summed on its own, and only the slices' totals meet in one place.
     ``order`` must tell all rows of a group apart.
     """
+    n_slices = shuffle_partitions(rows.sparkSession)
     # The cuts come from a sample, so they are fixed in a checkpoint before two steps rely on them.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn(
-            "slice", F.struct(F.struct(*by).alias("owner"), F.spark_partition_id().alias("number"))
-        )
-    )
-    slices = Window.partitionBy("slice.owner").orderBy("slice.number")
+    placed = {"owner": F.struct(*by), "slice": F.spark_partition_id()}
+    sliced = materialize(rows.repartitionByRange(n_slices, *by, *order).withColumns(placed))
+
+    slices = Window.partitionBy("owner").orderBy("slice")
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy("slice")
+    # One opening row per slice carries the totals to it, which spares a join.
+    openings = (
+        sliced.groupBy("owner", "slice")
         .agg(*(F.sum(value).alias(value) for value in values))
         .select(
+            "owner",
             "slice",
+            F.lit(True).alias("opens"),
             *(F.zeroifnull(F.sum(value).over(earlier_slices)).alias(f"{value}_before") for value in values),
             *(F.sum(value).over(all_slices).alias(f"{value}_total") for value in values),
         )
     )
-    within = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(offsets, "slice").select(
-        *rows.columns,
-        *((F.col(f"{value}_before") + F.sum(value).over(within)).alias(f"{value}_so_far") for value in values),
-        *(f"{value}_total" for value in values),
+    so_far = (
+        Window.partitionBy("slice", "owner")
+        .orderBy(F.isnull("opens"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {f"{value}_so_far": F.sum(F.coalesce(f"{value}_before", value)).over(so_far) for value in values}
+    totals |= {f"{value}_total": F.max(f"{value}_total").over(so_far) for value in values}
+    return (
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(n_slices, "slice")
+        .withColumns(totals)
+        .where("opens IS NULL")
+        .select(*rows.columns, *totals)
     )
 
 

@@ -14,6 +14,7 @@ from lapsewise.operators.summaries import side_by_side, union_all
 from lapsewise.plans.tables import Tables
 from lapsewise.scoring import requests, scenarios, scorer
 from lapsewise.scoring.score_table import SCORE_TABLE, stage_all_scores, upsert_scores
+from lapsewise.session import together
 from lapsewise.sources.layouts import months_between
 from lapsewise.sources.schemas import SNAPSHOT_KEY, ddl
 from lapsewise.sources.warehouse import MissingTableError, Warehouse
@@ -57,8 +58,12 @@ def predictions_full_refresh(spark: SparkSession, source: str, target: str | Non
     """Replace the whole score table with fresh scores and explanations from the live model."""
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
     model = live_model(tables)
-    adopt_scores(tables, warehouse)
-    warehouse.publish(stage_all_scores(warehouse, tables["feature_table"], model))
+    _, fresh = together(
+        spark,
+        lambda: adopt_scores(tables, warehouse),
+        lambda: stage_all_scores(warehouse, tables["feature_table"], model),
+    )
+    warehouse.publish(fresh)
     return warehouse.read(SCORE_TABLE)
 
 
@@ -76,8 +81,8 @@ def daily_batch_score(spark: SparkSession, source: str, target: str | None = Non
     """Run the daily job for the busiest cutoff date, replay it as a retry would, and return the score table."""
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
     model = live_model(tables)
-    adopt_scores(tables, warehouse)
-    busiest = tables["member_snapshots"].groupBy("cutoff_date").count().orderBy(F.desc("count"), "cutoff_date").first()
+    by_size = tables["member_snapshots"].groupBy("cutoff_date").count().orderBy(F.desc("count"), "cutoff_date")
+    _, busiest = together(spark, lambda: adopt_scores(tables, warehouse), by_size.first)
     if busiest:
         for _ in range(2):
             _score_dates(tables, warehouse, model, busiest.cutoff_date, busiest.cutoff_date)
@@ -100,7 +105,7 @@ def score_backfill(
         raise ValueError(f"the range from {first} to {last} is empty")
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
     model = live_model(tables)
-    adopt_scores(tables, warehouse)
+    _, features = together(spark, lambda: adopt_scores(tables, warehouse), lambda: tables.features_between(first, last))
 
     def stored_range() -> DataFrame:
         return warehouse.read(SCORE_TABLE, months_between(first, last)).where(F.col("cutoff_date").between(first, last))
@@ -111,7 +116,7 @@ def score_backfill(
         warehouse.write(baseline, stored_range().selectExpr(*SNAPSHOT_KEY, "true AS existed"))
     _score_dates(tables, warehouse, model, first, last)
 
-    scored = tables.features_between(first, last).selectExpr(*SNAPSHOT_KEY, "true AS scored")
+    scored = features.selectExpr(*SNAPSHOT_KEY, "true AS scored")
     rows = stored_range().join(warehouse.read(baseline), SNAPSHOT_KEY, "left").join(scored, SNAPSHOT_KEY, "left")
     every_date = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("cutoff_date"))
     return (

@@ -64,12 +64,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all the session's shuffle partitions, which adaptive execution then cannot merge.
 
     It merges by bytes alone, and so would put work that is small but costly into a single task.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
 @contextmanager
@@ -88,9 +93,9 @@ def in_parallel(
         return [future.result() for future in futures]
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent actions side by side, and return their results in order."""
-    return in_parallel(spark, lambda action: action(), actions, len(actions))
+    return tuple(in_parallel(spark, lambda action: action(), actions, len(actions)))
 
 
 def send_with_tasks(module: ModuleType) -> None:

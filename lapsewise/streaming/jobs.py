@@ -88,11 +88,12 @@ def stream_score_upsert(
 ) -> DataFrame:
     """Score subscribers as requests for them arrive, and upsert the results into the score table."""
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
-    model, features = live_model(tables), tables.shared("feature_table")
-    adopt_scores(tables, warehouse)
+    model = live_model(tables)
+    with tables.sharing("feature_table"):
+        adopt_scores(tables, warehouse)
 
     def apply(requests: DataFrame, _: int) -> None:
-        upsert_scores(warehouse, requested_snapshots(requests, features), model)
+        upsert_scores(warehouse, requested_snapshots(requests, tables["feature_table"]), model)
 
     _run(warehouse, "score_upsert", source, "predict_requests", pace, apply)
     return warehouse.read(SCORE_TABLE)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +43,7 @@ def test_ranks(spark, rows):
         assert {(r.msno, r.rank, r.group_size) for r in found if r.team == team} == {
             (row["msno"], rank, len(expected)) for rank, row in enumerate(expected, 1)
         }
-    assert len({row.task for row in found if row.team == "hot"}) > 2
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 5
 
 
 def test_quantiles(spark, rows):
