@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def whole_text() -> Column:
     """Return the ``text`` column with null read as empty."""
@@ -17,7 +15,7 @@ def whole_text() -> Column:
 
 def words_of(text: Column) -> Column:
     """Split at ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

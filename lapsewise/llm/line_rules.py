@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.columns import WORD, let, one_to, total, whole_text, words_of
+from lapsewise.llm.columns import let, one_to, total, whole_text, words_of
 
 SYMBOL = "[#*$%&|<>]"
 MENU_SEPARATOR = " [|>»›•·] "
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*\z"""
-SHOUTING = "[!?]{2,}"
+SHOUTING = "[!?][!?]+"
+DECORATION = r"[\s\p{P}]*+"
 
 
 @dataclass(frozen=True)
@@ -57,49 +58,49 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     A document exactly on a limit is kept.
     """
     text = whole_text()
-    lines = F.split(text, "\n")
-    judged = F.transform(lines, lambda line: F.struct(line.alias("line"), line_fault(line, rules).alias("fault")))
+
+    def judge(line: Column) -> Column:
+        return let(
+            words_of(line),
+            lambda words: F.struct(
+                line.alias("text"), words.alias("words"), line_fault(line, F.size(words), rules).alias("fault")
+            ),
+        )
+
+    def measure(lines: Column) -> Column:
+        of_words = let(F.flatten(lines["words"]), lambda words: _word_figures(words, rules.repeat_window))
+        return F.struct(of_words.alias("words"), _line_figures(lines).alias("lines"))
+
     figures = {
-        "n_words": "words",
-        "word_chars": "words",
-        "n_repeat_words": "words",
-        "cleaned_text": "lines",
-        "line_faults": "lines",
-        "lost_share": "lines",
+        "words": ("n_words", "word_chars", "n_repeat_words"),
+        "lines": ("n_dup_lines", "cleaned_text", "line_faults", "lost_share"),
     }
-    measured = F.struct(
-        let(words_of(text), lambda words: _word_figures(words, rules.repeat_window)).alias("words"),
-        let(judged, _remove_failures).alias("lines"),
-    )
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    # The figures wait under the name of a result column, where they cannot displace another of the caller's.
     return (
-        docs.withColumn("kept", measured)
-        .withColumns({name: F.col("kept")[part][name] for name, part in figures.items()})
-        .withColumns({"n_symbols": _matches(text, SYMBOL), "n_dup_lines": _repeated_lines(lines)})
+        docs.withColumn("kept", let(F.transform(F.split(text, "\n"), judge), measure))
+        .withColumns({name: F.col("kept")[part][name] for part, names in figures.items() for name in names})
+        .withColumn("n_symbols", _matches(text, SYMBOL))
         .withColumns({"base_failed": failed, "kept": ~failed & (F.col("lost_share") <= rules.max_lost_share)})
     )
 
 
-def line_fault(line: Column, rules: LineRules = LineRules()) -> Column:
+def line_fault(line: Column, n_words: Column, rules: LineRules = LineRules()) -> Column:
     """Return why a line should go: 'navigation', 'boilerplate' or 'punctuation'; null if it may stay."""
-
-    def judge(n_words: Column) -> Column:
-        is_menu = let(
-            _matches(line, MENU_SEPARATOR),
-            lambda n: (n >= 2) & (n_words - n <= rules.max_words_per_menu_entry * (n + 1)),
-        )
-        is_short = F.length(line) <= rules.max_notice_chars
-        is_unfinished = (n_words < rules.prose_words) & ~line.rlike(SENTENCE_END)
-        is_noisy = _matches(line, f"{SYMBOL}|{SHOUTING}") > rules.max_marks_per_word * n_words
-        return (
-            F.when(n_words == 0, F.lit(None))
-            .when(is_menu | (is_short & line.rlike(rf"(?i)\A\W*{_any_of(rules.menu_entries)}\W*\z")), "navigation")
-            .when(is_short & line.rlike(f"(?i){_any_of(rules.notices)}"), "boilerplate")
-            .when(is_unfinished | is_noisy, "punctuation")
-        )
-
-    return let(_matches(line, WORD), judge)
+    is_menu = let(
+        _matches(line, MENU_SEPARATOR), lambda n: (n >= 2) & (n_words - n <= rules.max_words_per_menu_entry * (n + 1))
+    )
+    is_short = F.length(line) <= rules.max_notice_chars
+    is_unfinished = (n_words < rules.prose_words) & ~line.rlike(SENTENCE_END)
+    is_noisy = _matches(line, SYMBOL) + _matches(line, SHOUTING) > rules.max_marks_per_word * n_words
+    is_menu_entry = line.rlike(rf"(?i)\A{DECORATION}{_any_of(rules.menu_entries)}{DECORATION}\z")
+    return (
+        F.when(n_words == 0, F.lit(None))
+        .when(is_menu | is_menu_entry, "navigation")
+        .when(is_short & line.rlike(f"(?i){_any_of(rules.notices)}"), "boilerplate")
+        .when(is_unfinished | is_noisy, "punctuation")
+    )
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
@@ -110,32 +111,41 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
-def _remove_failures(judged: Column) -> Column:
-    def characters(lines: Column) -> Column:
-        return F.length(F.concat_ws("", lines["line"]))
+def _line_figures(lines: Column) -> Column:
+    def characters(some: Column) -> Column:
+        return F.length(F.array_join(some["text"], ""))
 
-    failed = F.filter(judged, lambda line: line["fault"].isNotNull())
+    failed = F.filter(lines, lambda line: line["fault"].isNotNull())
+    with_words = F.filter(lines, lambda line: F.size(line["words"]) > 0)["text"]
     return F.struct(
-        F.concat_ws("\n", F.filter(judged, lambda line: line["fault"].isNull())["line"]).alias("cleaned_text"),
+        (F.size(with_words) - F.size(F.array_distinct(with_words))).cast("long").alias("n_dup_lines"),
+        F.array_join(F.filter(lines, lambda line: line["fault"].isNull())["text"], "\n").alias("cleaned_text"),
         failed["fault"].alias("line_faults"),
-        (characters(failed) / F.greatest(characters(judged), F.lit(1))).alias("lost_share"),
+        (characters(failed) / F.greatest(characters(lines), F.lit(1))).alias("lost_share"),
     )
 
 
-def _repeated_lines(lines: Column) -> Column:
-    with_words = F.filter(lines, lambda line: line.rlike(WORD))
-    return let(with_words, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long")
-
-
 def _word_figures(words: Column, width: int) -> Column:
-    windows = F.transform(one_to(F.size(words) - width + 1), lambda at: F.concat_ws(" ", F.slice(words, at, width)))
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
-        F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-        let(windows, lambda bound: _words_in_repeats(bound, width)).alias("n_repeat_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        let(_window_hashes(words, width), lambda windows: _words_in_repeats(windows, width)).alias("n_repeat_words"),
     )
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """Hash every run of ``width`` words to 64 bits, from the hashes of its two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = (width + 1) // 2
+
+    def join_halves(halves: Column) -> Column:
+        later = F.slice(halves, width - half + 1, F.size(halves))
+        return F.transform(later, lambda second, index: F.xxhash64(halves[index], second))
+
+    return let(_window_hashes(words, half), join_halves)
+
+
 def _words_in_repeats(windows: Column, width: int) -> Column:
     """Count the words that repeated windows cover. Sorting brings equal windows together; most texts need none."""
 

@@ -12,16 +12,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.llm.chunked_bpe import encode_documents
+from lapsewise.llm.decontamination import benchmark_overlap
+from lapsewise.llm.language_model import score_documents
 from lapsewise.llm.line_rules import clean_lines
+from lapsewise.llm.near_duplicates import near_duplicate_classes
 from lapsewise.llm.personal_data import find_personal_data
+from lapsewise.llm.quality_classifier import score_quality, train_classifier
 from lapsewise.llm.secret_scan import find_secrets, label_samples, train_randomness_model
 from lapsewise.llm.token_counts import count_tokens
+from lapsewise.llm.url_filter import UrlRule, apply_rules, judge_urls, train_url_model
 from lapsewise.sources.inputs import read_input
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_LIMIT = 1024
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read one of the corpus tables."""
@@ -38,6 +52,18 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
     return _span_report(find_personal_data(read_table(spark, source, "documents")), "email", "ip", "card", "phone")
 
 
+def language_model_scores(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Score each document by word counts and by the attention model, both learned from six documents in seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, source, "documents"), held_out, tokenizer_file(BYTE_TOKENIZER, tokenizers))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Judge each document by its text and its site. Documents have no URL: the source is the host, the language the path."""
+    docs = read_table(spark, source, "documents")
+    return score_quality(docs, train_classifier(docs, read_table(spark, source, "labels")), F.col("source"), F.col("lang"))
+
+
 def line_quality(spark: SparkSession, source: str) -> DataFrame:
     """Judge each document by what is left of it when its failing lines are gone."""
     return clean_lines(read_table(spark, source, "documents")).select(
@@ -54,6 +80,26 @@ def line_quality(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode each document and decode it again."""
+    docs = read_table(spark, source, "documents")
+    encoded = encode_documents(docs, tokenizer_file(WORD_TOKENIZER, tokenizers), decode=True)
+    return with_token_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Give each document the lowest id among its copies and near copies."""
+    return near_duplicate_classes(read_table(spark, source, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Allow or block each page's URL. The URLs that a rule decides are the labelled ones that the trees learn from."""
+    pages = read_table(spark, source, "pages").select("page_id", "url")
+    labelled = apply_rules(pages, URL_RULES).select("url", (F.col("verdict") == "block").alias("blocked"))
+    judged = judge_urls(pages, URL_RULES, train_url_model(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     """List each document's secrets, and count its assignments, access keys and hexadecimal keys."""
     docs = read_table(spark, source, "documents")
@@ -66,6 +112,30 @@ def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"))
 
 
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Count each document's words that are copied from benchmark items, and name those items by a digest."""
+    overlap = benchmark_overlap(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    return overlap.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def with_token_digests(encoded: DataFrame) -> DataFrame:
+    """Add ``n_tokens`` and the digests of ``token_ids``, joined by spaces, and of ``decoded``."""
+    return encoded.withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
+        }
+    )
+
+
 def _span_report(found: DataFrame, *base_kinds: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

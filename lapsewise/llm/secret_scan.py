@@ -24,7 +24,7 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 MIN_ASSIGNED_LENGTH = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_KEY = "[0-9a-f]{24,}"
-TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+TOKEN_CHARACTER = r"[\w+/-]"
 
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 ALPHABET = "".join(CHARACTER_CLASSES)
@@ -134,7 +134,7 @@ def find_secrets(
         "assign": (ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH),
         "access": (ACCESS_KEY, lambda match: F.lit(True)),
         "hex": (HEX_KEY, lambda match: F.lit(True)),
-        "random": (f"{TOKEN_CHARACTER}{{{min_length},}}={{0,2}}", looks_random),
+        "random": (f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{min_length},}}={{0,2}}", looks_random),
     }
     found = F.concat(*(_spans(text, kind, rank, *rule) for rank, (kind, rule) in enumerate(kinds.items())))
 
