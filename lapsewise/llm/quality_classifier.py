@@ -26,11 +26,13 @@ from lapsewise.llm.frames import row_key, sample_rows, stored, text_function, wi
 # What makes a labelled document unfit, as conditions on the labels table.
 FAULTS = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 
-STEM_BYTES = (4, 7)
+STEM_BYTES = (4, 5, 6, 7)
 MAX_CUES = 5000
 # A term is a cue if its G statistic reaches this, which chance does about once in a million terms.
 MIN_CUE_SIGNIFICANCE = 24.0
-MIN_CUE_ODDS_RATIO = 20.0
+MIN_CUE_ODDS_RATIO = 10.0
+# Beyond this share of its words, more cues say no more about a text.
+CUE_SATURATION = 0.02
 RIDGE = 0.5
 # The prior of sites that do not differ counts as this many documents.
 FULL_POOLING = 1e15
@@ -143,14 +145,17 @@ def _priors(hosts: DataFrame, sites: DataFrame, faults: range) -> list[tuple[flo
     return list(zip(rates, host_weights, path_weights))
 
 
-def _prior_weights(groups: DataFrame, n: Column, sums: Column, parent_n: Column, parent_rates: list[Column]) -> list[float]:
+def _prior_weights(
+    groups: DataFrame, n: Column, sums: Column, parent_n: Column, parent_rates: list[Column]
+) -> list[float]:
     """Estimate a beta prior's weight by moments: the groups' scatter beyond binomial noise is 1 / (weight + 1)."""
     moments = []
     for fault, rate in enumerate(parent_rates):
         noise = rate * (1 - rate) * (1 - n / parent_n)
         moments.append(F.struct(F.sum(n * (sums[fault] / n - rate) ** 2 - noise), F.sum(noise * (n - 1))))
     return [
-        max(room / excess - 1, 1.0) if room and excess > 0 else FULL_POOLING for excess, room in groups.agg(*moments).first()
+        max(room / excess - 1, 1.0) if room and excess > 0 else FULL_POOLING
+        for excess, room in groups.agg(*moments).first()
     ]
 
 
@@ -168,19 +173,21 @@ def _rows(matrix: np.ndarray) -> pa.Array:
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Return the hashes of all words and of the stems of the longer ones, and the text that each is from."""
+    """Return the hashes of all words and of the stems of the longer ones, and the word that each is from."""
     terms, places = [words.hashes], [np.arange(len(words.hashes))]
     for length in STEM_BYTES:
         places.append(np.flatnonzero(words.ends - words.starts > length))
         terms.append(~hash_spans(words.data, words.starts[places[-1]], np.full(len(places[-1]), length)))
-    return np.concatenate(terms).view(np.int64), words.owners()[np.concatenate(places)]
+    return np.concatenate(terms).view(np.int64), np.concatenate(places)
 
 
 def _find_cues(examples: DataFrame, n_faults: int) -> list[np.ndarray]:
     """Return for each fault the terms that far more of its documents have than of the others."""
 
     def distinct_terms(texts: pa.Array) -> pa.Array:
-        terms, owners = _terms(Words.of(texts, LETTERS_AND_DIGITS))
+        words = Words.of(texts, LETTERS_AND_DIGITS)
+        terms, places = _terms(words)
+        owners = words.owners()[places]
         firsts = np.unique(terms + owners, return_index=True)[1]
         firsts = firsts[np.argsort(owners[firsts])]
         return list_array(np.searchsorted(owners[firsts], np.arange(len(texts) + 1)), terms[firsts])
@@ -192,7 +199,8 @@ def _find_cues(examples: DataFrame, n_faults: int) -> list[np.ndarray]:
     counts = stored(occurrences.groupBy("term").agg(F.array(*sides).alias("n")).where(F.array_max("n") > 2))
 
     def strongest(fault: int) -> np.ndarray:
-        (faulty, sound), with_term = totals[2 * fault : 2 * fault + 2], [F.col("n")[2 * fault + side] for side in (0, 1)]
+        faulty, sound = totals[2 * fault : 2 * fault + 2]
+        with_term = [F.col("n")[2 * fault + side] for side in (0, 1)]
         rates = [(with_term[0] + 0.5) / (faulty + 1), (with_term[1] + 0.5) / (sound + 1)]
         pooled = (with_term[0] + with_term[1] + 1) / (faulty + sound + 2)
         significance = 2 * sum(
@@ -228,10 +236,11 @@ def _features(texts: pa.Array, cues: Mapping[str, np.ndarray]) -> np.ndarray:
         repeated_share(words.shingles(3)[0]),
         np.bincount(stutters, minlength=n_texts) / n_words,
     ]
-    terms, term_owners = _terms(words)
+    terms, places = _terms(words)
     for known in cues.values():
-        found = np.bincount(term_owners[pd.Series(terms, copy=False).isin(known).to_numpy()], minlength=n_texts)
-        columns += [found > 0, found > 1, np.sqrt(found / n_words)]
+        cue_words = np.unique(places[pd.Series(terms, copy=False).isin(known).to_numpy()])
+        found = np.bincount(owners[cue_words], minlength=n_texts)
+        columns += [found > 0, found > 1, np.sqrt(np.minimum(found / n_words / CUE_SATURATION, 1))]
     return np.stack(columns, axis=1)
 
 
