@@ -40,13 +40,14 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Score an ASCII string: above 0 it looks random, below 0 like an identifier."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def score(codes: Column) -> Column:
+        def score(table: Column, codes: Column) -> Column:
             steps = F.transform(one_to(F.size(codes) - 1), lambda at: table[128 * codes[at - 1] + codes[at]])
             return total(steps, "double")
 
-        return let(F.transform(F.split(token, ""), lambda character: F.ascii(character)), score)
+        ratios = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        characters = F.transform(F.split(token, ""), lambda character: F.ascii(character))
+        return let(ratios, lambda table: let(characters, lambda codes: score(table, codes)))
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -90,7 +91,8 @@ def label_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     identifiers. Their digests, in the usual encodings of keys, give random strings.
     """
     neighbours = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\b[a-z]+ [a-z]+\b"), 0)
-    pairs = sample_rows(docs.select("doc_id", "text"), max_documents, "doc_id").select(F.explode(neighbours).alias("pair"))
+    drawn = sample_rows(docs.select("doc_id", "text"), max_documents, "doc_id")
+    pairs = drawn.select(F.explode(neighbours).alias("pair"))
     first, second = (F.split("pair", " ")[index] for index in (0, 1))
     number = F.pmod(F.xxhash64("pair"), F.lit(2100)).cast("string")
     identifiers = [
@@ -120,9 +122,9 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``spans``: kind, start and exclusive end in code points. A null or empty text has none.
 
-    The kinds, in their order on equal starts, are 'assign' (a value given to a name such as password), 'access' (a cloud
-    access key), 'hex', and 'random': a token of ``min_length`` or more whose log-likelihood ratio reaches both limits.
-    A 'random' span is left out if the span before it already covers it.
+    The kinds, in their order on equal starts, are 'assign' (a value given to a name such as password), 'access' (a
+    cloud access key), 'hex', and 'random': a token of ``min_length`` or more whose log-likelihood ratio reaches both
+    limits. A 'random' span is left out if the span before it already covers it.
     """
     text = whole_text()
 
