@@ -102,7 +102,7 @@ def encode_shared_chunks(docs: DataFrame, codec: Broadcast, limit: int) -> dict[
 
 
 def content_chunks(texts: pa.Array) -> list[list[bytes]]:
-    """Cut each text between characters, where the hash of the last bytes says so and no cut was possible just before."""
+    """Cut each text between characters, where the hash of the last bytes says so and did not just before."""
     rows = utf8(texts)
     joined, bounds = b"".join(rows), offsets_of([len(row) for row in rows])
     data = np.frombuffer(joined, np.uint8)

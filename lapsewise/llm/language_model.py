@@ -45,7 +45,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network with its weights and, for each subword id, its symbol and its log share of it. The last id ends texts."""
+    """A trained network and, for each subword id, its symbol and its log share of it. The last id ends texts."""
 
     network: Network
     overlap: int
@@ -84,7 +84,9 @@ class LanguageModel:
         return pa.array(np.add.reduceat(logs, offsets[:-1]) / math.log(10))
 
 
-def score_documents(docs: DataFrame, held_out: Column, tokenizer_file: str, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, tokenizer_file: str, training: Training = Training()
+) -> DataFrame:
     """Learn from the documents for which ``held_out`` is not true, and score all.
 
     Returns ``doc_id``, ``held_out``, the columns of ``unigram_scores``, ``score`` (log10 probability), ``n_subwords``
@@ -117,7 +119,8 @@ def _encode(texts: DataFrame, tokenizer_file: str) -> tuple[DataFrame, int]:
         return pa.Array.from_buffers(pa.binary(), len(batch), [None, *map(pa.py_buffer, buffers)])
 
     packed = texts.withColumn("ids", text_function(texts.sparkSession, pack, "binary")("text")).drop("text")
-    return stored(packed.withColumn("n_subwords", F.expr(f"length(ids) div {PACKED_ID.itemsize} + 1"))), tokenizer.n_ids + 1
+    n_subwords = F.expr(f"length(ids) div {PACKED_ID.itemsize} + 1")
+    return stored(packed.withColumn("n_subwords", n_subwords)), tokenizer.n_ids + 1
 
 
 def _train(encoded: DataFrame, n_ids: int, training: Training) -> LanguageModel:

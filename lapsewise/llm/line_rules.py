@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.columns import let, one_to, total, whole_text, words_of
+from lapsewise.llm.columns import let, total, whole_text, words_of
 
 SYMBOL = "[#*$%&|<>]"
 MENU_SEPARATOR = " [|>»›•·] "

@@ -1,8 +1,8 @@
 """Each operator applied, with its production settings, to a whole folder of tables.
 
 A folder holds ``<table>.parquet`` for ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url). Long results are reported as SHA-256 digests, so that
-two runs can be compared cheaply.
+toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url). Long results are reported as SHA-256 digests, so
+that two runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -59,9 +59,10 @@ def language_model_scores(spark: SparkSession, source: str, tokenizers: str | No
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Judge each document by its text and its site. Documents have no URL: the source is the host, the language the path."""
+    """Judge each document by its text and its site. With no URL at hand, source is the host and language the path."""
     docs = read_table(spark, source, "documents")
-    return score_quality(docs, train_classifier(docs, read_table(spark, source, "labels")), F.col("source"), F.col("lang"))
+    classifier = train_classifier(docs, read_table(spark, source, "labels"))
+    return score_quality(docs, classifier, F.col("source"), F.col("lang"))
 
 
 def line_quality(spark: SparkSession, source: str) -> DataFrame:

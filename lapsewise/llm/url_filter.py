@@ -72,7 +72,9 @@ def train_url_model(labelled: DataFrame, max_examples: int = 200_000, n_trees: i
     Rows with a null are left out. A URL's own label is taken out of the suffix statistics that it is trained with, as
     is a fifth of all others, so that the trees meet them as they will for new URLs.
     """
-    examples = stored(sample_rows(labelled.select("url", "blocked").dropna().distinct(), max_examples, "url", "blocked"))
+    examples = stored(
+        sample_rows(labelled.select("url", "blocked").dropna().distinct(), max_examples, "url", "blocked")
+    )
     examples = examples.withColumns({"label": F.col("blocked").cast("double"), "fold": F.pmod(F.hash("url"), F.lit(5))})
     n, block_rate = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     tallies = [F.count("*").alias("n"), F.sum("label").alias("n_blocked")]
@@ -82,7 +84,9 @@ def train_url_model(labelled: DataFrame, max_examples: int = 200_000, n_trees: i
         return UrlModel(None, suffix_counts, block_rate)
 
     other_folds = suffixes.withColumn("fold", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(4)), F.col("fold"))))
-    described = _with_features(examples, stored(other_folds.groupBy("suffix", "fold").agg(*tallies)), block_rate, "fold")
+    described = _with_features(
+        examples, stored(other_folds.groupBy("suffix", "fold").agg(*tallies)), block_rate, "fold"
+    )
     laid_out = described.repartition(-(-n // TRAINING_ROWS_PER_TASK)).select("features", "label")
     trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0).fit(laid_out)
     return UrlModel(trees, suffix_counts, block_rate)
