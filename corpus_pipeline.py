@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter by quality, deduplicate, decontaminate, redact and encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. Its result is written as
-Parquet to the shared folder and read again, so no stage is recomputed when executors are lost. All stages but the last
-return the columns that they were given, and no rows give no rows.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. Its result is written
+as Parquet to the shared folder and read again, so no stage is recomputed when executors are lost. All stages but the
+last return the columns that they were given, and no rows give no rows.
 """
 
 from __future__ import annotations
