@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 DIALECT = {
     "header": "true",
@@ -20,11 +21,17 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | s
 
     ``multiline`` admits line breaks inside quoted fields, but keeps Spark from splitting a file over tasks.
     """
-    reader = spark.read.schema(schema).options(**DIALECT, enableDateTimeParsingFallback=False)
-    return reader.csv(paths, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
-
-
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Tell whether some line ends inside a quoted field, which leaves it with an odd number of quotes."""
-    n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return spark.read.text(path).where(f"({n_quotes}) % 2 = 1").count() > 0
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    decimals = {field.name: field.dataType for field in fields if isinstance(field.dataType, DecimalType)}
+    as_read = StructType([StructField(f.name, StringType()) if f.name in decimals else f for f in fields])
+    reader = spark.read.schema(as_read).options(**DIALECT, enableDateTimeParsingFallback=False)
+    rows = reader.csv(paths, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
+    return rows.withColumns({name: _exact_decimal(name, kind) for name, kind in decimals.items()})
+
+
+def _exact_decimal(name: str, kind: DecimalType) -> Column:
+    """Accept only what the type holds unchanged. Spark's reader would drop commas and round further digits away."""
+    text = F.col(name)
+    is_exact = text.rlike(rf"\A[+-]?[0-9]*(\.[0-9]{{0,{kind.scale}}}0*)?\z")
+    problem = F.format_string(f"{name} must be a {kind.simpleString()}, not '%s'", text)
+    return F.when(text.isNotNull(), F.coalesce(F.when(is_exact, text.try_cast(kind)), F.raise_error(problem)))
