@@ -21,7 +21,7 @@ def stage_all_scores(warehouse: Warehouse, features: DataFrame, model: SavedMode
 def upsert_scores(warehouse: Warehouse, features: DataFrame, model: SavedModel) -> int:
     """Score ``features`` and add or replace their rows, all or nothing; return how many were written.
 
-    Only the months concerned are rewritten, and doing the same again gives the same table.
+    Only the days concerned are rewritten, and doing the same again gives the same table.
     """
     scores = materialize(fresh_scores(features, model, *SNAPSHOT_KEY))
     n_rows = scores.count()

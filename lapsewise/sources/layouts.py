@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -14,14 +14,13 @@ class Layout:
     order: tuple[str, ...] = ()
     # Gathering each partition's rows first avoids small files, but is wasted on a handful of partitions.
     gather: bool = True
-    # Where only updates gain from partitions, a full rebuild skips their shuffle and the first update makes them.
-    for_updates_only: bool = False
+    # Where folders are named after a column of the table, Spark prunes them for any filter on that column.
+    column: str = "part"
 
 
-def by_month(day_column: str, for_updates_only: bool = False) -> Layout:
-    """One folder per month, sorted by day so that Parquet statistics skip the other days."""
-    month = f"coalesce(string(trunc({day_column}, 'MM')), 'unknown')"
-    return Layout(month, (day_column,), for_updates_only=for_updates_only)
+def by_month(day_column: str, *order: str) -> Layout:
+    """One folder per month. Parquet statistics skip the rows that a filter on the ``order`` columns rules out."""
+    return Layout(f"coalesce(string(trunc({day_column}, 'MM')), 'unknown')", order or (day_column,))
 
 
 def months_between(first: date, last: date) -> list[str]:
@@ -30,15 +29,21 @@ def months_between(first: date, last: date) -> list[str]:
     return [date(month // 12, month % 12 + 1, 1).isoformat() for month in months]
 
 
-# Tables that are not listed are stored as one partition.
+def days_between(first: date, last: date) -> list[str]:
+    """Name the daily partitions from ``first`` to ``last``."""
+    return [(first + timedelta(days)).isoformat() for days in range((last - first).days + 1)]
+
+
+# Tables that are not listed are stored as one partition. New rows are recent, so partitions by date keep updates
+# small, where partitions by account would all be touched. What is looked up by account is sorted by it instead.
 LAYOUTS = {
     "distinct_transactions": by_month("transaction_date"),
-    "transaction_fact": by_month("transaction_date", for_updates_only=True),
+    "transaction_fact": by_month("transaction_date", "msno"),
     "daily_activity": by_month("log_date"),
-    "membership_spells": by_month("spell_expire", for_updates_only=True),
-    "snapshot_labels": by_month("cutoff_date", for_updates_only=True),
-    "feature_table": by_month("cutoff_date"),
-    "model_predictions": by_month("cutoff_date"),
+    "membership_spells": by_month("spell_expire", "msno"),
+    "snapshot_labels": by_month("cutoff_date", "msno"),
+    "feature_table": by_month("cutoff_date", "cutoff_date", "msno"),
+    "model_predictions": Layout("cutoff_date", ("msno",), column="cutoff_date"),
     "risk_exposure": by_month("cutoff_date"),
     "sequence_tensor": Layout("split", gather=False),
     "sequence_model_inputs": Layout("split", gather=False),

@@ -22,10 +22,9 @@ from pyspark.sql.types import StructType
 from lapsewise.session import scratch_path
 from lapsewise.sources.csv_files import DIALECT, read_csv
 from lapsewise.sources.folders import Folder
-from lapsewise.sources.layouts import LAYOUTS, Layout
+from lapsewise.sources.layouts import LAYOUTS
 
 MANIFESTS = "_manifests"
-PARTITION_COLUMN = "part"
 ONLY_PARTITION = "all"
 
 # Every append adds a folder. A partition that has this many is rewritten as one by the next append.
@@ -120,8 +119,7 @@ class Warehouse:
 
     def stage(self, table: str, rows: DataFrame, file_format: str = "parquet") -> Change:
         """Write new contents for a table without making them visible."""
-        layout = LAYOUTS.get(table)
-        folders = self._write_folders(table, rows, file_format, None if layout and layout.for_updates_only else layout)
+        folders = self._write_folders(table, rows, file_format)
         return Change(table, TableVersion(file_format, rows.schema.jsonValue(), folders))
 
     def stage_merge(self, table: str, incoming: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> Change:
@@ -183,12 +181,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema).limit(0)
         if version.format == "csv":
             return read_csv(self.spark, paths, schema, multiline=True)
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader, (table, _, partition) = self.spark.read.schema(schema), paths[0].rsplit("/", 2)
+        if partition.split("=")[0] in schema.names:
+            return reader.option("basePath", table).parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths)
 
-    def _write_folders(
-        self, table: str, rows: DataFrame, file_format: str, layout: Layout | None
-    ) -> dict[str, list[str]]:
-        folder = f"{table}/{uuid.uuid4().hex}"
+    def _write_folders(self, table: str, rows: DataFrame, file_format: str) -> dict[str, list[str]]:
+        folder, layout = f"{table}/written=as{uuid.uuid4().hex}", LAYOUTS.get(table)
         path = f"{self.root}/{folder}"
         if file_format == "csv":
             rows.write.options(**DIALECT).csv(path)
@@ -197,12 +196,12 @@ class Warehouse:
             rows.write.parquet(path)
             return {ONLY_PARTITION: [folder]}
 
-        rows = rows.withColumn(PARTITION_COLUMN, F.expr(layout.partition))
+        rows = rows.withColumn(layout.column, F.expr(layout.partition))
         if layout.gather:
             # Unlike repartition, a rebalance lets Spark split a very large partition over many tasks.
-            rows = rows.hint("rebalance", PARTITION_COLUMN)
-        rows.sortWithinPartitions(PARTITION_COLUMN, *layout.order).write.parquet(path, partitionBy=PARTITION_COLUMN)
-        prefix = f"{PARTITION_COLUMN}="
+            rows = rows.hint("rebalance", layout.column)
+        rows.sortWithinPartitions(layout.column, *layout.order).write.parquet(path, partitionBy=layout.column)
+        prefix = f"{layout.column}="
         written = (name for name in Folder(self.spark, path).names() if name.startswith(prefix))
         return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in written}
 
@@ -214,8 +213,8 @@ class Warehouse:
         # Rows that were written without partitions may belong to any of them.
         touched = {ONLY_PARTITION}
         if layout and current.folders and ONLY_PARTITION not in current.folders:
-            # Partitions are months, so the list is short.
-            touched = {row[0] for row in incoming.selectExpr(layout.partition).distinct().collect()}
+            # Partitions are days or months, so the list is short.
+            touched = {str(row[0]) for row in incoming.selectExpr(layout.partition).distinct().collect()}
         if not touched:
             return Change(table, current, is_update=True, base=base)
 
@@ -225,7 +224,11 @@ class Warehouse:
         if keep_stored and (is_fragmented or (layout and ONLY_PARTITION in current.folders)):
             rows, keep_stored = stored.unionByName(rows).hint("rebalance"), False
         folders = {name: paths for name, paths in current.folders.items() if keep_stored or name not in touched}
-        for name, paths in self._write_folders(table, rows, current.format, layout).items():
+        if not folders:
+            current = replace(current, schema=rows.schema.jsonValue())
+        elif dict(rows.dtypes) != dict(stored.dtypes):
+            raise ValueError(f"the new rows of {table} do not have the columns of those that stay")
+        for name, paths in self._write_folders(table, rows, current.format).items():
             folders[name] = folders.get(name, []) + paths
         return Change(table, replace(current, folders=folders), is_update=True, base=base)
 
