@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -42,9 +43,15 @@ CATEGORY_FEATURES = ("city", "gender", "registered_via", "payment_method_id")
 MISSING_CATEGORY = "missing"
 SEED = 42
 
-# Training makes hundreds of short passes: smaller tasks are all overhead, larger ones strain memory.
-FEWEST_ROWS_PER_TASK = 1_000
-MOST_ROWS_PER_TASK = 250_000
+# Training makes thousands of short passes, so smaller tasks would be mostly overhead. Larger ones strain memory.
+ROWS_PER_TASK = 50_000
+
+
+class NoTrainingRowsError(ValueError):
+    """A model was to be fitted, but there is nothing to learn from."""
+
+    def __init__(self) -> None:
+        super().__init__("there are no labelled rows in the training period")
 
 
 @dataclass(frozen=True)
@@ -86,21 +93,22 @@ def split_summary(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed training rows, mixed evenly over tasks in an order that depends only on their keys."""
+    """Checkpointed training rows, mixed evenly over tasks. Their places depend on their keys, not on the cluster."""
 
     rows: DataFrame
     n_renewed: int
     n_churned: int
 
     @classmethod
-    def of(cls, labelled: DataFrame, *columns: str) -> TrainingSet:
-        """Keep ``churn`` and ``columns`` of the rows whose ``split`` is train."""
+    def of(
+        cls, labelled: DataFrame, *columns: str, rows_per_task: Callable[[int], int] = lambda _: ROWS_PER_TASK
+    ) -> TrainingSet:
+        """Keep ``churn`` and ``columns`` of the rows whose ``split`` is train. ``rows_per_task`` gets their number."""
         train = labelled.where("split = 'train'")
         n_rows, n_churned = train.selectExpr("count(*)", "count_if(churn = 1)").first()
         if not n_rows:
-            raise ValueError("there are no labelled rows in the training period")
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, n_rows // FEWEST_ROWS_PER_TASK), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+            raise NoTrainingRowsError
+        tasks = max(2, math.ceil(n_rows / rows_per_task(n_rows)))
         mixed = train.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(F.xxhash64(*SNAPSHOT_KEY))
         return cls(materialize(mixed.select("churn", *columns)), n_rows - n_churned, n_churned)
 

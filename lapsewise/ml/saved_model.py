@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -26,7 +27,7 @@ class NoSavedModelError(LookupError):
 
 
 class ModelInput(NamedTuple):
-    """A feature as a number or, with a ``category``, as 1 where it equals that. Null gives ``fill_value``."""
+    """A feature as a number, null being ``fill_value``; or as 1 where it equals ``category``, null being missing."""
 
     input_name: str
     feature: str
@@ -37,13 +38,9 @@ class ModelInput(NamedTuple):
         """Return the input as a SQL expression, with the model's own texts safely quoted."""
         column = "`" + self.feature.replace("`", "``") + "`"
         if self.category is None:
-            value = f"try_cast({column} AS DOUBLE)"
-        else:
-            text = f"string({column})"
-            if self.feature == "gender":
-                text = f"coalesce(nullif({text}, ''), '{MISSING_CATEGORY}')"
-            value = f"double({text} = string(X'{self.category.encode().hex()}'))"
-        return f"coalesce({value}, double('{self.fill_value or 0.0!r}'))"
+            return f"coalesce(try_cast({column} AS DOUBLE), double('{self.fill_value or 0.0!r}'))"
+        text = f"nullif(string({column}), '')" if self.feature == "gender" else f"string({column})"
+        return f"double(coalesce({text}, '{MISSING_CATEGORY}') = string(X'{self.category.encode().hex()}'))"
 
 
 @dataclass(frozen=True)
@@ -80,6 +77,11 @@ class SavedModel:
             json.loads(row.get("training") or "{}"),
         )
 
+    @classmethod
+    def named(cls, saved_models: DataFrame, model_version: str) -> SavedModel:
+        """Load the model with exactly this version."""
+        return cls.live(saved_models.where(F.col("model_version") == model_version))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Return the model as a row for the ``saved_models`` table."""
         # A cover counts training rows, of which there can be more than an int holds.
@@ -93,3 +95,10 @@ class SavedModel:
             "training": json.dumps(self.training),
         }
         return spark.createDataFrame(pa.Table.from_pylist([row], to_arrow_schema(schema)), schema)
+
+
+def next_version(live_version: str | None) -> str:
+    """Name a retrained model so that it sorts above the live one, and so becomes live itself."""
+    if numbered := re.fullmatch(r"(.*boosted_v)([0-8][0-9]{4})(_[a-z]+)?", live_version or ""):
+        return f"{numbered[1]}{int(numbered[2]) + 1:05d}"
+    return f"{live_version}_boosted_v00001" if live_version else "boosted_v00001"

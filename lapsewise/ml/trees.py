@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_PATH_INPUTS = 62
+# Patterns of more bits than this are held as Python integers.
+NATIVE_BITS = 62
 
 
 class Node(NamedTuple):
@@ -43,19 +44,39 @@ class Ensemble:
         self._nodes = {(node.tree, node.node): node for node in nodes}
         self._trees = sorted({node.tree for node in nodes})
         self._base_margin = base_margin
-
-    def evaluate(self, inputs: np.ndarray, explain: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Return each row's margin and, shaped like ``inputs``, the contributions (zeros unless ``explain``)."""
-        margins, contributions, rules = np.full(inputs.shape[1], self._base_margin), np.zeros_like(inputs), {}
+        # The same nodes as flat arrays, in which a leaf tests input -1 and leads to itself.
+        place = {(node.tree, node.node): index for index, node in enumerate(nodes)}
+        self._roots = [place[tree, 0] for tree in self._trees]
+        self._tested = np.array([-1 if node.input_name is None else self._positions[node.input_name] for node in nodes])
+        self._yes, self._no = (
+            np.array([place[n.tree, n.node if n.input_name is None else getattr(n, child)] for n in nodes])
+            for child in ("yes_node", "no_node")
+        )
+        self._thresholds = np.array([node.threshold for node in nodes], float)
+        self._values = np.array([node.leaf_value for node in nodes], float)
+
+    def margins(self, inputs: np.ndarray) -> np.ndarray:
+        """Return each row's margin. All rows descend a tree together, one level in each step."""
+        rows = np.arange(inputs.shape[1])
+        margins = np.full(len(rows), self._base_margin)
+        for root in self._roots:
+            at = np.full(len(rows), root)
+            while (tested := self._tested[at]).max(initial=-1) >= 0:
+                at = np.where(inputs[tested, rows] < self._thresholds[at], self._yes[at], self._no[at])
+            margins += self._values[at]
+        return margins
+
+    def contributions(self, inputs: np.ndarray) -> np.ndarray:
+        """Return each input's contribution to each row's margin. Every leaf takes part in them."""
+        contributions, rules = np.zeros_like(inputs), {}
         for leaf in self._leaves(inputs):
-            np.add(margins, leaf.value, out=margins, where=leaf.misses == 0)
-            if explain and (depth := len(leaf.shares)):
+            if depth := len(leaf.shares):
                 if depth not in rules:
                     rules[depth] = np.polynomial.legendre.leggauss((depth + 1) // 2)
                 values, index = _shapley_values(leaf, *rules[depth])
                 for position, by_pattern in zip(leaf.shares, values):
                     contributions[position] += by_pattern[index]
-        return margins, contributions
+        return contributions
 
     def _leaves(self, inputs: np.ndarray) -> Iterator[Leaf]:
         for tree in self._trees:
@@ -67,9 +88,8 @@ class Ensemble:
                     continue
                 position = self._positions[node.input_name]
                 place = [*shares, position].index(position)
-                if place >= MAX_PATH_INPUTS:
-                    raise ValueError(f"a path of tree {tree} tests more than {MAX_PATH_INPUTS} different inputs")
-                misses_no = (inputs[position] < node.threshold).astype(np.int64) << place
+                is_below = (inputs[position] < node.threshold).astype(np.int64)
+                misses_no = (is_below if place < NATIVE_BITS else is_below.astype(object)) << place
                 for number, missed in ((node.no_node, misses_no), (node.yes_node, misses_no ^ (1 << place))):
                     child = self._nodes[tree, number]
                     share = shares.get(position, 1.0) * child.cover / node.cover
@@ -90,7 +110,7 @@ def _shapley_values(leaf: Leaf, points: np.ndarray, weights: np.ndarray) -> tupl
     else:
         patterns, index = np.unique(leaf.misses, return_inverse=True)
     unknown = np.fromiter(leaf.shares.values(), float)[:, None]
-    change = 1 - (patterns >> np.arange(depth)[:, None] & 1) - unknown
+    change = 1 - (patterns >> np.arange(depth)[:, None] & 1).astype(float) - unknown
     factors = unknown + change * (points[:, None, None] + 1) / 2
     others = factors.prod(axis=1, keepdims=True) * weights[:, None, None] / factors
     return leaf.value / 2 * change * others.sum(axis=0), index

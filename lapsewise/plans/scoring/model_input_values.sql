@@ -5,7 +5,7 @@ WITH cells AS (
 )
 SELECT msno, cutoff_date, input_name, CASE
     WHEN category IS NULL THEN coalesce(try_cast(cell AS DOUBLE), try_cast(cell AS BOOLEAN)::DOUBLE, fill_value)
-    WHEN coalesce(cell, if(feature = 'gender', 'missing', NULL)) = category THEN 1
+    WHEN coalesce(cell, 'missing') = category THEN 1
     ELSE 0
 END AS value
 FROM cells JOIN (SELECT unnest(inputs, recursive := true) FROM live_model) USING (feature)

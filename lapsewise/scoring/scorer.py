@@ -27,20 +27,22 @@ def with_prediction(features: DataFrame, model: SavedModel, n_drivers: int = 0)
     ``drivers`` lists the ``n_drivers`` inputs with the largest Shapley contribution to the margin. Spark
     computes the inputs; each task then walks the trees for one Arrow batch at a time, with no shuffle.
     """
-    inputs = sorted(model.inputs, key=lambda model_input: model_input.input_name)
+    tested = {node.input_name for node in model.nodes}
+    # An input that no tree tests contributes 0, so only the first few of those could ever be among the drivers.
+    idle = sorted(each for each in model.inputs if each.input_name not in tested)[: max(n_drivers, 1)]
+    inputs = sorted([*idle, *(each for each in model.inputs if each.input_name in tested)])
     names = [model_input.input_name for model_input in inputs]
     ensemble, count = Ensemble(names, model.nodes, model.base_margin), min(n_drivers, len(names))
 
     @F.arrow_udf("struct<margin: double, drivers: array<struct<input_name: string, contribution: double>>>")
     def predict(rows: pa.Array) -> pa.Array:
         matrix = np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), len(names)).T)
-        margins, contributions = ensemble.evaluate(matrix, explain=count > 0)
-        positions, values = strongest(contributions, count)
+        positions, values = strongest(ensemble.contributions(matrix) if count else matrix[:0], count)
         entries = pa.StructArray.from_arrays(
             [pa.array(names).take(positions.ravel()), pa.array(values.ravel())], ["input_name", "contribution"]
         )
         drivers = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * count, entries)
-        return pa.StructArray.from_arrays([pa.array(margins), drivers], ["margin", "drivers"])
+        return pa.StructArray.from_arrays([pa.array(ensemble.margins(matrix)), drivers], ["margin", "drivers"])
 
     probability = logistic(model.calibration_slope * F.col("prediction.margin") + model.calibration_intercept)
     if model.calibrator:

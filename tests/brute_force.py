@@ -16,7 +16,7 @@ def input_values(model: dict, features: dict[str, Any]) -> dict[str, float]:
         if spec["category"] is None:
             values[spec["input_name"]] = spec["fill_value"] if value is None else float(value)
         else:
-            text = "missing" if spec["feature"] == "gender" and not value else str(value)
+            text = "missing" if value is None or (spec["feature"] == "gender" and not value) else str(value)
             values[spec["input_name"]] = float(text == spec["category"])
     return values
 

@@ -13,12 +13,15 @@ from lapsewise.ml import tuning
 from lapsewise.ml.boosting import BoostedModel, BoostingSettings
 from lapsewise.ml.encoding import Encoder
 from lapsewise.ml.inputs import DEFAULT_SPLIT, TrainingSet
-from lapsewise.ml.saved_model import SavedModel
+from lapsewise.ml.saved_model import SavedModel, next_version
+from lapsewise.ml.trees import Ensemble
 from lapsewise.plans.plain_sql import plain_sql
 from lapsewise.plans.scoring.jobs import saved_model_scores
+from lapsewise.plans.tables import Tables
 from lapsewise.plans.training import jobs
-from lapsewise.plans.warehouse.jobs import warehouse_bootstrap
+from lapsewise.plans.warehouse.jobs import warehouse_bootstrap, warehouse_build
 from lapsewise.scoring.scorer import with_prediction
+from lapsewise.session import materialize
 from lapsewise.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_same_rows, make_source, member, purchase, sql_rows
@@ -48,11 +51,22 @@ def tuned_target(spark, target):
     return target
 
 
-def test_categories_too_many_to_list_are_encoded_by_join(study):
-    unlisted = Encoder.fit(study.features, max_listed=5)
-    assert_same_rows(unlisted.encode(study.features), study.encoder.encode(study.features))
-    with pytest.raises(ValueError, match="too many different categories"):
-        unlisted.inputs()
+def test_over_ten_thousand_categories_are_encoded_sparsely_trained_on_and_scored(spark, study):
+    varied = {
+        "msno": F.expr("string(n)"),
+        "gender": F.expr("IF(n % 10 = 0, 'leaving', string(n))"),
+        "churn": F.expr("int(n % 10 = 0)"),
+    }
+    one_row = materialize(study.features.where("split = 'train'").limit(1))
+    features = one_row.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(11_200)))).withColumns(varied)
+    encoder = Encoder.fit(features)
+    inputs, rows = encoder.inputs(), encoder.with_vector(features, scaled=False)
+    assert len(inputs) == rows.first().inputs.size > 10_000 and len(rows.first().inputs.indices) <= 28
+
+    trees = BoostedModel.fit(TrainingSet.of(rows, "inputs"), BoostingSettings(max_depth=1, n_trees=1, input_share=1))
+    model = SavedModel("wide", inputs, trees.nodes(spark, [each.input_name for each in inputs]), 0.0)
+    verdicts = with_prediction(features, model, 1).selectExpr("churn", "margin > 0", "drivers[0].input_name").distinct()
+    assert sorted(verdicts.collect()) == [(0, False, "cat__gender_leaving"), (1, True, "cat__gender_leaving")]
 
 
 def test_later_rows_never_influence_the_encoding_or_the_training_set(study, train):
@@ -89,7 +103,7 @@ def test_the_logistic_regression_reaches_the_exact_minimum(spark, source):
 def test_saved_trees_score_like_the_fitted_ones(spark, study, small_model):
     inputs = study.encoder.inputs()
     nodes = small_model.nodes(spark, [model_input.input_name for model_input in inputs])
-    model = SavedModel("small", inputs, nodes, small_model.base_margin)
+    model = SavedModel("small", inputs, nodes, base_margin=0.0)
     assert SavedModel.live(model.to_frame(spark)) == model
     assert len({node.tree for node in nodes}) == SMALL.n_trees
 
@@ -97,20 +111,38 @@ def test_saved_trees_score_like_the_fitted_ones(spark, study, small_model):
     assert both.selectExpr("max(abs(score - calibrated_churn_probability))").first()[0] < 1e-12
 
 
-def test_a_shortened_model_equals_a_shorter_fit(study, train, small_model):
-    rows = study.vectors(scaled=False)
-    scores = [
-        model.with_score(rows).select("msno", "cutoff_date", "score")
-        for model in (small_model.shortened(4), BoostedModel.fit(train, replace(SMALL, n_trees=4)))
+def test_every_tree_is_fitted_to_the_errors_that_all_earlier_trees_left(spark, train):
+    settings = replace(SMALL, max_depth=1, row_share=1)
+    churn, inputs = map(np.array, zip(*((row.churn, row.inputs.toArray()) for row in train.rows.collect())))
+    names = list(map(str, range(inputs.shape[1])))
+    nodes = BoostedModel.fit(train, settings).nodes(spark, names)
+    steps = [
+        Ensemble(names, [n for n in nodes if n.tree == tree], 0.0).margins(inputs.T) for tree in range(SMALL.n_trees)
     ]
-    assert_same_rows(*scores)
-    with pytest.raises(ValueError, match="between forests"):
-        small_model.shortened(5)
+    weights = np.where(churn == 1, settings.positive_weight, 1)
+    for step, margin in zip(steps[1:], np.cumsum(steps, axis=0)):
+        error = churn - 1 / (1 + np.exp(-margin))
+        for leaf in set(step):
+            # Spark's loss is twice the log loss, of half the log odds.
+            assert leaf == pytest.approx(
+                8 * settings.learning_rate * np.average(error, weights=weights * (step == leaf))
+            )
+
+
+def test_the_model_does_not_depend_on_the_cluster(spark, study, small_model, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)
+    rows = study.vectors(scaled=False)
+    elsewhere = BoostedModel.fit(TrainingSet.of(rows.repartition(13), "inputs"), SMALL)
+    assert_same_rows(
+        *(model.with_score(rows).select("msno", "cutoff_date", "score") for model in (small_model, elsewhere))
+    )
 
 
 def test_trials_are_repeatable_different_and_within_their_ranges():
     trials = tuning.draw_settings(imbalance=9.0)
     assert trials == tuning.draw_settings(imbalance=9.0) and len(set(trials)) == 30
+    rates = {trial.learning_rate for trial in trials}
+    assert len(rates) == 30 and min(rates) < 0.02 and max(rates) > 0.15
     for trial in trials:
         assert 3 <= trial.max_depth <= 8 and 0.01 <= trial.learning_rate <= 0.3 and 100 <= trial.n_trees <= 500
         assert 0.6 <= trial.row_share <= 1 and 0.6 <= trial.input_share <= 1 and 1 <= trial.positive_weight <= 9
@@ -155,6 +187,24 @@ def test_a_young_service_with_no_churners_and_no_held_out_rows_still_gets_scores
     assert [(row.n_test, row.roc_auc, row.lift) for row in compared] == [(0, None, None)] * 3
 
 
+@pytest.mark.parametrize(
+    "live", ["trees_v4_sigmoid", "boosted_v00009_sigmoid", "boosted_v99999_sigmoid", "x_boosted_v00001_z"]
+)
+def test_a_new_version_sorts_above_the_live_one(live):
+    assert f"{next_version(live)}_isotonic" > live
+
+
+def test_a_retrained_model_goes_live_beside_the_supplied_ones(spark, source, tuned_target):
+    warehouse = Warehouse(spark, tuned_target)
+    supplied = SavedModel.live(warehouse.write("saved_models", Tables(spark, source)["saved_models"]))
+    (new,) = jobs.retrain_and_rescore(spark, source, tuned_target).select("model_version").distinct().collect()
+    warehouse_build(spark, source, tuned_target)
+    for scored in (saved_model_scores(spark, tuned_target), warehouse.read("risk_exposure")):
+        assert scored.select("model_version").distinct().collect() == [new]
+    assert "boosted_v00001" in new.model_version
+    assert SavedModel.named(warehouse.read("saved_models"), supplied.model_version) == supplied
+
+
 @pytest.mark.slow
 def test_retraining_at_production_settings_is_accurate_calibrated_and_reloadable(spark, feature_store):
     scores = jobs.retrain_and_rescore(spark, feature_store, feature_store)
