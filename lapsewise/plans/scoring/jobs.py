@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.ml.saved_model import NoSavedModelError, SavedModel
+from lapsewise.operators.accounts import accounts_of, named_accounts
 from lapsewise.operators.exposure import PROBABILITY, readable_drivers
 from lapsewise.operators.summaries import side_by_side, union_all
 from lapsewise.plans.tables import Tables
 from lapsewise.scoring import requests, scenarios, scorer
 from lapsewise.scoring.score_table import SCORE_TABLE, stage_all_scores, upsert_scores
-from lapsewise.session import together
-from lapsewise.sources.layouts import months_between
+from lapsewise.session import in_parallel, materialize, together
+from lapsewise.sources.layouts import days_between, months_between
 from lapsewise.sources.schemas import SNAPSHOT_KEY, ddl
 from lapsewise.sources.warehouse import MissingTableError, Warehouse
 
@@ -108,7 +109,7 @@ def score_backfill(
     _, features = together(spark, lambda: adopt_scores(tables, warehouse), lambda: tables.features_between(first, last))
 
     def stored_range() -> DataFrame:
-        return warehouse.read(SCORE_TABLE, months_between(first, last)).where(F.col("cutoff_date").between(first, last))
+        return warehouse.read(SCORE_TABLE, days_between(first, last))
 
     # The keys found at the first attempt are kept, so that a restart reports against the same starting point.
     baseline = f"scores_before_backfill_{first:%Y%m%d}_{last:%Y%m%d}"
@@ -143,7 +144,34 @@ def scoring_metrics(spark: SparkSession, source: str) -> DataFrame:
 def member_request_scoring(spark: SparkSession, source: str) -> DataFrame:
     """Answer scoring requests by subscriber, for a given cutoff or the latest one, live from the model."""
     tables = Tables(spark, source)
-    return requests.answer_member_requests(tables["predict_requests"], tables["feature_table"], live_model(tables))
+    asked = tables["predict_requests"].where("features IS NULL")
+    return requests.answer_member_requests(asked, tables.features_of(accounts_of(asked)), live_model(tables))
+
+
+def score_subscriber(spark: SparkSession, source: str, account: str, day: date | str | None = None) -> DataFrame:
+    """Score one subscriber live, at the cutoff ``day`` or else at their latest. Nobody else's features are made."""
+    cutoff = None if day is None else _as_date(day)
+    tables = Tables(spark, source)
+    features = tables.features_of(named_accounts([account]))
+    if cutoff:
+        features = features.where(F.col("cutoff_date") == cutoff)
+    found = scorer.fresh_scores(features.orderBy(F.desc("cutoff_date")).limit(1), live_model(tables), "cutoff_date")
+    status = F.expr("IF(cutoff_date IS NULL, 'not_found', 'ok') AS status")
+    return side_by_side(found).select(F.lit(account).alias("msno"), status, *found.columns)
+
+
+def named_subscriber_score(spark: SparkSession, source: str) -> DataFrame:
+    """Look up the subscriber with most snapshots: at their latest cutoff, at their earliest, and the day before."""
+    accounts = Tables(spark, source)["member_snapshots"].groupBy("msno")
+    busiest = accounts.agg(F.min("cutoff_date"), F.count("*").alias("n")).orderBy(F.desc("n"), "msno").first()
+    account, earliest = busiest[:2] if busiest else ("", date.max)
+    days = {"latest": None, "earliest": earliest, "day_before": earliest - timedelta(1)}
+
+    def look_up(name: str) -> DataFrame:
+        answer = score_subscriber(spark, source, account, days[name])
+        return materialize(answer.select(F.lit(name).alias("lookup"), "*"))
+
+    return union_all(in_parallel(spark, look_up, days)).where(F.lit(busiest is not None))
 
 
 def payload_request_scoring(spark: SparkSession, source: str) -> DataFrame:

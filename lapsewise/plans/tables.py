@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.metrics.freshness import activity_freshness
 from lapsewise.operators import exposure, features, lifecycle, marts, staging
+from lapsewise.operators.accounts import AccountFilter, accounts_of
 from lapsewise.session import job_threads, materialize
 from lapsewise.sources.inputs import has_input, read_input
 from lapsewise.sources.layouts import months_between
@@ -93,6 +94,10 @@ class Tables:
             return self._manifest.source
         return self._warehouse.root
 
+    def use(self, name: str, rows: DataFrame) -> None:
+        """Have ``rows`` stand for a table in whatever is derived from now on."""
+        self._defined[name] = rows
+
     def derive(self, name: str) -> DataFrame:
         """Define a table afresh from those before it, even if it is stored."""
         return RECIPES[name](self)
@@ -133,11 +138,27 @@ class Tables:
             return self._warehouse.read("feature_table", months_between(first, last)).where(wanted)
         name = f"feature_table from {first} to {last}"
         if name not in self._defined:
-            logs = self["activity_fact"].where(F.col("log_date") < last)
-            snapshots = self["snapshot_labels"].where(wanted)
-            rows = features.feature_table(snapshots, self["transaction_fact"], logs, self["customer_dimension"])
-            self._defined[name] = materialize(rows)
+            snapshots = materialize(self["snapshot_labels"].where(wanted))
+            self._defined[name] = materialize(self._features(accounts_of(snapshots), snapshots, logged_before=last))
         return self._defined[name]
 
+    def features_of(self, only: AccountFilter) -> DataFrame:
+        """Return the feature rows of some accounts, without computing anything for the others."""
+        return only(self["feature_table"]) if self._is_computed("feature_table") else self._features(only)
+
+    def _features(
+        self, only: AccountFilter, snapshots: DataFrame | None = None, logged_before: date | None = None
+    ) -> DataFrame:
+        """Narrow every input before it is aggregated. Only the last observed day comes from all accounts."""
+        has_fact = self._is_computed("transaction_fact")
+        transactions = self["transaction_fact" if has_fact else "payment_transactions"]
+        fact = only(transactions) if has_fact else staging.transaction_fact(only(transactions))
+        if snapshots is None:
+            snapshots = lifecycle.snapshot_labels(fact, lifecycle.observed_until(transactions))
+        logs = self["activity_fact"]
+        if logged_before:
+            logs = logs.where(F.col("log_date") < logged_before)
+        return features.feature_table(snapshots, fact, only(logs), only(self["customer_dimension"]))
+
     def _is_computed(self, *names: str | None) -> bool:
         return any(name in self._stored or name in self._computed for name in names)

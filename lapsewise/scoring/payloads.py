@@ -1,8 +1,4 @@
-"""Reading one request's JSON object of features, as run inside tasks.
-
-Spark's JSON functions cannot validate a payload: they ignore whatever follows the first value, and either
-lose the difference between 2 and "2" or skip a value that repeats a key.
-"""
+"""Reading one request's JSON object of features, as run inside tasks for the few that Spark's parser refuses."""
 
 from __future__ import annotations
 

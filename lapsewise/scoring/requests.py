@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from lapsewise.ml.saved_model import SavedModel
+from lapsewise.operators.summaries import union_all
 from lapsewise.scoring import payloads
-from lapsewise.scoring.payloads import read_payload
+from lapsewise.scoring.payloads import OPTIONAL_FEATURES, read_payload
 from lapsewise.scoring.scorer import SCORE_COLUMNS, fresh_scores
-from lapsewise.session import send_with_tasks, spread
+from lapsewise.session import materialize, send_with_tasks, spread
 from lapsewise.sources.schemas import SNAPSHOT_KEY
 
 send_with_tasks(payloads)
@@ -47,20 +49,65 @@ def answer_member_requests(requests: DataFrame, features: DataFrame, model: Save
 def answer_payload_requests(requests: DataFrame, model: SavedModel) -> DataFrame:
     """Validate each request's JSON object of features, and score those that are complete and well typed."""
     feature_types = {each.feature: "double" if each.category is None else "string" for each in model.inputs}
-    fields = ", ".join(f"{feature} {kind}" for feature, kind in feature_types.items())
-    reading = StructType.fromDDL(f"status string, missing_features string, {fields}")
+    delivered = requests.where("features IS NOT NULL").select("request_id", "features").distinct()
+    checked = materialize(read_payloads(spread(delivered, "request_id"), feature_types))
+    verdict = ("request_id", "status", "missing_features")
+    refused = checked.where("status != 'ok'").select(*verdict)
+    return union_all([fresh_scores(checked.where("status = 'ok'"), model, *verdict), refused])
+
+
+def read_payloads(requests: DataFrame, feature_types: Mapping[str, str]) -> DataFrame:
+    """Return ``request_id``, ``status``, ``missing_features`` and each feature, as ``read_payload`` defines them.
+
+    Spark reads every payload that its parser accepts. That parser also refuses valid JSON that repeats a key, so
+    the refused payloads, and only those, get a second reading in Python.
+    """
+    # The parser ignores whatever follows the first value. A marker that no text can contain shows that nothing did.
+    marker = F.sha2("features", 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "features", F.lit(',"'), marker, F.lit('"]')))
+    parsed = requests.withColumn("wrapped", F.explode(F.array(wrapped)))
+    is_parsed = F.try_variant_get("wrapped", "$[1]", "string").eqNullSafe(marker)
+    payload = F.try_variant_get("wrapped", "$[0]", "map<string, variant>").alias("payload")
+    in_spark = parsed.where(is_parsed).select("request_id", payload).select("request_id", *_reading(feature_types))
+
+    reading = in_spark.drop("request_id").schema.toNullable()
     arrow_type = to_arrow_type(reading)
 
     @F.arrow_udf(reading)
     def read(texts: pa.Array) -> pa.Array:
         return pa.array([read_payload(text, feature_types) for text in texts.to_pylist()], arrow_type)
 
-    delivered = requests.where("features IS NOT NULL").select("request_id", "features").distinct()
-    checked = spread(delivered, "request_id").withColumn("read", read("features")).select("request_id", "read.*")
-    verdict = ("request_id", "status", "missing_features")
-    return fresh_scores(checked, model, *verdict).selectExpr(
-        *verdict, *(f"IF(status = 'ok', {column}, NULL) AS {column}" for column in SCORE_COLUMNS)
+    in_python = parsed.where(~is_parsed).select("request_id", read("features").alias("read"))
+    return in_spark.unionByName(in_python.select("request_id", "read.*"))
+
+
+def _reading(feature_types: Mapping[str, str]) -> list[Column]:
+    """Judge and convert the column ``payload``, a map of variants that is null for anything but an object."""
+    payload, required = F.col("payload"), F.lit(sorted(feature_types.keys() - OPTIONAL_FEATURES)).cast("array<string>")
+    absent = F.array_except(required, F.map_keys(payload))
+
+    def is_no_number(value: Column) -> Column:
+        return F.schema_of_variant(value).rlike("^(STRING|ARRAY|OBJECT)")
+
+    def converted(feature: str, kind: str) -> Column:
+        value = payload[feature]
+        number = value.try_cast("double")
+        if kind == "double":
+            return number
+        is_whole = ~is_no_number(value) & (number == F.rint(number))
+        return F.coalesce(F.when(is_whole, number.try_cast("long").cast("string")), value.try_cast("string"))
+
+    status = (
+        F.when(payload.isNull(), "invalid_json")
+        .when(F.size(absent) > 0, "missing_feature")
+        .when(F.exists(required, lambda feature: is_no_number(payload[feature])), "bad_value")
+        .otherwise("ok")
     )
+    return [
+        status.alias("status"),
+        F.when(F.size(absent) > 0, F.array_join(absent, ",")).alias("missing_features"),
+        *(converted(feature, kind).alias(feature) for feature, kind in feature_types.items()),
+    ]
 
 
 def _with_features(asks: DataFrame, features: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewise.metrics import answers
+from lapsewise.operators import accounts
 from lapsewise.operators.staging import daily_activity, transaction_fact
 from lapsewise.operators.timeline import by_account
 from lapsewise.plans.directory import all_jobs
 from lapsewise.plans.tables import RECIPES, Tables
 from lapsewise.session import materialize, shared_folder
-from tests.support import day, frame, listening, purchase
+from tests.support import assert_same_rows, day, frame, listening, purchase
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -24,7 +26,9 @@ LAZY_JOBS = (
     "member_request_scoring",
     "monthly_metric_calls",
     "naive_churn_by_month",
+    "payload_request_scoring",
     "prediction_driver_calls",
+    "review_queue_backtest",
     "risk_driver_drilldown",
     "segment_comparison_calls",
     "segment_metric_calls",
@@ -58,6 +62,30 @@ def test_jobs_that_need_no_activity_do_not_read_the_logs(spark, source, plan_of)
         assert "user_logs" not in plan_of(Tables(spark, source)[name])
 
 
+def test_a_few_accounts_are_named_in_the_scans(spark, source, plan_of):
+    plan = plan_of(Tables(spark, source).features_of(accounts.named_accounts(["busy"])))
+    for table in ("members", "payment_transactions", "user_logs"):
+        assert re.search(rf"{table}.parquet\]\nPushedFilters: .*EqualTo\(msno,busy\)", plan)
+
+
+def test_many_accounts_are_joined_to_the_logs_before_those_are_aggregated(spark, source, monkeypatch):
+    monkeypatch.setattr(accounts, "MOST_NAMED_ACCOUNTS", 0)
+    tables = Tables(spark, source)
+    rows = tables.features_of(accounts.accounts_of(tables["members"].where("msno = 'busy'")))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[msno#\d+, log_date.*\n(.*Project.*\n)?.*Join LeftSemi", plan)
+    assert_same_rows(rows, tables["feature_table"].where("msno = 'busy'"))
+
+
+def test_summaries_join_calls_to_cells_on_a_key_that_splits_every_segment(spark, source, plan_of, monkeypatch):
+    plans, quantiles = [], answers.exact_quantiles
+    monkeypatch.setattr(
+        answers, "exact_quantiles", lambda rows, *rest: plans.append(plan_of(rows)) or quantiles(rows, *rest)
+    )
+    all_jobs()["prediction_summary_calls"](spark, source)
+    assert re.search(r"Left keys \[3\]: \[segment#\d+, month#\d+, salt", plans[0])
+
+
 def test_freshness_reads_two_columns_of_the_logs(spark, source, plan_of):
     assert "ReadSchema: struct<msno:string,log_date:date>" in plan_of(Tables(spark, source)["activity_freshness"])
 

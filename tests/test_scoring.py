@@ -11,9 +11,11 @@ import pytest
 
 from lapsewise.ml.saved_model import NoSavedModelError, SavedModel
 from lapsewise.ml.trees import Ensemble, Node, strongest
+from lapsewise.plans.evaluation.jobs import saved_model_metrics
 from lapsewise.plans.plain_sql import plain_sql
 from lapsewise.plans.scoring import jobs
 from lapsewise.plans.tables import Tables
+from lapsewise.scoring import requests as request_scoring
 from lapsewise.scoring.payloads import read_payload
 from lapsewise.scoring.requests import answer_payload_requests
 from lapsewise.scoring.score_table import SCORE_TABLE
@@ -95,13 +97,29 @@ def test_contributions_are_exact_shapley_values(n_rows):
     generator, names = random.Random(n_rows), list("abcdefgh")
     nodes = [node for tree, depth in enumerate([0, 1, 4, 7]) for node in random_tree(generator, tree, names[:7], depth)]
     inputs = np.array([[generator.randrange(5) for _ in range(n_rows)] for _ in names], float)
-    margins, contributions = Ensemble(names, nodes, 0.5).evaluate(inputs, explain=True)
+    ensemble = Ensemble(names, nodes, 0.5)
+    margins, contributions = ensemble.margins(inputs), ensemble.contributions(inputs)
     for row in range(n_rows):
         leaves, expected = brute_force.shapley([node._asdict() for node in nodes], dict(zip(names, inputs[:, row])))
         assert margins[row] == pytest.approx(0.5 + leaves, abs=1e-12)
         assert contributions[:, row] == pytest.approx(list(expected.values()), abs=1e-12)
 
 
+def test_a_path_may_test_any_number_of_inputs():
+    """One leaf of value 1 lies behind 70 tests. If all pass, each input has an equal part in it."""
+    names, cover = [f"x{level}" for level in range(70)], [2 ** (70 - level) for level in range(71)]
+    nodes = [Node(0, level, cover[level], name, 1.0, level + 1, 100 + level) for level, name in enumerate(names)]
+    nodes += [
+        Node(0, 70, 1, leaf_value=1.0), *(Node(0, 100 + level, cover[level + 1], leaf_value=0.0) for level in range(70))
+    ]
+    inputs, ensemble = np.zeros((70, 2)), Ensemble(names, nodes, 0.0)
+    inputs[69, 1] = 1
+    assert ensemble.margins(inputs).tolist() == [1, 0]
+    contributions = ensemble.contributions(inputs)
+    assert contributions[:, 0] == pytest.approx(np.full(70, 1 / 70))
+    assert contributions[69, 1] < 0 and contributions[:, 1].sum() == pytest.approx(0, abs=1e-12)
+
+
 def test_equal_contributions_are_ranked_by_position():
     positions, values = strongest(np.array([[0.0], [-0.3], [0.1 + 0.2], [0.0]]), 3)
     assert positions.tolist() == [[1, 2, 0]] and values[0, 0] == -0.3
@@ -145,6 +163,17 @@ def test_the_daily_job_reports_its_rows_and_writes_nothing_for_an_empty_date(spa
     assert_same_rows(Warehouse(spark, target).read(SCORE_TABLE), upserted(site, fresh, of_day))
 
 
+def test_an_upsert_leaves_the_files_of_other_days_alone_and_a_date_filter_skips_them(spark, site, target):
+    warehouse = Warehouse(spark, target)
+    earlier = [{"msno": "a", "cutoff_date": f"2016-12-{number}"} for number in (14, 15, 16)]
+    before = set(warehouse.write(SCORE_TABLE, frame(spark, SCORE_TABLE, earlier)).inputFiles())
+    jobs.score_day(spark, site, target, "2016-12-15")
+    changed = before ^ set(warehouse.read(SCORE_TABLE).inputFiles())
+    assert changed and all("cutoff_date=2016-12-15" in path for path in changed)
+    plan = warehouse.read(SCORE_TABLE).where("cutoff_date > '2016-12-15'")._jdf.queryExecution().executedPlan()
+    assert "PartitionFilters: [isnotnull(cutoff_date" in plan.toString()
+
+
 def test_the_daily_job_creates_the_first_score_table(spark, site, model, fresh, tmp_path):
     warehouse = Warehouse(spark, make_source(tmp_path, saved_models=[model]))
     warehouse.write("feature_table", Warehouse(spark, site).read("feature_table", ["2016-12-01"]))
@@ -156,6 +185,31 @@ def test_the_daily_job_creates_the_first_score_table(spark, site, model, fresh,
 def test_a_malformed_date_is_rejected_before_any_data_is_touched():
     with pytest.raises(ValueError):
         jobs.score_day(None, "nowhere", "nowhere", "2017-02-30")
+    with pytest.raises(ValueError):
+        jobs.score_subscriber(None, "nowhere", "a", "2017-02-30")
+
+
+def test_one_subscriber_is_scored_by_name(spark, site, fresh):
+    first, *_, latest = sorted(key for key in fresh if key[0] == "busy")
+    for asked, key in ((None, latest), (str(first[1]), first)):
+        found = jobs.score_subscriber(spark, site, "busy", asked)
+        assert_same_rows(
+            found, pa.Table.from_pylist([{"msno": "busy", "status": "ok", "cutoff_date": key[1], **fresh[key]}])
+        )
+    assert jobs.score_subscriber(spark, site, "BUSY").collect() == [("BUSY", "not_found", None, None, None, None)]
+
+
+def test_every_saved_model_is_measured_on_the_test_period(spark, source, site, model, tmp_path):
+    older = {**model, "model_version": "older", "calibration_slope": -1.0}
+    folder = make_source(tmp_path, saved_models=[model, older])
+    Warehouse(spark, folder).write("feature_table", Tables(spark, site)["feature_table"])
+    in_test = "churn IS NOT NULL AND cutoff_date BETWEEN '2017-01-01' AND '2017-02-28'"
+    rows = sql_rows(f"FROM ({plain_sql('feature_table')}) WHERE {in_test}", source).to_pylist()
+    churn = np.array([row["churn"] for row in rows])
+    for saved, found in zip((older, model), sorted(saved_model_metrics(spark, folder).collect()), strict=True):
+        risk = np.array([brute_force.fresh_score(saved, row)["calibrated_churn_probability"] for row in rows])
+        metrics = brute_force.average_precision(churn, risk), np.mean((risk - churn) ** 2)
+        assert tuple(found) == pytest.approx((saved["model_version"], saved is model, len(rows), churn.sum(), *metrics))
 
 
 def test_a_stopped_backfill_is_completed_by_a_restart(spark, site, fresh, target, monkeypatch):
@@ -242,6 +296,19 @@ def test_reading_one_payload(text, expected):
     assert read_payload(text, {"city": "string", "bd": "double", "gender": "string"}) == expected
 
 
+def test_ordinary_payloads_are_read_without_python(spark, monkeypatch):
+    monkeypatch.setattr(request_scoring, "read_payload", lambda *_: {"status": "python"})
+    # Payloads made up for the test.
+    texts = ['{"bd": 1e999, "city": 4.0}', '{"bd": false, "city": true, "gender": "4.0"}', '{"bd": null, "city": 0.5}']
+    texts += ["{}", "[]", '{"bd": "1", "city": 1}', '{"bd": 1, "bd": 2}']
+    requests = frame(spark, "predict_requests", [{"request_id": i, "features": text} for i, text in enumerate(texts)])
+    rows = sorted(
+        request_scoring.read_payloads(requests, {"bd": "double", "city": "string", "gender": "string"}).collect()
+    )
+    assert [row.status for row in rows] == ["ok", "ok", "ok", "missing_feature", "invalid_json", "bad_value", "python"]
+    assert [row[3:] for row in rows[:3]] == [(float("inf"), "4", None), (0, "1", "4.0"), (None, "0.5", None)]
+
+
 def test_scenarios(spark, site, model):
     def answer(form):
         seconds = {f"total_secs_{n}d": form[f"hours_{n}d"] * 3600 for n in (7, 30, 90)}
