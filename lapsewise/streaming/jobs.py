@@ -6,16 +6,21 @@ resumes where it stopped.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.operators import lifecycle, staging
+from lapsewise.operators.accounts import accounts_of
 from lapsewise.plans.scoring.jobs import adopt_scores, live_model
 from lapsewise.plans.tables import Tables
 from lapsewise.scoring.requests import requested_snapshots
 from lapsewise.scoring.score_table import SCORE_TABLE, upsert_scores
+from lapsewise.sources.folders import Folder
 from lapsewise.sources.inputs import stream_input
+from lapsewise.sources.schemas import ddl
 from lapsewise.sources.warehouse import Warehouse
 from lapsewise.streaming import updates
 
@@ -34,14 +39,23 @@ CATCH_UP = Pace()
 def stream_daily_activity(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep one activity row per subscriber and day up to date as listening reports arrive."""
+    """Keep one activity row per subscriber and day up to date as listening reports arrive.
+
+    Reports cannot be told from their replays, so the job fails if its progress and its table do not belong together.
+    """
     warehouse, name = Warehouse(spark, target), "daily_activity"
+    progress = Folder(spark, _progress_folder(warehouse, name))
+
+    def stream_id() -> str | None:
+        return json.loads(progress.read_text("metadata"))["id"] if progress.has("metadata") else None
 
     def apply(logs: DataFrame, batch_id: int) -> None:
-        updates.add_daily_activity(warehouse, logs, name, batch_id)
+        updates.add_daily_activity(warehouse, logs, stream_id(), batch_id)
 
+    finished = [int(entry) for entry in Folder(spark, f"{progress.address()}/commits").names() if entry.isdigit()]
+    updates.require_own_table(warehouse, stream_id(), max(finished, default=-1) + 1)
     _run(warehouse, name, source, "user_logs", pace, apply)
-    return warehouse.read(name)
+    return _result(warehouse, name, "user_logs", staging.daily_activity)
 
 
 def stream_distinct_transactions(
@@ -54,7 +68,7 @@ def stream_distinct_transactions(
         updates.append_distinct_transactions(warehouse, transactions)
 
     _run(warehouse, name, source, "payment_transactions", pace, apply)
-    return warehouse.read(name)
+    return _result(warehouse, name, "payment_transactions", staging.distinct_transactions)
 
 
 def stream_file_merge(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -80,7 +94,7 @@ def stream_membership_spells(
         updates.update_spells(warehouse, transactions)
 
     _run(warehouse, name, source, "payment_transactions", pace, apply)
-    return warehouse.read(name)
+    return _result(warehouse, name, "payment_transactions", lifecycle.membership_spells)
 
 
 def stream_score_upsert(
@@ -89,16 +103,27 @@ def stream_score_upsert(
     """Score subscribers as requests for them arrive, and upsert the results into the score table."""
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
     model = live_model(tables)
-    with tables.sharing("feature_table"):
-        adopt_scores(tables, warehouse)
+    adopt_scores(tables, warehouse)
 
     def apply(requests: DataFrame, _: int) -> None:
-        upsert_scores(warehouse, requested_snapshots(requests, tables["feature_table"]), model)
+        features = tables.features_of(accounts_of(requests.where("features IS NULL")))
+        upsert_scores(warehouse, requested_snapshots(requests, features), model)
 
     _run(warehouse, "score_upsert", source, "predict_requests", pace, apply)
     return warehouse.read(SCORE_TABLE)
 
 
+def _progress_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_progress/{name}"
+
+
+def _result(warehouse: Warehouse, name: str, table: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Return the table that a stream keeps, which has no rows until the first file arrives."""
+    if name in warehouse.tables():
+        return warehouse.read(name)
+    return derive(warehouse.spark.createDataFrame([], ddl(table)))
+
+
 def _run(
     warehouse: Warehouse, name: str, source: str, table: str, pace: Pace, apply: Callable[[DataFrame, int], None]
 ) -> None:
@@ -107,7 +132,7 @@ def _run(
     query = (
         stream_input(warehouse.spark, folder, table, pace.files_per_batch)
         .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
+        .option("checkpointLocation", _progress_folder(warehouse, name))
         .trigger(**trigger)
         .start()
     )

@@ -11,16 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators import lifecycle, staging
+from lapsewise.operators.accounts import accounts_of
 from lapsewise.session import materialize
 from lapsewise.sources import deliveries
 from lapsewise.sources.schemas import SNAPSHOT_KEY, TRANSACTION_COLUMNS
 from lapsewise.sources.warehouse import Change, Warehouse
 
 
+class LostProgressError(RuntimeError):
+    """A stream's saved progress does not belong to the table that it feeds, so going on would lose or double rows."""
+
+
+def require_own_table(warehouse: Warehouse, stream: str | None, next_batch: int) -> None:
+    """Fail unless ``daily_activity`` holds this stream's batches up to ``next_batch``, with or without that one."""
+    stored = warehouse.tables().get("daily_activity")
+    applied = stored.batches if stored else {}
+    if applied.keys() - {stream} or next_batch - applied.get(stream, -1) not in (0, 1):
+        raise LostProgressError(
+            f"daily_activity holds the batches {applied}, but stream {stream} is at batch {next_batch}; "
+            "restore the tables together with their _progress folder, or stream into a new warehouse"
+        )
+
+
 def add_daily_activity(warehouse: Warehouse, logs: DataFrame, stream: str, batch_id: int) -> None:
-    """Add listening reports to ``daily_activity``. Sums would double on a replay, so batches are recorded."""
+    """Add listening reports to ``daily_activity``.
+
+    Sums would double on a replay, so the batch is recorded with the id of its ``stream``, without which its number
+    says nothing.
+    """
+    require_own_table(warehouse, stream, batch_id)
     stored = warehouse.tables().get("daily_activity")
-    if stored and stored.batches.get(stream, -1) >= batch_id:
+    if stored and stored.batches.get(stream) == batch_id:
         return
     days = materialize(staging.daily_activity(logs))
     change = warehouse.stage_merge(
@@ -55,8 +76,8 @@ def update_spells(warehouse: Warehouse, transactions: DataFrame) -> None:
     fact_change, accounts = _stage_fact(warehouse, transactions)
     fact = warehouse.preview(fact_change)
     if table in warehouse.tables():
-        before = warehouse.read(table).join(accounts, "msno", "semi")
-        after = lifecycle.membership_spells(fact.join(accounts, "msno", "semi"))
+        only = accounts_of(accounts)
+        before, after = only(warehouse.read(table)), lifecycle.membership_spells(only(fact))
         change, _ = _stage_differences(warehouse, table, ["msno", "spell_id"], before, after)
     else:
         change = warehouse.stage(table, lifecycle.membership_spells(fact))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from lapsewise.plans.plain_sql import plain_sql
 from lapsewise.sources.warehouse import Warehouse
 from lapsewise.streaming import jobs, updates
-from tests.support import add_file, assert_same_rows, purchase, read_table, sql_rows
+from tests.support import add_file, assert_same_rows, listening, purchase, read_table, sql_rows
 
 ONE_FILE = jobs.Pace(files_per_batch=1)
 
@@ -62,3 +64,24 @@ def test_late_transactions_join_and_split_spells(spark, tmp_path, target):
     closed_spell_folder = Warehouse(spark, target).tables()["membership_spells"].folders["2016-02-01"]
     assert spells_after(purchase("a", "2016-05-01", None)) == [(1, "2016-01-01", 3), (2, "2016-04-01", 2)]
     assert Warehouse(spark, target).tables()["membership_spells"].folders["2016-02-01"] == closed_spell_folder
+
+
+@pytest.mark.parametrize("lost", ["_progress", "_manifests"])
+def test_daily_sums_fail_loudly_when_tables_and_progress_are_restored_apart(spark, tmp_path, target, lost):
+    add_file(tmp_path, "user_logs", [listening("a", "2016-01-01")])
+    jobs.stream_daily_activity(spark, str(tmp_path), target)
+    restored = shutil.copytree(target, tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    add_file(tmp_path, "user_logs", [listening("a", "2016-01-01")])
+    for _ in range(2):
+        with pytest.raises(updates.LostProgressError):
+            jobs.stream_daily_activity(spark, str(tmp_path), str(restored))
+    assert jobs.stream_daily_activity(spark, str(tmp_path), target).first().n_rows == 2
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_daily_activity, jobs.stream_distinct_transactions, jobs.stream_membership_spells]
+)
+def test_an_empty_inbox_gives_an_empty_table(spark, source, tmp_path, target, job):
+    for table in ("user_logs", "payment_transactions"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert_same_rows(job(spark, str(tmp_path), target), sql_rows(plain_sql(job.__name__), source).slice(0, 0))
