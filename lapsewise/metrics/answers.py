@@ -2,6 +2,7 @@
 
 Snapshots are listed under every segment that they belong to and reduced to one cell per segment and day.
 Calls then meet cells by an equality join on the segment, so no call is ever paired with every snapshot.
+Exact percentiles need a cell for every probability too; those many cells are joined by segment, month and a salt.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from lapsewise.functions.statistics import cohens_d
 from lapsewise.metrics.catalogue import MONTHLY_METRICS, ROW_METRICS, SEGMENT_COLUMNS, accepted
 from lapsewise.operators.exposure import EXPOSURE, PROBABILITY, RISK_QUANTILES
 from lapsewise.operators.ordering import exact_quantiles
+from lapsewise.session import materialize
 
 TOP_DRIVERS = 5
 EVERYONE = "everyone"
+PROBABILITY_SALTS = 64
 
 # What is kept of a metric's values per segment and day; the days of a period can be combined from these.
 DAILY_MOMENTS = {"n_values": "count", "total": "sum", "variance": "var_pop", "lowest": "min", "highest": "max"}
@@ -88,15 +91,29 @@ def comparison_answers(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
 def prediction_summaries(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Summarise the risk distribution, with exact percentiles, and the exposure of each requested cohort."""
     groups = _groups(accepted(calls, "get_prediction_summary"))
+    measures = {
+        "n": F.count(PROBABILITY),
+        "n_rows": F.count("*"),
+        "n_exposed": F.count(EXPOSURE),
+        "exposure": F.sum(EXPOSURE),
+    }
+    cells = materialize(
+        _under_segments(snapshots)
+        .groupBy("segment", "cutoff_date", F.col(PROBABILITY).alias("value"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .selectExpr("*", "trunc(cutoff_date, 'MM') AS month", f"pmod(hash(value), {PROBABILITY_SALTS}) AS salt")
+    )
+    asked = (
+        groups.withColumn("months", cells.agg(F.collect_set("month")).scalar())
+        .selectExpr("*", "explode(filter(months, m -> m BETWEEN trunc(period_start, 'MM') AND period_end)) AS month")
+        .selectExpr("* EXCEPT (months)", f"explode(sequence(0, {PROBABILITY_SALTS - 1})) AS salt")
+        .withColumnRenamed("asked_segment", "segment")
+    )
     counts = (
-        _join_groups(groups, _under_segments(snapshots), "inner")
-        .groupBy("call_id", F.col(PROBABILITY).alias("value"))
-        .agg(
-            F.count(PROBABILITY).alias("n"),
-            F.count("*").alias("n_rows"),
-            F.count(EXPOSURE).alias("n_exposed"),
-            F.sum(EXPOSURE).alias("exposure"),
-        )
+        cells.join(asked, ["segment", "month", "salt"])
+        .where("cutoff_date BETWEEN period_start AND period_end")
+        .groupBy("call_id", "value")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
     totals = [
         F.expr("try_divide(sum(n * value), sum(n)) AS mean_risk"),

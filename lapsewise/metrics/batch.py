@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.metrics import answers, views
+from lapsewise.metrics.call_log import ARGUMENTS, append_entries
 from lapsewise.metrics.catalogue import MONTHLY_METRICS, REFUSALS, ROW_METRICS
 from lapsewise.metrics.freshness import freshness_summary
 from lapsewise.operators.summaries import union_all
@@ -86,7 +87,7 @@ def run_calls(checked: DataFrame, warehouse: Warehouse) -> DataFrame:
     valid = checked.where("status = 'ok'")
     results = in_parallel(warehouse.spark, lambda kind: _answer(kind, valid, warehouse), CALL_KINDS)
 
-    arguments = F.to_json(F.struct(*checked.drop("call_id", "tool", "status").columns))
+    arguments = F.to_json(F.struct(*ARGUMENTS))
     refusals = F.map_from_arrays(F.lit(list(REFUSALS)), F.lit(list(REFUSALS.values())))
     trace = materialize(
         checked.join(union_all(outcome for outcome, _ in results), "call_id", "left")
@@ -94,6 +95,7 @@ def run_calls(checked: DataFrame, warehouse: Warehouse) -> DataFrame:
         .select(
             "call_id",
             "tool",
+            *ARGUMENTS,
             arguments.alias("arguments"),
             "status",
             F.expr("IF(status = 'ok', row_count, 0) AS row_count"),
@@ -103,7 +105,7 @@ def run_calls(checked: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
     )
     answer_tables = [change for _, changes in results for change in changes]
-    warehouse.publish(*answer_tables, warehouse.stage_append("metric_call_log", trace))
+    append_entries(warehouse, trace, *answer_tables)
     return trace
 
 

@@ -32,6 +32,7 @@ REFUSALS = {
     "half_segment": "a segment needs both a column and a value",
     "bad_segment_column": f"the segment column must be one of {', '.join(SEGMENT_COLUMNS)}",
     "segment_not_supported": "monthly metrics have no breakdown by segment",
+    "bad_arguments": "an argument is missing, unknown or malformed; dates are written as YYYY-MM-DD",
     "empty_group": "one of the compared groups has no rows",
 }
 

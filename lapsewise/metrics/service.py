@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import functools
+import inspect
+import json
 import time
+import uuid
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from typing import Any
@@ -11,11 +16,15 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapsewise.metrics import answers, views
+from lapsewise.metrics.call_log import ARGUMENTS, LOG_COLUMNS, append_entries
 from lapsewise.metrics.catalogue import MONTHLY_METRICS, REFUSALS, TOOLS, with_status
 from lapsewise.metrics.freshness import freshness_summary
 from lapsewise.sources.schemas import SCHEMAS
+from lapsewise.sources.warehouse import Warehouse
 
 Day = date | str
 Answer = dict[str, Any]
@@ -33,30 +42,51 @@ class RefusedCallError(ValueError):
 class TraceEntry:
     """The record of one call, successful or not."""
 
+    call_id: int
     tool: str
     arguments: dict[str, Any]
+    status: str
     row_count: int
-    duration_s: float
     error: str | None
+    duration_s: float
     logged_at: datetime
 
 
+def _tool(method: Callable[..., Answer]) -> Callable[..., Answer]:
+    """Refuse and log, like any other bad call, one whose arguments do not even fit the method."""
+
+    @functools.wraps(method)
+    def guarded(service: MetricService, /, *values: Any, **named: Any) -> Answer:
+        n_entries = len(service.trace)
+        try:
+            return method(service, *values, **named)
+        except TypeError:
+            if len(service.trace) > n_entries:
+                raise
+        given = dict(zip(list(inspect.signature(method).parameters)[1:], values)) | named
+        return service.submit(method.__name__, given, is_complete=False)
+
+    return guarded
+
+
 class MetricService:
-    """The four tools. They read only the approved views, which must be published in ``spark``.
+    """The four tools. They read only the approved views; periods include both ends.
 
-    Periods include both ends. Every call is appended to ``trace``, so that each figure can be traced back.
+    ``publish_views`` runs before the first valid call is answered, unless the views are already in ``spark``. Every
+    call is appended to ``trace`` and, given a ``warehouse``, to its stored log, so that each figure can be traced back.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, warehouse: Warehouse | None = None, publish_views: Callable[[], Any] = lambda: None
+    ):
+        self._spark, self._warehouse, self._publish_views = spark, warehouse, functools.cache(publish_views)
         self.trace: list[TraceEntry] = []
 
     def call(self, tool: str, arguments: Mapping[str, Any]) -> Answer:
         """Call a tool by name, as a program that chooses among the tools does."""
-        if tool not in TOOLS:
-            return self._run(tool, {}, lambda _: ({}, 0))
-        return getattr(self, tool)(**arguments)
+        return getattr(self, tool)(**arguments) if tool in TOOLS else self.submit(tool, arguments)
 
+    @_tool
     def query_metrics(
         self,
         metric: str,
@@ -66,19 +96,10 @@ class MetricService:
         segment_value: str | int | None = None,
     ) -> Answer:
         """Return a monthly metric by month and in total, or the mean of a row metric in a segment."""
-
-        def answer(call: DataFrame) -> tuple[Answer, int]:
-            if metric in MONTHLY_METRICS:
-                rows = answers.monthly_metric_answers(call, self._spark.table(views.MONTHLY_METRICS)).collect()
-                by_month = dict(sorted((str(row.month), row.metric_value) for row in rows if row.month))
-                return {"metric": metric, "by_month": by_month, "total": rows[0].total}, len(by_month)
-            snapshots = self._view(views.SEGMENT_SNAPSHOT, (period_start, period_end))
-            result = _only_row(answers.segment_metric_answers(call, snapshots))
-            return result, result["n"]
-
         group = _group(period_start, period_end, segment_column, segment_value)
-        return self._run("query_metrics", {"metric": metric, **group}, answer)
+        return self.submit("query_metrics", {"metric": metric, **group})
 
+    @_tool
     def compare_segments(
         self,
         metric: str,
@@ -88,17 +109,10 @@ class MetricService:
         b_segment: tuple[str | None, str | int | None] = (None, None),
     ) -> Answer:
         """Compare a row metric between two groups, each a period and optionally a (column, value) segment."""
-
-        def answer(call: DataFrame) -> tuple[Answer, int]:
-            snapshots = self._view(views.SEGMENT_SNAPSHOT, a_period, b_period)
-            result = _only_row(answers.comparison_answers(call, snapshots))
-            if (status := result.pop("status")) != "ok":
-                raise RefusedCallError(status)
-            return result, result["n_a"] + result["n_b"]
-
         second = {f"b_{name}": value for name, value in _group(*b_period, *b_segment).items()}
-        return self._run("compare_segments", {"metric": metric, **_group(*a_period, *a_segment), **second}, answer)
+        return self.submit("compare_segments", {"metric": metric, **_group(*a_period, *a_segment), **second})
 
+    @_tool
     def get_prediction_summary(
         self,
         period_start: Day,
@@ -107,56 +121,88 @@ class MetricService:
         segment_value: str | int | None = None,
     ) -> Answer:
         """Return a cohort's risk distribution, its revenue at risk and the inputs that most often drive it."""
+        return self.submit("get_prediction_summary", _group(period_start, period_end, segment_column, segment_value))
 
-        def answer(call: DataFrame) -> tuple[Answer, int]:
-            snapshots = self._view(views.PREDICTION_SUMMARY, (period_start, period_end))
-            result = _only_row(answers.prediction_summaries(call, snapshots))
-            drivers = answers.prediction_drivers(call, snapshots).drop("call_id").collect()
-            return {**result, "top_drivers": [row.asDict() for row in sorted(drivers)]}, result["n"]
-
-        group = _group(period_start, period_end, segment_column, segment_value)
-        return self._run("get_prediction_summary", group, answer)
-
+    @_tool
     def check_freshness(self) -> Answer:
         """Return how recent and how complete the activity and snapshot data are."""
+        return self.submit("check_freshness", {})
 
-        def answer(_: DataFrame) -> tuple[Answer, int]:
-            freshness = self._spark.table(views.ACTIVITY_FRESHNESS)
-            result = _only_row(freshness_summary(freshness, self._spark.table(views.SEGMENT_SNAPSHOT)))
-            return result, result["n_customers"]
-
-        return self._run("check_freshness", {}, answer)
-
-    def _run(self, tool: str, arguments: dict[str, Any], answer: Callable[[DataFrame], tuple[Answer, int]]) -> Answer:
-        started, row_count, error = time.perf_counter(), 0, None
+    def submit(
+        self, tool: str, arguments: Mapping[str, Any], call_id: int | None = None, is_complete: bool = True
+    ) -> Answer:
+        """Validate, answer and log one call, whose arguments are named as in the table ``metric_calls``."""
+        started, status, row_count, error = time.perf_counter(), "ok", 0, None
+        call_id, typed = uuid.uuid4().int >> 65 if call_id is None else call_id, _typed(arguments)
         try:
-            call = self._as_call({"call_id": len(self.trace), "tool": tool, **arguments})
-            if (status := with_status(call).first().status) != "ok":
-                raise RefusedCallError(status)
-            result, row_count = answer(call)
+            # As a one-row table, a single call shares all its logic with the batched ones.
+            call = self._frame(SCHEMAS["metric_calls"], {"call_id": call_id, "tool": tool, **typed})
+            verdict = with_status(call).first().status
+            if verdict == "ok" and not (is_complete and len(typed) == len(arguments)):
+                verdict = "bad_arguments"
+            if verdict != "ok":
+                raise RefusedCallError(verdict)
+            self._publish_views()
+            result, row_count = self._answer(tool, typed, call)
             return result
-        except Exception as failure:
-            error = str(failure)
+        except BaseException as failure:
+            status = failure.status if isinstance(failure, RefusedCallError) else "failed"
+            error = str(failure) or type(failure).__name__
             raise
         finally:
-            elapsed = time.perf_counter() - started
-            self.trace.append(TraceEntry(tool, arguments, row_count, elapsed, error, datetime.now(timezone.utc)))
-
-    def _as_call(self, values: dict[str, Any]) -> DataFrame:
-        """Put the arguments in a one-row table of calls, so that single and batched calls share all logic."""
-        columns = SCHEMAS["metric_calls"]
-        texts = {name: str(value) for name, value in values.items() if value is not None}
-        row = pa.Table.from_pylist([texts], pa.schema(dict.fromkeys(columns, pa.string())))
-        return self._spark.createDataFrame(row).selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
-        )
+            outcome = status, row_count, error, time.perf_counter() - started, datetime.now(timezone.utc)
+            self._record(TraceEntry(call_id, tool, dict(arguments), *outcome))
 
-    def _view(self, name: str, *periods: tuple[Day, Day]) -> DataFrame:
+    def _answer(self, tool: str, arguments: Mapping[str, Any], call: DataFrame) -> tuple[Answer, int]:
+        """Return a valid call's answer and the number of rows behind it."""
+        if tool == "check_freshness":
+            freshness = self._spark.table(views.ACTIVITY_FRESHNESS)
+            result = _only_row(freshness_summary(freshness, self._spark.table(views.SEGMENT_SNAPSHOT)))
+            return result, result["n_customers"]
+        if tool == "get_prediction_summary":
+            snapshots = self._view(views.PREDICTION_SUMMARY, arguments)
+            result = _only_row(answers.prediction_summaries(call, snapshots))
+            drivers = answers.prediction_drivers(call, snapshots).drop("call_id").collect()
+            return {**result, "top_drivers": [row.asDict() for row in sorted(drivers)]}, result["n"]
+        if tool == "compare_segments":
+            result = _only_row(answers.comparison_answers(call, self._view(views.SEGMENT_SNAPSHOT, arguments)))
+            if (status := result.pop("status")) != "ok":
+                raise RefusedCallError(status)
+            return result, result["n_a"] + result["n_b"]
+        if arguments["metric"] in MONTHLY_METRICS:
+            rows = answers.monthly_metric_answers(call, self._spark.table(views.MONTHLY_METRICS)).collect()
+            by_month = dict(sorted((str(row.month), row.metric_value) for row in rows if row.month))
+            return {"metric": arguments["metric"], "by_month": by_month, "total": rows[0].total}, len(by_month)
+        result = _only_row(answers.segment_metric_answers(call, self._view(views.SEGMENT_SNAPSHOT, arguments)))
+        return result, result["n"]
+
+    def _record(self, entry: TraceEntry) -> None:
+        self.trace.append(entry)
+        if self._warehouse:
+            row = {**vars(entry), **_typed(entry.arguments), "arguments": json.dumps(entry.arguments, default=str)}
+            append_entries(self._warehouse, self._frame(LOG_COLUMNS, row))
+
+    def _frame(self, columns: Mapping[str, str], row: Mapping[str, Any]) -> DataFrame:
+        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        return self._spark.createDataFrame(pa.Table.from_pylist([row], to_arrow_schema(schema)), schema)
+
+    def _view(self, name: str, arguments: Mapping[str, Any]) -> DataFrame:
         """Read only the asked periods of a view; unlike a join condition, this filter reaches the scan."""
-        asked = F.lit(False)
-        for first, last in periods:
-            asked |= F.col("cutoff_date").between(first, last)
-        return self._spark.table(name).where(asked)
+        first, second = (
+            F.col("cutoff_date").between(arguments.get(f"{group}period_start"), arguments.get(f"{group}period_end"))
+            for group in ("", "b_")
+        )
+        return self._spark.table(name).where(first | second)
+
+
+def _typed(arguments: Mapping[str, Any]) -> dict[str, Any]:
+    """Return the arguments as their columns hold them, without those that are unknown or malformed."""
+    typed = {}
+    for name in arguments.keys() & ARGUMENTS:
+        convert = date.fromisoformat if ARGUMENTS[name] == "date" else str
+        with suppress(ValueError):
+            typed[name] = None if arguments[name] is None else convert(str(arguments[name]))
+    return typed
 
 
 def _group(first: Day, last: Day, column: str | None, value: str | int | None) -> dict[str, Any]:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from lapsewise.metrics import answers, batch, catalogue, freshness, views
-from lapsewise.metrics.service import Answer, MetricService
+from lapsewise.metrics.call_log import ARGUMENTS, CALL_LOG
+from lapsewise.metrics.service import Answer, MetricService, RefusedCallError
 from lapsewise.plans.tables import Tables
 from lapsewise.session import materialize
 from lapsewise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 VIEWED_TABLES = ("monthly_metrics", "activity_freshness", "snapshot_exposure")
 
 
@@ -23,10 +30,12 @@ def approved_views(spark: SparkSession, source: str) -> DataFrame:
         return views.publish_views(*(tables[name] for name in VIEWED_TABLES))[views.SEGMENT_SNAPSHOT]
 
 
-def metric_call(spark: SparkSession, source: str, tool: str, arguments: Mapping[str, Any] | None = None) -> Answer:
-    """Publish the views and answer one call to a tool of the metric interface."""
-    approved_views(spark, source)
-    return MetricService(spark).call(tool, arguments or {})
+def metric_call(
+    spark: SparkSession, source: str, tool: str, arguments: Mapping[str, Any] | None = None, target: str | None = None
+) -> Answer:
+    """Answer one call to a tool of the metric interface, and add it to the target's log. A bad call reads no table."""
+    service = MetricService(spark, Warehouse(spark, target), lambda: approved_views(spark, source))
+    return service.call(tool, arguments or {})
 
 
 def activity_freshness(spark: SparkSession, source: str) -> DataFrame:
@@ -79,7 +88,28 @@ def metric_call_trace(spark: SparkSession, source: str, target: str | None = Non
     """Run every metric call against the approved views, storing the answers and an audit trace."""
     tables = Tables(spark, source)
     checked = materialize(catalogue.with_status(tables["metric_calls"]))
-    with tables.sharing(*VIEWED_TABLES):
-        views.publish_views(*(tables[name] for name in VIEWED_TABLES))
+    _publish_shared_views(tables)
     trace = batch.run_calls(checked, Warehouse(spark, target))
     return trace.select("call_id", "tool", "status", "row_count", "duration_s", "logged_at")
+
+
+def metric_call_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Submit every call, the first of each tool and status alone and the rest together; return the stored log."""
+    tables, warehouse = Tables(spark, source), Warehouse(spark, target)
+    is_first = F.col("call_id") == F.min("call_id").over(Window.partitionBy("tool", "status"))
+    checked = materialize(catalogue.with_status(tables["metric_calls"]).withColumn("is_first", is_first))
+    service = MetricService(spark, warehouse, lambda: _publish_shared_views(tables))
+    for call in checked.where("is_first").orderBy("call_id").toLocalIterator():
+        try:
+            service.submit(call.tool, {name: call[name] for name in ARGUMENTS}, call.call_id)
+        except (RefusedCallError, PySparkException, Py4JJavaError) as error:
+            log.info("call %d was not answered: %s", call.call_id, error)
+    _publish_shared_views(tables)
+    batch.run_calls(checked.where("NOT is_first").drop("is_first"), warehouse)
+    return warehouse.read(CALL_LOG).drop("arguments")
+
+
+def _publish_shared_views(tables: Tables) -> None:
+    """Publish the views for many calls, which then share one computation of each."""
+    with tables.sharing(*VIEWED_TABLES):
+        views.publish_views(*(tables[name] for name in VIEWED_TABLES))

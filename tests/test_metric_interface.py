@@ -9,10 +9,10 @@ import pytest
 from lapsewise.metrics import batch, views
 from lapsewise.metrics.catalogue import with_status
 from lapsewise.metrics.service import MetricService, RefusedCallError
-from lapsewise.plans.metrics.jobs import approved_views, metric_call_trace
+from lapsewise.plans.metrics.jobs import approved_views, metric_call, metric_call_log, metric_call_trace
 from lapsewise.plans.plain_sql import plain_sql
 from lapsewise.sources.warehouse import Warehouse
-from tests.support import frame, read_table, sql_rows
+from tests.support import assert_same_rows, frame, read_table, sql_rows
 
 YEAR = ("2016-01-01", "2016-12-31")
 VIEWS = (views.MONTHLY_METRICS, views.ACTIVITY_FRESHNESS, views.SEGMENT_SNAPSHOT, views.PREDICTION_SUMMARY)
@@ -123,3 +123,31 @@ def test_one_failing_kind_of_call_stops_no_other(spark, service, target):
     failed, answered = sorted(batch.run_calls(checked, Warehouse(spark, target)).collect())
     assert (failed.status, failed.row_count, answered.status) == ("failed", 0, "ok")
     assert views.PREDICTION_SUMMARY in failed.error
+
+
+def test_bad_single_calls_read_no_table_and_are_stored_with_their_arguments(spark, tmp_path, target):
+    # Bad calls, made up for the test.
+    calls = [
+        ("run_sql", {"text": "SELECT 1", "metric": " x"}, "unknown_tool"),
+        ("query_metrics", {"metric": "profit", "period_start": YEAR[0], "period_end": YEAR[1]}, "bad_metric"),
+        ("query_metrics", {"metric": "churn_rate"}, "bad_arguments"),
+        ("get_prediction_summary", {"period_start": "yesterday", "period_end": YEAR[1]}, "bad_arguments"),
+        ("compare_segments", {"metric": "churn_rate", "a_period": 2016, "b_period": list(YEAR)}, "bad_arguments"),
+    ]
+    for tool, arguments, _ in calls:
+        with pytest.raises(RefusedCallError):
+            metric_call(spark, str(tmp_path / "no tables here"), tool, arguments, target)
+    logged = Warehouse(spark, target).read("metric_call_log").orderBy("logged_at").collect()
+    for row, (tool, arguments, status) in zip(logged, calls, strict=True):
+        assert (row.tool, row.metric, row.status, row.row_count) == (tool, arguments.get("metric"), status, 0)
+        assert row.error and json.loads(row.arguments).items() >= arguments.items()
+
+
+def test_the_log_is_the_same_for_calls_made_alone_and_together(spark, source):
+    calls, logged = read_table(source, "metric_calls"), metric_call_log(spark, source)
+    assert_same_rows(logged.select(calls.column_names), calls)
+    outcome = ["call_id", "status", "row_count"]
+    assert_same_rows(logged.select(outcome), metric_call_trace(spark, source).select(outcome))
+    assert all(
+        bool(row.error) == (row.status != "ok") and row.duration_s >= 0 and row.logged_at for row in logged.collect()
+    )
