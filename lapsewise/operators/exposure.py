@@ -131,7 +131,7 @@ def compare_review_queues(current: DataFrame) -> DataFrame:
         return F.expr(f"avg(IF({among}, double({RENEWAL_VALUE}), NULL))")
 
     subscribers = (
-        _ranked_both_ways(current.select("msno", PROBABILITY, RENEWAL_VALUE, EXPOSURE))
+        _ranked_both_ways(current.select(*SNAPSHOT_KEY, PROBABILITY, RENEWAL_VALUE, EXPOSURE))
         .groupBy("msno", RENEWAL_VALUE, EXPOSURE)
         .agg(
             F.expr("bool_or(queued AND ranking = 'probability') AS by_probability"),
@@ -151,6 +151,31 @@ def compare_review_queues(current: DataFrame) -> DataFrame:
     )
 
 
+def backtest_review_queues(exposure: DataFrame) -> DataFrame:
+    """Put each month's revenue at risk beside the value that really lapsed, and the part of it in each queue."""
+
+    def money(column: str, among: str, name: str) -> Column:
+        return F.expr(f"CAST(sum(IF({among}, {column}, 0)) AS DECIMAL(24,2)) AS {name}")
+
+    settled = exposure.where(f"churn IS NOT NULL AND {EXPOSURE} IS NOT NULL").select(
+        F.trunc("cutoff_date", "MM").alias("cutoff_month"), *SNAPSHOT_KEY, "churn", PROBABILITY, RENEWAL_VALUE, EXPOSURE
+    )
+    return (
+        _ranked_both_ways(settled, "cutoff_month")
+        .groupBy("cutoff_month", "ranking")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(churn = 1) AS n_churn"),
+            money(EXPOSURE, "true", "total_exposure"),
+            money(RENEWAL_VALUE, "churn = 1", "lapsed_value"),
+            F.expr("count_if(queued) AS k"),
+            F.expr("count_if(queued AND churn = 1) AS n_churn_in_queue"),
+            money(RENEWAL_VALUE, "queued AND churn = 1", "lapsed_value_in_queue"),
+        )
+        .withColumn("value_recall", F.expr("try_divide(double(lapsed_value_in_queue), double(lapsed_value))"))
+    )
+
+
 def risk_histogram(current: DataFrame) -> DataFrame:
     """Count subscribers and their exposure by plan length and tenth of churn probability."""
     return current.groupBy("payment_plan_days", F.least(tenth(PROBABILITY), F.lit(9)).alias("risk_bin")).agg(
@@ -201,10 +226,10 @@ def readable_drivers(scores: DataFrame, feature_labels: DataFrame, keep: tuple[s
     )
 
 
-def _ranked_both_ways(current: DataFrame) -> DataFrame:
-    """List each subscriber under both rankings with a ``rank``, and whether that gets them ``queued``."""
-    candidates = current.selectExpr(
+def _ranked_both_ways(snapshots: DataFrame, *by: str) -> DataFrame:
+    """List each snapshot under both rankings with a ``rank`` in its group, and whether that gets it ``queued``."""
+    candidates = snapshots.selectExpr(
         "*", f"stack(2, 'probability', {PROBABILITY}, 'exposure', double({EXPOSURE})) AS (ranking, urgency)"
     )
-    ranked = with_rank(candidates, ["ranking"], [F.desc("urgency"), "msno"])
+    ranked = with_rank(candidates, [*by, "ranking"], [F.desc("urgency"), *SNAPSHOT_KEY])
     return ranked.withColumn("queued", F.col("rank") <= review_capacity("group_size"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.ml import evaluation
+from lapsewise.ml import drift, evaluation
 from lapsewise.ml.calibration import CALIBRATORS, Calibrator, Isotonic, ScoreLevels, Sigmoid, compare_calibrators
 from lapsewise.ml.inputs import DEFAULT_SPLIT, TimeSplit
+from lapsewise.ml.saved_model import SavedModel
 from lapsewise.operators.exposure import PROBABILITY
+from lapsewise.operators.summaries import listing, union_all
 from lapsewise.plans.scoring.jobs import live_model
 from lapsewise.plans.tables import Tables
 from lapsewise.scoring.score_table import SCORE_TABLE
@@ -64,6 +68,32 @@ def monthly_model_backtest(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.score_quality(scored, ["cutoff_month", "scorer"]).drop("n_churn")
 
 
+def saved_model_metrics(spark: SparkSession, source: str, split: TimeSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Report every saved model's average precision and Brier score on the test period, and which model is live."""
+    tables = Tables(spark, source)
+    live, saved = live_model(tables), tables["saved_models"]
+    versions = [row.model_version for row in saved.select("model_version").collect()]
+    test = split.select(tables.features_between(split.val_until + timedelta(1), split.test_until))
+    scored = union_all(
+        with_prediction(test, SavedModel.named(saved, version)).select("model_version", "churn", PROBABILITY)
+        for version in versions
+    )
+    quality = evaluation.score_quality(scored.withColumnRenamed(PROBABILITY, "score"), ["model_version"])
+    return listing(spark, "model_version", versions).join(quality, "model_version", "left").select(
+        "model_version",
+        (F.col("model_version") == live.model_version).alias("is_live"),
+        F.zeroifnull("n").alias("n_test"),
+        F.zeroifnull("n_churn").alias("n_churn"),
+        "average_precision",
+        "brier",
+    )
+
+
+def feature_drift(spark: SparkSession, source: str, split: TimeSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Measure month by month how far each model feature has moved from the training data, to tell when to retrain."""
+    return drift.feature_drift(Tables(spark, source).shared("feature_table"), split)
+
+
 def _with_stored_score(rows: DataFrame, tables: Tables) -> DataFrame:
     return rows.join(tables[SCORE_TABLE].selectExpr(*SNAPSHOT_KEY, f"{PROBABILITY} AS score"), SNAPSHOT_KEY)
 

@@ -42,6 +42,11 @@ def review_queues(spark: SparkSession, source: str) -> DataFrame:
     return exposure.review_queues(current_risk(spark, source))
 
 
+def review_queue_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Check past months against outcomes: how much of the value that lapsed each review queue would have held."""
+    return exposure.backtest_review_queues(Tables(spark, source)["snapshot_exposure"])
+
+
 def review_queue_comparison(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Show how far the two review queues overlap and whom each finds alone, and store the report."""
     comparison = exposure.compare_review_queues(current_risk(spark, source))

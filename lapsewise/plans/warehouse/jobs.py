@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from lapsewise.ml.inputs import DEFAULT_SPLIT, TimeSplit
 from lapsewise.operators.expectations import INPUT_TESTS, MODEL_TESTS, count_failures, list_failures
-from lapsewise.operators.exposure import EXPOSURE
+from lapsewise.operators.exposure import EXPOSURE, RENEWAL_VALUE
 from lapsewise.operators.summaries import count_rows, union_all
+from lapsewise.plans.ingest.jobs import transaction_file_load
 from lapsewise.plans.metrics.jobs import approved_views
+from lapsewise.plans.scoring.jobs import adopt_scores, live_model
 from lapsewise.plans.tables import Tables
 from lapsewise.plans.training.jobs import retrain_and_rescore
-from lapsewise.scoring.score_table import SCORE_TABLE
+from lapsewise.scoring.score_table import SCORE_TABLE, stage_all_scores
+from lapsewise.scoring.scorer import SCORE_COLUMNS
 from lapsewise.session import in_parallel, materialize, together
+from lapsewise.sources.schemas import SNAPSHOT_KEY, TRANSACTION_COLUMNS
 from lapsewise.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,22 +43,63 @@ MODELS = (
 
 SOURCE_TABLES = ("members", "payment_transactions", "user_logs")
 
+REFRESH_REPORT = (
+    *SNAPSHOT_KEY,
+    "spell_id",
+    "churn",
+    "label_censored",
+    "prior_renewal_count",
+    "total_secs_30d",
+    *SCORE_COLUMNS,
+    RENEWAL_VALUE,
+    EXPOSURE,
+)
+
 
 def warehouse_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build, test and store all models, and report each one's rows and members.
 
     The tables become visible together at the end, so readers never see a half-built warehouse. Failed
-    tests are logged and stored, but neither stop the build nor remove rows.
+    tests are logged and stored, but neither stop the build nor remove rows. Exposure comes from the
+    target's own score table if it has one, and otherwise from the source's.
     """
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
+    if SCORE_TABLE in warehouse.tables():
+        tables.use(SCORE_TABLE, warehouse.read(SCORE_TABLE))
     with _staging(tables, warehouse, MODELS) as changes:
         results, sizes = together(spark, lambda: _test_results(tables), lambda: _model_sizes(tables))
     warehouse.publish(*changes, warehouse.stage("warehouse_tests", results), source=source)
-    for failed in results.where("NOT passed").collect():
-        log.warning("test %s on %s found %d failures", failed.test, failed.model, failed.n_failures)
+    _report(results)
     return sizes
 
 
+def warehouse_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Bring a warehouse up to date with the transaction files in ``source``, and rescore with its live model.
+
+    A target that was never built is built from ``source`` first. Each file is loaded once. The models that depend on
+    transactions, the scores and the exposure made from them then become visible in one step, so a restart is safe.
+    """
+    warehouse = Warehouse(spark, target)
+    if not warehouse.tables().keys() >= set(MODELS):
+        warehouse_build(spark, source, warehouse.root)
+        adopt_scores(Tables(spark, source), warehouse)
+    tables = Tables(spark, warehouse.root)
+    model, delivered = live_model(tables), transaction_file_load(spark, source, warehouse.root)
+    # The row that governs a day is the same whether that day's other rows are still there or not.
+    both = union_all([warehouse.read("transaction_fact"), delivered])
+    tables.use("payment_transactions", both.select(*TRANSACTION_COLUMNS))
+
+    with _staging(tables, warehouse, set(MODELS) - {"customer_dimension", "activity_fact", "risk_exposure"}) as changes:
+        scores = stage_all_scores(warehouse, tables["feature_table"], model)
+    tables.use(SCORE_TABLE, warehouse.preview(scores))
+    with _staging(tables, warehouse, ["risk_exposure"]) as exposure:
+        results = _test_results(tables)
+    warehouse.publish(*changes, scores, *exposure, warehouse.stage("warehouse_tests", results))
+    _report(results)
+    approved_views(spark, warehouse.root)
+    return warehouse.read("risk_exposure").select(*REFRESH_REPORT)
+
+
 def warehouse_bootstrap(
     spark: SparkSession, source: str, target: str | None = None, split: TimeSplit = DEFAULT_SPLIT
 ) -> DataFrame:
@@ -126,6 +171,11 @@ def _test_results(tables: Tables) -> DataFrame:
     return union_all(in_parallel(tables.spark, results, MODEL_TESTS, len(MODEL_TESTS)))
 
 
+def _report(results: DataFrame) -> None:
+    for failed in results.where("NOT passed").collect():
+        log.warning("test %s on %s found %d failures", failed.test, failed.model, failed.n_failures)
+
+
 def _model_sizes(tables: Tables) -> DataFrame:
     """Count each model's rows and members as soon as it is ready."""
 
