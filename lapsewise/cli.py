@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 
 from lapsewise.metrics.catalogue import TOOLS
 from lapsewise.metrics.service import RefusedCallError
-from lapsewise.ml.inputs import TimeSplit
+from lapsewise.ml.inputs import NoTrainingRowsError, TimeSplit
 from lapsewise.ml.saved_model import NoSavedModelError
 from lapsewise.plans.directory import all_jobs
 from lapsewise.session import build_session
 from lapsewise.sources.csv_files import DIALECT
 from lapsewise.sources.warehouse import MissingTableError, WriteConflictError
 from lapsewise.streaming.jobs import Pace
+from lapsewise.streaming.updates import LostProgressError
 
 DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -29,13 +30,14 @@ DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS: dict[str, dict[str, Any]] = {
     "source": {"help": "folder of input tables, or a warehouse"},
     "target": {"help": "warehouse to write to"},
-    "day": {**DATE, "help": "cutoff date to score; by default today in UTC"},
+    "day": {**DATE, "help": "cutoff date to score"},
     "first_day": {**DATE, "help": "first cutoff date to score"},
     "last_day": {**DATE, "help": "last cutoff date to score"},
-    "account": {"help": "show only this msno"},
+    "account": {"help": "the msno of one subscriber"},
+    "multiline": {"action": "store_true", "help": "admit line breaks in quoted fields; a file is then one task"},
     "strict": {"action": "store_true", "help": "end with an error if the check fails"},
     "n_trials": {"type": int, "help": "number of settings to try"},
-    "tool": {"choices": TOOLS},
+    "tool": {"help": f"one of {', '.join(TOOLS)}"},
     "arguments": {"type": json.loads, "help": "the tool's arguments as a JSON object"},
     "train_until": {**DATE, "help": "last cutoff date of the training period"},
     "val_until": {**DATE, "help": "last cutoff date of the validation period"},
@@ -44,6 +46,15 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "interval": {"help": "keep running, and look for new files this often, as in '5 minutes'"},
 }
 
+EXPECTED_ERRORS = (
+    LostProgressError,
+    MissingTableError,
+    NoSavedModelError,
+    NoTrainingRowsError,
+    RefusedCallError,
+    WriteConflictError,
+)
+
 # Parameters whose value is put together from one option per field.
 COMPOUND_PARAMETERS = {"split": TimeSplit, "pace": Pace}
 
@@ -58,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(given["master"], dict(setting.split("=", 1) for setting in given["conf"]))
     try:
         result = _call(jobs[given["job"]], {**given, "spark": spark})
-    except (MissingTableError, NoSavedModelError, RefusedCallError, WriteConflictError) as error:
+    except EXPECTED_ERRORS as error:
         print(f"{given['job']}: {error}", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):
@@ -91,7 +102,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if name in COMPOUND_PARAMETERS:
             _add_options(command, COMPOUND_PARAMETERS[name])
         elif name != "spark":
-            flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+            # Without a target a job would write to scratch space, where nobody could find its tables again.
+            flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty or name == "target"
             command.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[name])
 
 
