@@ -3,7 +3,7 @@
 No step forms all pairs of a bucket, and no bucket is capped.
 
 1. Documents with equal shingle sets are linked at once, and one of them stands for the set from then on.
-2. Each member of a bucket is compared with one pivot, the bucket's smallest set. That settles most buckets whole.
+2. Each member of a bucket is compared with one pivot, its most central member. That settles most buckets whole.
 3. Where a bucket still spans several components, a prefix filter finds every further link between them.
 
 Shingles are compared as 64-bit hashes, and whole sets as 128-bit ones.
@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.llm.arrays import Words, list_array, mix, offsets_of, struct_array
@@ -131,13 +131,17 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """Pair each set with the pivot of every bucket that it shares; pivots are paired with themselves too."""
-    bands = distinct.select("set_key", "doc_id", "n_shingles", F.explode("signature").alias("bucket"))
-    by_size = F.shiftleft("n_shingles", 16) + F.pmod("set_key", F.lit(1 << 16))
-    buckets = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("set_key", by_size).alias("pivot"))
-    # Stored, the buckets are shuffled afresh for the join, which lets adaptive execution split a crowded one.
-    shared = stored(buckets.where("size > 1").select("bucket", "pivot"))
-    return bands.join(shared, "bucket").select("set_key", "doc_id", "pivot").distinct()
+    """Pair each set with the pivot of every bucket that it shares; pivots are paired with themselves too.
+
+    A pivot is the member that meets most others over all its bands, so it lies in the middle of its group. Each
+    aggregate is stored before it is joined back, which lets adaptive execution split a crowded bucket.
+    """
+    bands = distinct.select("set_key", "doc_id", F.explode("signature").alias("bucket"))
+    shared = stored(bands.join(stored(bands.groupBy("bucket").count().where("count > 1")), "bucket"))
+    company = F.sum("count").over(Window.partitionBy("set_key"))
+    ranked = shared.select("bucket", "set_key", F.struct(company, "set_key").alias("rank"))
+    pivots = stored(ranked.groupBy("bucket").agg(F.max_by("set_key", "rank").alias("pivot")))
+    return shared.join(pivots, "bucket").select("set_key", "doc_id", "pivot").distinct()
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, settings: MinHash) -> DataFrame:
