@@ -42,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
     """Neighbourhoods are salted, so that the centre of a huge component is spread over all tasks."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("neighbour"), F.lit(4 * shuffle_partitions(edges.sparkSession))))
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("neighbour"), F.lit(shuffle_partitions(edges.sparkSession))))
     in_parts = salted.groupBy("node", "salt").agg(F.min("neighbour").alias("lowest"))
     overall = in_parts.withColumn("lowest", F.min("lowest").over(Window.partitionBy("node")))
     return salted.join(overall, ["node", "salt"])
