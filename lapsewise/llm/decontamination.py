@@ -70,9 +70,8 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> Data
         .where(_stretch(F.col("before") - F.col("offset"), length) == F.col("words"))
     )
     occurrences = stored(occurrences.select("key", "words", start.alias("start")))
-    hit_words = occurrences.select(
-        "key", F.explode(F.sequence("start", F.col("start") + length - 1)).alias("hit_words")
-    )
+    covered = F.sequence("start", F.col("start") + length - 1)
+    hit_words = occurrences.select("key", F.explode(covered).alias("hit_words"))
     items = occurrences.select("key", "words").distinct().join(windows.select("words", "item_id"), "words")
 
     result = probed.select("key", "n_words")

@@ -1,8 +1,8 @@
 """Scoring texts with a causal self-attention model that is trained on the subword ids of the corpus itself.
 
 Training passes over every training token. Spark deals the texts into shards by a hash, each task descends on its shard
-from the same weights, and Spark averages the results. The first round has one shard and each later one four times as
-many, so the rounds are logarithmic in the corpus, and copies are only averaged once they start from a good model.
+from the same weights, and Spark averages the results. The first wave has one shard and each later one four times as
+many, so the waves are logarithmic in the corpus, and copies are only averaged once they start from a good model.
 
 Common subwords are symbols of the network. Rare ones share symbols, whose probability their counts divide among them.
 """
@@ -25,7 +25,7 @@ from lapsewise.llm.frames import row_key, share, stored, text_function
 from lapsewise.llm.token_counts import CompiledTokenizer
 from lapsewise.llm.word_counts import unigram_scores
 
-ROUND_GROWTH = 4
+WAVE_GROWTH = 4
 WINDOWS_PER_BATCH = 256
 PACKED_ID = np.dtype("<u2")
 
@@ -135,7 +135,7 @@ def _train(encoded: DataFrame, n_ids: int, training: Training) -> LanguageModel:
         by_shard = shards.repartitionById(min(width, n_shards - first), (F.col("shard") - first).cast("int"))
         rate = training.later_rate if first else training.first_rate
         model = replace(model, weights=_average_descent(by_shard, model, rate, training))
-        first, width = first + width, width * ROUND_GROWTH
+        first, width = first + width, width * WAVE_GROWTH
     return model
 
 
