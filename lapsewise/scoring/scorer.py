@@ -28,7 +28,7 @@ def with_prediction(features: DataFrame, model: SavedModel, n_drivers: int = 0)
     computes the inputs; each task then walks the trees for one Arrow batch at a time, with no shuffle.
     """
     tested = {node.input_name for node in model.nodes}
-    # An input that no tree tests contributes 0, so only the first few of those could ever be among the drivers.
+    # An input that no tree tests contributes 0, so only the first few of those could ever rank near the top.
     idle = sorted(each for each in model.inputs if each.input_name not in tested)[: max(n_drivers, 1)]
     inputs = sorted([*idle, *(each for each in model.inputs if each.input_name in tested)])
     names = [model_input.input_name for model_input in inputs]
