@@ -91,8 +91,8 @@ class Network:
         d_scores -= attention * _row_sums(d_scores)
         into.distance[:] = np.bincount(self._distances().ravel(), d_scores.sum(axis=0).ravel())
         d_queries = self._flat(d_scores @ inputs)
-        into.query[:] = self._flat(inputs).T @ d_queries
-        d_inputs += d_queries @ weights.query.T
+        into.query[:] = self._flat(inputs).T @ d_queries / self.width
+        d_inputs += d_queries @ (weights.query.T / self.width)
         d_inputs += self._flat(attention.swapaxes(1, 2) @ d_mixed + d_scores.swapaxes(1, 2) @ queries)
         symbols = windows.ravel().astype(np.intp)
         for unit in range(self.width):
@@ -100,7 +100,8 @@ class Network:
 
     def _attend(self, weights: Weights, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         inputs = weights.embedding.take(windows, axis=0)
-        queries = (self._flat(inputs) @ weights.query).reshape(inputs.shape)
+        # Unless it is scaled down, attention by content saturates before attention by distance is learned.
+        queries = (self._flat(inputs) @ (weights.query / self.width)).reshape(inputs.shape)
         attention = queries @ inputs.swapaxes(1, 2)
         np.exp(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
         attention *= np.tril(np.exp(weights.distance)[self._distances()])
