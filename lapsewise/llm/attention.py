@@ -6,8 +6,9 @@ predicted in two steps, a group and then a member of it, which needs 2 * sqrt(n)
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,10 @@ import numpy as np
 # With hidden units between -1 and 1, weights within this limit keep every exponential finite in single precision.
 WEIGHT_LIMIT = 4.0
 SCORE_LIMIT = 30.0
+# BLAS multiplies narrow matrices of this many rows in place. Longer ones it first copies, which takes most of the time.
+BLOCK_ROWS = 1408
+# Powers of two are computed twice as fast as those of e.
+LOG2_E = math.log2(math.e)
 
 
 class Weights(NamedTuple):
@@ -57,84 +62,104 @@ class Network:
             matrix[..., 0] = np.maximum(relative + WEIGHT_LIMIT, -WEIGHT_LIMIT)
         return flat
 
-    def log_probabilities(self, weights: Weights, windows: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Return the natural log probability of each target after its place in the flattened ``windows``."""
-        order, hidden, group, member = self._by_group(self._attend(weights, windows)[-1], places, targets)
-        picked = np.empty(len(targets))
-        picked[order] = sum(
-            np.log(odds.take(_cells(chosen))) - np.log(odds.sum(axis=0))
-            for odds, chosen in zip(self._odds(weights, hidden, group), (group, member))
-        )
+    def log_probabilities(
+        self, weights: Weights, windows: np.ndarray, places: np.ndarray, targets: np.ndarray, skipped: int = 0
+    ) -> np.ndarray:
+        """Return the natural log probability of each target after its place in the flattened ``windows``.
+
+        The first ``skipped`` positions of each window are only attended to, and are not counted as places.
+        """
+        order, hidden, runs, cells = self._by_group(self._attend(weights, windows, skipped)[-1], places, targets)
+        odds, totals = self._odds(weights, hidden, runs)
+        picked, logs = np.empty(len(targets)), np.log(odds.take(cells)) - np.log(totals)
+        picked[order] = logs[0] + logs[1]
         return picked
 
     def gradient(self, weights: Weights, windows: np.ndarray, targets: np.ndarray, into: Weights) -> None:
         """Write the gradient of the summed negative log probability of ``targets``, one for each position."""
-        inputs, queries, attention, mixed, outputs = self._attend(weights, windows)
-        order, hidden, group, member = self._by_group(outputs, np.arange(targets.size), targets.ravel())
-        d_groups, d_members = self._odds(weights, hidden, group)
-        for odds, chosen in ((d_groups, group), (d_members, member)):
-            odds *= 1 / odds.sum(axis=0)
-            odds.ravel()[_cells(chosen)] -= 1
-        into.groups[:] = d_groups @ hidden
-        d_hidden = d_groups.T @ weights.groups
-        for number, rows in self._runs(group):
-            into.members[number] = d_members[:, rows] @ hidden[rows]
-            d_hidden[rows] += d_members[:, rows].T @ weights.members[number]
-        d_hidden *= 1 - hidden * hidden
+        inputs, keys, queries, attention, mixed, outputs = self._attend(weights, windows)
+        order, hidden, runs, cells = self._by_group(outputs, np.arange(targets.size), targets.ravel())
+        errors, totals = self._odds(weights, hidden, runs)
+        errors *= np.reciprocal(totals)[:, None]
+        errors.ravel()[cells.ravel()] -= 1
+        (d_groups, d_members), d_hidden = errors, np.empty_like(hidden)
+        for rows, members, d_weights in zip(runs, weights.members, into.members):
+            own = d_members[:, rows]
+            np.matmul(own, hidden[rows], out=d_weights)
+            np.matmul(own.T, members, out=d_hidden[rows])
+        into.groups[:] = 0
+        for rows in _blocks(len(hidden)):
+            into.groups[:] += d_groups[:, rows] @ hidden[rows]
+            d_hidden[rows] += d_groups[:, rows].T @ weights.groups
+            d_hidden[rows] *= 1 - np.square(hidden[rows])
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        d_inputs = d_hidden.take(back, axis=0)
-
-        into.value[:] = self._flat(mixed).T @ d_inputs
-        d_mixed = (d_inputs @ weights.value.T).reshape(inputs.shape)
-        d_scores = attention * (d_mixed @ inputs.swapaxes(1, 2))
-        d_scores -= attention * _row_sums(d_scores)
-        into.distance[:] = np.bincount(self._distances().ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = self._flat(d_scores @ inputs)
-        into.query[:] = self._flat(inputs).T @ d_queries / self.width
-        d_inputs += d_queries @ (weights.query.T / self.width)
-        d_inputs += self._flat(attention.swapaxes(1, 2) @ d_mixed + d_scores.swapaxes(1, 2) @ queries)
-        symbols = windows.ravel().astype(np.intp)
-        for unit in range(self.width):
-            into.embedding[:, unit] = np.bincount(symbols, d_inputs[:, unit], self.n_symbols)
-
-    def _attend(self, weights: Weights, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+
+        # From here on, each array takes the place of one that has served its turn, and that is still in the cache.
+        d_inputs = d_hidden.take(back, axis=0, out=outputs, mode="clip").reshape(inputs.shape)
+        into.value[:] = _outer_sum(mixed, d_inputs)
+        d_mixed = _times(d_inputs, weights.value.T, out=mixed)
+        d_scores = d_mixed @ keys
+        spare = keys.reshape(inputs.shape)
+        d_inputs += np.matmul(attention.swapaxes(1, 2), d_mixed, out=spare)
+        d_scores *= attention
+        d_scores -= np.multiply(attention, _row_sums(d_scores), out=attention)
+        into.distance[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())[: self.context]
+        d_inputs += np.matmul(d_scores.swapaxes(1, 2), queries, out=spare)
+        d_queries = np.matmul(d_scores, inputs, out=queries)
+        into.query[:] = _outer_sum(inputs, d_queries) / self.width
+        d_inputs += _times(d_queries, weights.query.T / self.width, out=spare)
+        into.embedding[:] = 0
+        np.add.at(into.embedding.ravel(), self._units.take(windows, axis=0).ravel(), d_inputs.ravel())
+
+    def _attend(self, weights: Weights, windows: np.ndarray, skipped: int = 0) -> tuple[np.ndarray, ...]:
         inputs = weights.embedding.take(windows, axis=0)
+        asking = np.ascontiguousarray(inputs[:, skipped:])
         # Unless it is scaled down, attention by content saturates before attention by distance is learned.
-        queries = (self._flat(inputs) @ (weights.query / self.width)).reshape(inputs.shape)
-        attention = queries @ inputs.swapaxes(1, 2)
+        keys, queries = inputs.swapaxes(1, 2).copy(), _times(asking, weights.query / self.width)
+        attention = queries @ keys
         np.exp(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
-        attention *= np.tril(np.exp(weights.distance)[self._distances()])
+        attention *= np.append(np.exp(weights.distance), attention.dtype.type(0)).take(self._distances[skipped:])
         attention /= _row_sums(attention)
         mixed = attention @ inputs
-        hidden = self._flat(mixed) @ weights.value
-        np.tanh(np.add(hidden, self._flat(inputs), out=hidden), out=hidden)
+        hidden = _times(mixed, weights.value)
+        hidden = np.tanh(np.add(hidden, asking, out=hidden), out=hidden).reshape(-1, self.width)
         # The first unit is constant, which gives each prediction its bias.
         hidden[:, 0] = 1
-        return inputs, queries, attention, mixed, hidden
-
-    def _by_group(self, hidden: np.ndarray, places: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Sort positions by their target's group, so that one matrix product serves each group."""
-        member, group = np.divmod(targets, targets.dtype.type(self.branches))
-        order = np.argsort(group.astype(np.uint8), kind="stable")
-        return order, hidden.take(places.take(order), axis=0), group.take(order), member.take(order)
-
-    def _odds(self, weights: Weights, hidden: np.ndarray, group: np.ndarray) -> np.ndarray:
-        odds = np.empty((2, self.branches, len(hidden)), hidden.dtype)
-        np.matmul(weights.groups, hidden.T, out=odds[0])
-        for number, rows in self._runs(group):
-            np.matmul(weights.members[number], hidden[rows].T, out=odds[1][:, rows])
-        return np.exp(odds, out=odds)
-
-    def _runs(self, group: np.ndarray) -> Iterator[tuple[int, slice]]:
-        edges = np.searchsorted(group, np.arange(self.branches + 1, dtype=group.dtype)).tolist()
-        return enumerate(map(slice, edges, edges[1:]))
-
+        return inputs, keys, queries, attention, mixed, hidden
+
+    def _by_group(self, hidden: np.ndarray, places: np.ndarray, targets: np.ndarray) -> tuple:
+        """Sort positions by their target's group, so that one matrix product serves each group.
+
+        Returns that order and, in it, the hidden units, each group's rows, and each target's two cells in the odds.
+        """
+        member = targets // self.branches
+        choices = np.array([targets - member * self.branches, member + self.branches])
+        order = choices[0].astype(np.uint8).argsort(kind="stable")
+        choices = choices.take(order, axis=1).astype(np.intp)
+        edges = choices[0].searchsorted(np.arange(self.branches + 1)).tolist()
+        cells = choices * len(order) + np.arange(len(order))
+        return order, hidden.take(places.take(order), axis=0), list(map(slice, edges, edges[1:])), cells
+
+    def _odds(self, weights: Weights, hidden: np.ndarray, runs: list[slice]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the odds by step, choice and position, and their totals by step and position."""
+        odds, in_bits = np.empty((2, self.branches, len(hidden)), hidden.dtype), hidden.T.copy()
+        in_bits *= LOG2_E
+        for rows in _blocks(len(hidden)):
+            np.matmul(weights.groups, in_bits[:, rows], out=odds[0, :, rows])
+        for rows, members in zip(runs, weights.members):
+            np.matmul(members, in_bits[:, rows], out=odds[1, :, rows])
+        return np.exp2(odds, out=odds), np.ones(self.branches, odds.dtype) @ odds
+
+    @cached_property
     def _distances(self) -> np.ndarray:
-        return np.abs(np.subtract.outer(np.arange(self.context), np.arange(self.context)))
+        """How far back each position of a window looks to each other one; ``context`` stands for a later one."""
+        distances = np.subtract.outer(np.arange(self.context), np.arange(self.context))
+        return np.where(distances < 0, self.context, distances)
 
-    def _flat(self, values: np.ndarray) -> np.ndarray:
-        return values.reshape(-1, self.width)
+    @cached_property
+    def _units(self) -> np.ndarray:
+        return np.arange(self.n_symbols * self.width).reshape(-1, self.width)
 
     def _shapes(self) -> list[tuple[int, ...]]:
         square, choices = (self.width, self.width), (self.branches, self.width)
@@ -157,11 +182,27 @@ def descend(network: Network, flat: np.ndarray, batches: list[np.ndarray], rate:
     return flat
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Repeat each row's sum along the row. A matrix product does that faster than NumPy reduces short rows."""
-    length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones((length, length), values.dtype)).reshape(values.shape)
+def _blocks(n_rows: int) -> list[slice]:
+    return [slice(first, first + BLOCK_ROWS) for first in range(0, n_rows, BLOCK_ROWS)]
+
 
+def _rows(*stacks: np.ndarray) -> list[np.ndarray]:
+    return [values.reshape(-1, values.shape[-1]) for values in stacks]
 
-def _cells(chosen: np.ndarray) -> np.ndarray:
-    return chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+
+def _times(values: np.ndarray, square: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    out, square = np.empty_like(values) if out is None else out, np.ascontiguousarray(square)
+    source, target = _rows(values, out)
+    for rows in _blocks(len(source)):
+        np.matmul(source[rows], square, out=target[rows])
+    return out
+
+
+def _outer_sum(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    first, second = _rows(first, second)
+    return sum(first[rows].T @ second[rows] for rows in _blocks(len(first)))
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Repeat each row's sum along the row. A matrix product does that faster than NumPy reduces short rows."""
+    return _times(values, np.ones(2 * values.shape[-1:], values.dtype))

@@ -68,20 +68,20 @@ class LanguageModel:
         ids, counts = self.stream(texts), np.array([len(text) // PACKED_ID.itemsize + 1 for text in texts], np.int64)
         offsets, stride = offsets_of(counts), network.context - self.overlap
         owners, places = expand(np.maximum(-((self.overlap - counts) // stride), 1))
-        starts, positions = offsets[owners] + places * stride, np.arange(network.context)
-        is_scored = positions >= self.overlap * (places > 0)[:, None]
-        is_scored &= positions < (offsets[owners + 1] - starts)[:, None]
-
+        starts = offsets[owners] + places * stride
+        is_in_text = np.arange(network.context) < (offsets[owners + 1] - starts)[:, None]
         symbols = np.pad(self.symbols.take(ids), (0, network.context))
         windows, weights = sliding_window_view(symbols, network.context + 1)[starts], network.views(self.weights)
-        logs, done = self.log_shares.take(ids[1:]), 0
-        for first in range(0, len(starts), WINDOWS_PER_BATCH):
-            rows = slice(first, first + WINDOWS_PER_BATCH)
-            scored = np.flatnonzero(is_scored[rows])
-            targets = windows[rows, 1:].take(scored)
-            logs[done : done + len(scored)] += network.log_probabilities(weights, windows[rows, :-1], scored, targets)
-            done += len(scored)
-        return pa.array(np.add.reduceat(logs, offsets[:-1]) / math.log(10))
+
+        logs = np.add.reduceat(self.log_shares.take(ids[1:]), offsets[:-1])
+        for chosen, skipped in ((np.flatnonzero(places == 0), 0), (np.flatnonzero(places), self.overlap)):
+            for first in range(0, len(chosen), WINDOWS_PER_BATCH):
+                rows = chosen[first : first + WINDOWS_PER_BATCH]
+                batch, scored = windows.take(rows, axis=0), np.flatnonzero(is_in_text.take(rows, axis=0)[:, skipped:])
+                targets = batch[:, skipped + 1 :].take(scored)
+                found = network.log_probabilities(weights, batch[:, :-1], scored, targets, skipped)
+                np.add.at(logs, owners.take(rows).take(scored // (network.context - skipped)), found)
+        return pa.array(logs / math.log(10))
 
 
 def score_documents(

@@ -67,16 +67,17 @@ class CompiledTokenizer:
         data, starts, lengths, pieces_before = self._pieces([text or "" for text in texts.to_pylist()])
         text_starts = np.append(starts, len(data))[pieces_before]
         starts, lengths, _ = _chunks(starts, lengths)
-        trail, tokens = np.zeros(len(data), np.int32), np.full(len(data), -1, np.int32)
+        trail, ends_token = np.empty(len(data), np.int32), np.zeros(len(data), np.bool_)
         merger.run(data, starts, lengths, np.full(len(starts), merger.START), trail)
-        ends = starts + lengths - 1
+        # The state at a token's end names that token, and so where the one before it ends.
+        ends, step_back = starts + lengths - 1, merger.last_lengths()
         while len(ends):
-            tokens[ends] = last = merger.last_token.take(trail.take(ends))
-            ends -= merger.lengths.take(last)
+            ends_token[ends] = True
+            ends -= step_back.take(trail.take(ends))
             unfinished = np.flatnonzero(ends >= starts)
             starts, ends = starts.take(unfinished), ends.take(unfinished)
-        positions = np.flatnonzero(tokens >= 0)
-        return merger.ids.take(tokens.take(positions)), np.searchsorted(positions, text_starts)
+        positions = np.flatnonzero(ends_token)
+        return merger.ids.take(merger.last_token.take(trail.take(positions))), np.searchsorted(positions, text_starts)
 
     def _pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Return the bytes of the texts, the start and length of each piece, and the pieces before each text."""
@@ -89,7 +90,8 @@ class CompiledTokenizer:
         data = np.frombuffer(joined.encode(), np.uint8)
         edges = np.flatnonzero((data & 0xC0) != 0x80).take(begins)
         is_text = symbols.take(begins[:-1]) != Symbol.BREAK
-        return data, edges[:-1][is_text], np.diff(edges)[is_text], np.searchsorted(begins, breaks) - np.arange(len(breaks))
+        pieces_before = np.searchsorted(begins, breaks) - np.arange(len(breaks))
+        return data, edges[:-1][is_text], np.diff(edges)[is_text], pieces_before
 
     def _count_pieces(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Count each piece's tokens by composing the state maps of its chunks.
@@ -153,5 +155,6 @@ def _require_plain_byte_level(config: dict) -> None:
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[name] for token in config["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
     ]
-    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(extras):
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if model["type"] != "BPE" or not is_byte_level or any(extras):
         raise ValueError("only a plain byte-level BPE tokenizer can be compiled")

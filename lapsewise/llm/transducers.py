@@ -70,8 +70,8 @@ def _symbol_table() -> np.ndarray:
         for character in map(chr, np.flatnonzero(table == symbol).tolist()):
             if unicodedata.category(character) == "Cn" and len(split(example + character)) > 1:
                 table[ord(character)] = Symbol.OTHER
-    named = {" ": Symbol.BLANK, "'": Symbol.APOSTROPHE, "stmd": Symbol.STMD, "rv": Symbol.RV, "e": Symbol.E, "l": Symbol.L}
-    for characters, symbol in named.items():
+    letters = {"stmd": Symbol.STMD, "rv": Symbol.RV, "e": Symbol.E, "l": Symbol.L}
+    for characters, symbol in {" ": Symbol.BLANK, "'": Symbol.APOSTROPHE, **letters}.items():
         table[[ord(character) for character in characters]] = symbol
     return table
 
@@ -135,7 +135,7 @@ class MergeTransducer:
             raise ValueError("each token must come from one merge of earlier tokens, and have at most 255 bytes")
         self._tokens = sorted(made)
         self.ids = np.array([vocabulary[token] for token in self._tokens], np.int32)
-        self.lengths = np.array([len(token) for token in self._tokens])
+        self._lengths = np.array([len(token) for token in self._tokens])
         place = {token: index for index, token in enumerate(self._tokens)}
         # Going back in time, grows_into[t] has the tokens that t is the left end of after the merges seen so far.
         grows_into = [1] * len(made)
@@ -154,7 +154,12 @@ class MergeTransducer:
             self.last_token, self.pending = np.zeros((2, 2 * self.MAX_STATES), np.int32)
 
     def run(
-        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, states: np.ndarray, trail: np.ndarray | None = None
+        self,
+        data: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        states: np.ndarray,
+        trail: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Read chunks of under 256 bytes side by side. Return their final states and the tokens that they emit.
 
@@ -175,6 +180,10 @@ class MergeTransducer:
         results[0][longest_first], results[1][longest_first] = rows >> 8, emitted
         return results[0], results[1]
 
+    def last_lengths(self) -> np.ndarray:
+        """Return for each state compiled so far the length of its ``last_token``."""
+        return self._lengths.take(self.last_token[: len(self._states)])
+
     def _entries(self, cells: np.ndarray) -> np.ndarray:
         entries = self._table.take(cells)
         if not entries.all():
@@ -221,6 +230,8 @@ class MergeTransducer:
             self._states.append(ways)
             # Exactly one way is a whole tokenization of the bytes so far.
             ((self.last_token[number], self.pending[number]),) = (
-                (low, finished + 1) for begun, low, allowed, finished in ways if allowed & 1 and self._tokens[low] == begun
+                (low, finished + 1)
+                for begun, low, allowed, finished in ways
+                if allowed & 1 and self._tokens[low] == begun
             )
         return number
