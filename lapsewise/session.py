@@ -24,7 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The score table has a folder for every day, and listing each in a task of its own is mostly overhead.
+    # Tables have a folder for every month or day. A job to list a few dozen, or a task for each, is mostly overhead.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build compiles far more than the default 100 classes, and jobs share most of them.
