@@ -7,6 +7,7 @@ predicted in two steps, a group and then a member of it, which needs 2 * sqrt(n)
 from __future__ import annotations
 
 import math
+from collections.abc import Hashable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -16,8 +17,10 @@ import numpy as np
 # With hidden units between -1 and 1, weights within this limit keep every exponential finite in single precision.
 WEIGHT_LIMIT = 4.0
 SCORE_LIMIT = 30.0
-# BLAS multiplies narrow matrices of this many rows in place. Longer ones it first copies, which takes most of the time.
-BLOCK_ROWS = 1408
+# A batch is worked through in parts of this many positions, whose arrays stay in the processor's cache.
+PART_ROWS = 1664
+# Positions whose targets share a group are stacked in tiles, so that one batched product serves all groups.
+TRAINING_TILE, SCORING_TILE = 32, 128
 # Powers of two are computed twice as fast as those of e.
 LOG2_E = math.log2(math.e)
 
@@ -33,6 +36,32 @@ class Weights(NamedTuple):
     members: np.ndarray
 
 
+class Tiles(NamedTuple):
+    """Positions stacked by their target's group. ``slots`` says where each went; the other rows are zero."""
+
+    groups: np.ndarray
+    hidden: np.ndarray
+    members: np.ndarray
+    slots: np.ndarray
+
+
+class Workspace:
+    """Named arrays that begin on a cache line and are used again for every batch, by one thread."""
+
+    CACHE_LINE = 64
+
+    def __init__(self):
+        self._buffers: dict[Hashable, np.ndarray] = {}
+
+    def array(self, name: Hashable, shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+        """Return an array of any content. It overwrites the one that was last given out under this name."""
+        size = math.prod(shape) * dtype.itemsize
+        if name not in self._buffers or len(self._buffers[name]) < size:
+            raw = np.empty(size + self.CACHE_LINE, np.uint8)
+            self._buffers[name] = raw[-raw.ctypes.data % self.CACHE_LINE :]
+        return np.ndarray(shape, dtype, self._buffers[name])
+
+
 @dataclass(frozen=True)
 class Network:
     """The shape of the network: positions in a window, units at a position, and choices in each prediction step."""
@@ -69,87 +98,169 @@ class Network:
 
         The first ``skipped`` positions of each window are only attended to, and are not counted as places.
         """
-        order, hidden, runs, cells = self._by_group(self._attend(weights, windows, skipped)[-1], places, targets)
-        odds, totals = self._odds(weights, hidden, runs)
-        picked, logs = np.empty(len(targets)), np.log(odds.take(cells)) - np.log(totals)
-        picked[order] = logs[0] + logs[1]
-        return picked
+        hidden, padded = self._hidden(len(windows), self.context - skipped, weights.value.dtype)
+        query, nearness = weights.query / self.width, self._nearness(weights)[skipped:]
+        for part in _parts(hidden):
+            self._attend(weights, query, nearness, windows[part], hidden[part])
+        members = targets // self.branches
+        tiles = self._tiles(padded, places, targets - members * self.branches, members, SCORING_TILE)
+        group_bits, member_bits = _in_bits(weights.groups), _in_bits(weights.members)
+        logs, groups = np.zeros(tiles.members.shape, hidden.dtype), tiles.groups[:, None]
+        for part in _parts(tiles.hidden):
+            for bits, choices in ((group_bits, groups), (member_bits.take(tiles.groups[part], axis=0), tiles.members)):
+                odds, totals, cells = self._odds(tiles.hidden[part], bits, choices[part])
+                logs[part] += np.log(odds.take(cells)) - np.log(totals)
+        return logs.take(tiles.slots).astype(float)
 
     def gradient(self, weights: Weights, windows: np.ndarray, targets: np.ndarray, into: Weights) -> None:
         """Write the gradient of the summed negative log probability of ``targets``, one for each position."""
-        inputs, keys, queries, attention, mixed, outputs = self._attend(weights, windows)
-        order, hidden, runs, cells = self._by_group(outputs, np.arange(targets.size), targets.ravel())
-        errors, totals = self._odds(weights, hidden, runs)
-        errors *= np.reciprocal(totals)[:, None]
-        errors.ravel()[cells.ravel()] -= 1
-        (d_groups, d_members), d_hidden = errors, np.empty_like(hidden)
-        for rows, members, d_weights in zip(runs, weights.members, into.members):
-            own = d_members[:, rows]
-            np.matmul(own, hidden[rows], out=d_weights)
-            np.matmul(own.T, members, out=d_hidden[rows])
-        into.groups[:] = 0
-        for rows in _blocks(len(hidden)):
-            into.groups[:] += d_groups[:, rows] @ hidden[rows]
-            d_hidden[rows] += d_groups[:, rows].T @ weights.groups
-            d_hidden[rows] *= 1 - np.square(hidden[rows])
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-
-        # From here on, each array takes the place of one that has served its turn, and that is still in the cache.
-        d_inputs = d_hidden.take(back, axis=0, out=outputs, mode="clip").reshape(inputs.shape)
-        into.value[:] = _outer_sum(mixed, d_inputs)
-        d_mixed = _times(d_inputs, weights.value.T, out=mixed)
-        d_scores = d_mixed @ keys
-        spare = keys.reshape(inputs.shape)
-        d_inputs += np.matmul(attention.swapaxes(1, 2), d_mixed, out=spare)
-        d_scores *= attention
-        d_scores -= np.multiply(attention, _row_sums(d_scores), out=attention)
-        into.distance[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())[: self.context]
-        d_inputs += np.matmul(d_scores.swapaxes(1, 2), queries, out=spare)
-        d_queries = np.matmul(d_scores, inputs, out=queries)
-        into.query[:] = _outer_sum(inputs, d_queries) / self.width
-        d_inputs += _times(d_queries, weights.query.T / self.width, out=spare)
-        into.embedding[:] = 0
-        np.add.at(into.embedding.ravel(), self._units.take(windows, axis=0).ravel(), d_inputs.ravel())
-
-    def _attend(self, weights: Weights, windows: np.ndarray, skipped: int = 0) -> tuple[np.ndarray, ...]:
-        inputs = weights.embedding.take(windows, axis=0)
-        asking = np.ascontiguousarray(inputs[:, skipped:])
-        # Unless it is scaled down, attention by content saturates before attention by distance is learned.
-        keys, queries = inputs.swapaxes(1, 2).copy(), _times(asking, weights.query / self.width)
-        attention = queries @ keys
+        for values in into:
+            values.fill(0)
+        hidden, padded = self._hidden(*windows.shape, weights.value.dtype)
+        query, nearness, parts = weights.query / self.width, self._nearness(weights), _parts(hidden)
+        windows, members = windows.astype(np.intp), targets // self.branches
+        groups = targets - members * self.branches
+        kept = [self._attend(weights, query, nearness, windows[part], hidden[part], part.start) for part in parts]
+
+        tiles = self._tiles(padded, np.arange(targets.size), groups.ravel(), members.ravel(), TRAINING_TILE)
+        member_bits, owners = _in_bits(weights.members), np.eye(self.branches, dtype=hidden.dtype)[:, tiles.groups]
+        for part in _parts(tiles.hidden):
+            own, rows = tiles.groups[part], tiles.hidden[part]
+            errors = self._errors(rows, member_bits.take(own, axis=0), tiles.members[part])
+            by_tile = (errors.swapaxes(1, 2) @ rows).reshape(len(own), -1)
+            present = slice(own[0], own[-1] + 1)
+            into.members[present] += (owners[present, part] @ by_tile).reshape(-1, self.branches, self.width)
+            # The hidden units have served their turn, and their gradient takes their place.
+            np.matmul(errors, weights.members.take(own, axis=0), out=rows)
+
+        group_bits, slots = _in_bits(weights.groups), tiles.slots.reshape(targets.shape)
+        for part, attended in zip(parts, kept):
+            rows = _rows(hidden[part])
+            d_hidden, spare = self._space.array("backward", (2, *rows.shape), rows.dtype)
+            errors = self._errors(rows, group_bits, groups[part].ravel())
+            into.groups[:] += errors.T @ rows
+            np.matmul(errors, weights.groups, out=d_hidden)
+            d_hidden += _rows(tiles.hidden).take(slots[part].ravel(), axis=0, out=spare, mode="clip")
+            d_hidden *= np.subtract(1, np.multiply(rows, rows, out=spare), out=spare)
+            self._attend_backward(weights, query, windows[part], attended, d_hidden, spare, into)
+
+    def _attend(
+        self,
+        weights: Weights,
+        query: np.ndarray,
+        nearness: np.ndarray,
+        windows: np.ndarray,
+        hidden: np.ndarray,
+        kept_as: int = 0,
+    ) -> tuple[np.ndarray, ...]:
+        """Write ``hidden`` for the last positions of the windows, and return the arrays that the gradient needs."""
+        array, dtype, (n_windows, n_asking, _) = self._space.array, hidden.dtype, hidden.shape
+        inputs, keys = array(("inputs", kept_as), (2, n_windows, self.context, self.width), dtype)
+        queries, mixed = array(("queries", kept_as), (2, *hidden.shape), dtype)
+        attention = array(("attention", kept_as), (n_windows, n_asking, self.context), dtype)
+        weights.embedding.take(windows, axis=0, out=inputs, mode="clip")
+        keys = keys.reshape(n_windows, self.width, self.context)
+        keys[:], asking = inputs.swapaxes(1, 2), inputs
+        if n_asking < self.context:
+            hidden[:], asking = inputs[:, -n_asking:], hidden
+        # Unless ``query`` is scaled down, attention by content saturates before attention by distance is learned.
+        np.matmul(_rows(asking), query, out=_rows(queries))
+        np.matmul(queries, keys, out=attention)
         np.exp(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
-        attention *= np.append(np.exp(weights.distance), attention.dtype.type(0)).take(self._distances[skipped:])
-        attention /= _row_sums(attention)
-        mixed = attention @ inputs
-        hidden = _times(mixed, weights.value)
-        hidden = np.tanh(np.add(hidden, asking, out=hidden), out=hidden).reshape(-1, self.width)
+        attention *= nearness
+        attention /= self._row_sums(attention)
+        np.matmul(attention, inputs, out=mixed)
+        hidden = _rows(hidden)
+        values = np.matmul(_rows(mixed), weights.value, out=array("passing", hidden.shape, dtype))
+        values += _rows(asking)
         # The first unit is constant, which gives each prediction its bias.
-        hidden[:, 0] = 1
-        return inputs, keys, queries, attention, mixed, hidden
+        np.tanh(values, out=hidden)[:, 0] = 1
+        return inputs, keys, queries, attention, mixed
+
+    def _attend_backward(
+        self,
+        weights: Weights,
+        query: np.ndarray,
+        windows: np.ndarray,
+        attended: tuple[np.ndarray, ...],
+        d_inputs: np.ndarray,
+        spare: np.ndarray,
+        into: Weights,
+    ) -> None:
+        """Add the gradient of the attention and the embedding. ``d_inputs`` starts as that of the units before tanh."""
+        inputs, keys, queries, attention, mixed = attended
+        into.value[:] += _rows(mixed).T @ d_inputs
+        d_mixed = np.matmul(d_inputs, weights.value.T.copy(), out=_rows(mixed)).reshape(mixed.shape)
+        d_scores = np.matmul(d_mixed, keys, out=self._space.array("d_scores", attention.shape, attention.dtype))
+        d_inputs += _rows(np.matmul(attention.swapaxes(1, 2), d_mixed, out=spare.reshape(inputs.shape)))
+        d_scores *= attention
+        d_scores -= np.multiply(attention, self._row_sums(d_scores), out=attention)
+        by_pair = np.ones(len(windows), d_scores.dtype) @ d_scores.reshape(len(windows), -1)
+        into.distance[:] += np.bincount(self._distances.ravel(), by_pair)[: self.context]
+        d_inputs += _rows(np.matmul(d_scores.swapaxes(1, 2), queries, out=spare.reshape(inputs.shape)))
+        d_queries = _rows(np.matmul(d_scores, inputs, out=queries))
+        into.query[:] += _rows(inputs).T @ d_queries / self.width
+        d_inputs += np.matmul(d_queries, query.T.copy(), out=spare)
+        self._add_rows(into.embedding, windows, d_inputs)
+
+    def _hidden(self, n_windows: int, n_asking: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """Return room for hidden units by window and position, and the same as rows with a row of zeros after them."""
+        padded = self._space.array("hidden", (n_windows * n_asking + 1, self.width), dtype)
+        padded[-1] = 0
+        return padded[:-1].reshape(n_windows, n_asking, self.width), padded
+
+    def _tiles(
+        self, padded: np.ndarray, places: np.ndarray, groups: np.ndarray, members: np.ndarray, tile_rows: int
+    ) -> Tiles:
+        order = groups.astype(np.uint8).argsort(kind="stable")
+        counts = np.bincount(groups, minlength=self.branches)
+        padding, slots = -counts % tile_rows, np.empty_like(order)
+        slots[order] = np.arange(len(order)) + (padding.cumsum() - padding).repeat(counts)
+        tile_groups = np.arange(self.branches).repeat((counts + padding) // tile_rows)
+        shape = len(tile_groups), tile_rows
+        sources, choices = np.full(shape, len(padded) - 1), np.zeros(shape, members.dtype)
+        sources.ravel()[slots], choices.ravel()[slots] = places, members
+        stacked = self._space.array("tiles", (*shape, self.width), padded.dtype)
+        return Tiles(tile_groups, padded.take(sources, axis=0, out=stacked, mode="clip"), choices, slots)
+
+    def _odds(self, hidden: np.ndarray, bits: np.ndarray, choices: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return one step's odds by position and choice, their totals by position, and the cells of ``choices``."""
+        positions = hidden.shape[:-1]
+        odds = np.matmul(hidden, bits, out=self._space.array("passing", (*positions, self.branches), hidden.dtype))
+        totals = _rows(np.exp2(odds, out=odds)) @ self._ones[0]
+        return odds, totals.reshape(positions), self._first_cells[: len(totals)].reshape(positions) + choices
+
+    def _errors(self, hidden: np.ndarray, bits: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """Return one step's probabilities, less 1 for the right choices."""
+        errors, totals, cells = self._odds(hidden, bits, choices)
+        errors *= np.reciprocal(totals)[..., None]
+        errors.ravel()[cells.ravel()] -= 1
+        return errors
 
-    def _by_group(self, hidden: np.ndarray, places: np.ndarray, targets: np.ndarray) -> tuple:
-        """Sort positions by their target's group, so that one matrix product serves each group.
+    def _row_sums(self, values: np.ndarray) -> np.ndarray:
+        """Repeat each row's sum along the row. A matrix product does that faster than NumPy reduces short rows."""
+        sums = self._space.array("passing", values.shape, values.dtype)
+        np.matmul(_rows(values), self._ones[1], out=_rows(sums))
+        return sums
 
-        Returns that order and, in it, the hidden units, each group's rows, and each target's two cells in the odds.
-        """
-        member = targets // self.branches
-        choices = np.array([targets - member * self.branches, member + self.branches])
-        order = choices[0].astype(np.uint8).argsort(kind="stable")
-        choices = choices.take(order, axis=1).astype(np.intp)
-        edges = choices[0].searchsorted(np.arange(self.branches + 1)).tolist()
-        cells = choices * len(order) + np.arange(len(order))
-        return order, hidden.take(places.take(order), axis=0), list(map(slice, edges, edges[1:])), cells
-
-    def _odds(self, weights: Weights, hidden: np.ndarray, runs: list[slice]) -> tuple[np.ndarray, np.ndarray]:
-        """Return the odds by step, choice and position, and their totals by step and position."""
-        odds, in_bits = np.empty((2, self.branches, len(hidden)), hidden.dtype), hidden.T.copy()
-        in_bits *= LOG2_E
-        for rows in _blocks(len(hidden)):
-            np.matmul(weights.groups, in_bits[:, rows], out=odds[0, :, rows])
-        for rows, members in zip(runs, weights.members):
-            np.matmul(members, in_bits[:, rows], out=odds[1, :, rows])
-        return np.exp2(odds, out=odds), np.ones(self.branches, odds.dtype) @ odds
+    def _add_rows(self, table: np.ndarray, symbols: np.ndarray, rows: np.ndarray) -> None:
+        """Add each row to its symbol's. NumPy scatters number by number, so pairs of units go as complex numbers."""
+        cell = table.dtype if self.width % 2 else np.result_type(table.dtype, np.complex64)
+        cells = self._embedding_cells.take(symbols, axis=0).ravel()
+        np.add.at(table.ravel().view(cell), cells, rows.ravel().view(cell))
+
+    def _nearness(self, weights: Weights) -> np.ndarray:
+        """Return the factor that distance puts on the attention between two positions; it masks later ones."""
+        return np.append(np.exp(weights.distance), weights.distance.dtype.type(0)).take(self._distances)
+
+    @cached_property
+    def _space(self) -> Workspace:
+        return Workspace()
+
+    @cached_property
+    def _ones(self) -> tuple[np.ndarray, np.ndarray]:
+        """What adds up the choices of a step, and what adds up the positions of a window."""
+        return np.ones(self.branches, np.float32), np.ones((self.context, self.context), np.float32)
 
     @cached_property
     def _distances(self) -> np.ndarray:
@@ -158,8 +269,14 @@ class Network:
         return np.where(distances < 0, self.context, distances)
 
     @cached_property
-    def _units(self) -> np.ndarray:
-        return np.arange(self.n_symbols * self.width).reshape(-1, self.width)
+    def _first_cells(self) -> np.ndarray:
+        """Where each position's odds begin, for the longest possible part."""
+        return np.arange(max(PART_ROWS, self.context)) * self.branches
+
+    @cached_property
+    def _embedding_cells(self) -> np.ndarray:
+        per_symbol = self.width if self.width % 2 else self.width // 2
+        return np.arange(self.n_symbols * per_symbol).reshape(-1, per_symbol)
 
     def _shapes(self) -> list[tuple[int, ...]]:
         square, choices = (self.width, self.width), (self.branches, self.width)
@@ -168,41 +285,36 @@ class Network:
 
 def descend(network: Network, flat: np.ndarray, batches: list[np.ndarray], rate: float) -> np.ndarray:
     """Take one Adam step on each batch of windows, with a rate that falls to 0. A window ends with one more symbol."""
-    flat, (gradient, mean, square) = flat.copy(), np.zeros((3, len(flat)), flat.dtype)
-    weights, into = network.views(flat), network.views(gradient)
+    space = Workspace()
+    reached, gradient, mean, square = (space.array(name, flat.shape, flat.dtype) for name in range(4))
+    reached[:], mean[:], square[:] = flat, 0, 0
+    weights, into = network.views(reached), network.views(gradient)
     for step, windows in enumerate(batches, 1):
         network.gradient(weights, windows[:, :-1], windows[:, 1:], into)
         # The nudge keeps the averages of unused weights out of the slow subnormal range.
         gradient += 1e-12
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
-        size = rate * (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        flat -= size * mean / (np.sqrt(square) + 1e-4)
-        flat.clip(-WEIGHT_LIMIT, WEIGHT_LIMIT, out=flat)
-    return flat
-
-
-def _blocks(n_rows: int) -> list[slice]:
-    return [slice(first, first + BLOCK_ROWS) for first in range(0, n_rows, BLOCK_ROWS)]
-
-
-def _rows(*stacks: np.ndarray) -> list[np.ndarray]:
-    return [values.reshape(-1, values.shape[-1]) for values in stacks]
+        # These are 10 and 100 times Adam's two averages, which cancels in the step.
+        mean *= 0.9
+        mean += gradient
+        square *= 0.99
+        square += np.multiply(gradient, gradient, out=gradient)
+        change = np.divide(mean, np.add(np.sqrt(square, out=gradient), 1e-3, out=gradient), out=gradient)
+        change *= rate * (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        reached -= change
+        reached.clip(-WEIGHT_LIMIT, WEIGHT_LIMIT, out=reached)
+    return reached
 
 
-def _times(values: np.ndarray, square: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-    out, square = np.empty_like(values) if out is None else out, np.ascontiguousarray(square)
-    source, target = _rows(values, out)
-    for rows in _blocks(len(source)):
-        np.matmul(source[rows], square, out=target[rows])
-    return out
+def _parts(stack: np.ndarray) -> list[slice]:
+    """Cut a stack of windows or tiles into runs of about ``PART_ROWS`` positions."""
+    step = max(PART_ROWS // stack.shape[1], 1)
+    return [slice(first, first + step) for first in range(0, len(stack), step)]
 
 
-def _outer_sum(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    first, second = _rows(first, second)
-    return sum(first[rows].T @ second[rows] for rows in _blocks(len(first)))
+def _rows(stack: np.ndarray) -> np.ndarray:
+    return stack.reshape(-1, stack.shape[-1])
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Repeat each row's sum along the row. A matrix product does that faster than NumPy reduces short rows."""
-    return _times(values, np.ones(2 * values.shape[-1:], values.dtype))
+def _in_bits(choices: np.ndarray) -> np.ndarray:
+    """Turn matrices of choices by units into ones that take hidden units to the odds' powers of two."""
+    return np.multiply(choices.swapaxes(-1, -2), LOG2_E, order="C")

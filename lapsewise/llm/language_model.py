@@ -26,7 +26,8 @@ from lapsewise.llm.token_counts import CompiledTokenizer
 from lapsewise.llm.word_counts import unigram_scores
 
 WAVE_GROWTH = 4
-WINDOWS_PER_BATCH = 256
+WINDOWS_PER_STEP = 256
+WINDOWS_PER_BATCH = 2048
 PACKED_ID = np.dtype("<u2")
 
 
@@ -174,7 +175,7 @@ def _average_descent(shards: DataFrame, model: LanguageModel, rate: float, train
         windows = sliding_window_view(np.resize(symbols, n_windows * context + 1), context + 1)[::context]
         shuffle, steps = np.random.default_rng(training.seed).permutation, []
         while len(steps) < max(training.min_steps, 1):
-            steps += np.array_split(windows[shuffle(n_windows)], -(-n_windows // WINDOWS_PER_BATCH))
+            steps += np.array_split(windows[shuffle(n_windows)], -(-n_windows // WINDOWS_PER_STEP))
         reached = descend(model.network, model.weights, steps, rate)
         columns = np.arange(len(reached)), reached, np.full(len(reached), float(len(symbols)))
         yield pa.record_batch(list(columns), ["index", "weight", "n"])

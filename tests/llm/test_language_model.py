@@ -12,8 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewise.llm import language_model, queries
-from lapsewise.llm.attention import Network
+from lapsewise.llm import attention, language_model, queries
+from lapsewise.llm.attention import Network, descend
 from lapsewise.llm.language_model import PACKED_ID, Training, score_documents
 from lapsewise.llm.word_counts import unigram_scores
 from tests.llm.support import (
@@ -47,8 +47,8 @@ def log_probability(model, context, target):
     def softmax(scores):
         return np.exp(scores) / np.exp(scores).sum()
 
-    attention = softmax(inputs @ (inputs[-1] @ weights.query) / TINY.width + weights.distance[: len(context)][::-1])
-    hidden = np.tanh(inputs[-1] + attention @ inputs @ weights.value)
+    shares = softmax(inputs @ (inputs[-1] @ weights.query) / TINY.width + weights.distance[: len(context)][::-1])
+    hidden = np.tanh(inputs[-1] + shares @ inputs @ weights.value)
     hidden[0] = 1
     member, group = divmod(model.symbols[target], TINY.branches)
     chance = softmax(weights.groups @ hidden)[group] * softmax(weights.members[group] @ hidden)[member]
@@ -91,15 +91,36 @@ def test_each_token_is_scored_once_from_earlier_tokens_of_its_own_text(model, mo
         assert score == pytest.approx(sum(logs) / math.log(10), rel=1e-5)
 
 
-def test_the_gradient_matches_finite_differences(model):
-    generator, flat = np.random.default_rng(13), model.weights.astype(float)
-    windows, targets = generator.integers(0, TINY.n_symbols, (2, 9, TINY.context))
+def test_a_score_does_not_depend_on_the_texts_scored_before_or_beside_it(model):
+    texts = [np.array(random.Random(n).choices(range(39), k=n), PACKED_ID).tobytes() for n in (3, 20_000, 0, 700)]
+    alone = [model.scores(pa.array([text], pa.binary()))[0].as_py() for text in texts]
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(alone, rel=1e-6)
+
+
+def test_descent_takes_the_steps_of_adam(model):
+    batches = list(np.random.default_rng(15).integers(0, TINY.n_symbols, (5, 9, TINY.context + 1)))
+    flat, (gradient, mean, square) = model.weights.astype(float), np.zeros((3, len(model.weights)))
+    reached = descend(TINY, flat, batches, 0.03)
+    for step, windows in enumerate(batches, 1):
+        TINY.gradient(TINY.views(flat), windows[:, :-1], windows[:, 1:], TINY.views(gradient))
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        rate = 0.03 * (1 - (step - 1) / 5) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        flat -= rate * mean / (np.sqrt(square) + 1e-4)
+    assert reached == pytest.approx(flat, abs=1e-8)
+
+
+@pytest.mark.parametrize("n_windows", [9, 700])
+@pytest.mark.parametrize("network", [TINY, Network(context=6, width=4, branches=5)])
+def test_the_gradient_matches_finite_differences(network, n_windows):
+    generator = np.random.default_rng(13)
+    flat = generator.normal(0, 0.7, len(network.initial_weights(np.ones(network.n_symbols), 0)))
+    windows, targets = generator.integers(0, network.n_symbols, (2, n_windows, network.context))
 
     def loss(trial):
-        return -TINY.log_probabilities(TINY.views(trial), windows, np.arange(targets.size), targets.ravel()).sum()
+        return -network.log_probabilities(network.views(trial), windows, np.arange(targets.size), targets.ravel()).sum()
 
-    gradient = np.zeros_like(flat)
-    TINY.gradient(TINY.views(flat), windows, targets, TINY.views(gradient))
+    gradient = np.ones_like(flat)
+    network.gradient(network.views(flat), windows, targets, network.views(gradient))
     for direction in 1e-6 * generator.normal(size=(30, len(flat))):
         assert gradient @ direction == pytest.approx((loss(flat + direction) - loss(flat - direction)) / 2, rel=1e-5)
 
