@@ -35,6 +35,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "last_day": {**DATE, "help": "last cutoff date to score"},
     "account": {"help": "the msno of one subscriber"},
     "multiline": {"action": "store_true", "help": "admit line breaks in quoted fields; a file is then one task"},
+    "daily_sums": {"action": "store_true", "help": "also store the logs summed per account and day, for later jobs"},
     "strict": {"action": "store_true", "help": "end with an error if the check fails"},
     "n_trials": {"type": int, "help": "number of settings to try"},
     "tool": {"help": f"one of {', '.join(TOOLS)}"},

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.timeline import Trailing, by_account, with_prior, with_trailing
+from lapsewise.sources.schemas import ACTIVITY_MEASURES
 
 ACTIVITY_WINDOWS = (7, 30, 90)
 
@@ -60,9 +61,9 @@ ACTIVITY_COLUMNS = (
 ACTIVITY_RATIO = "IF(total_secs_30d > 0, (double(total_secs_7d) / 7) / (double(total_secs_30d) / 30), NULL)"
 
 
-def feature_table(snapshots: DataFrame, fact: DataFrame, logs: DataFrame, customers: DataFrame) -> DataFrame:
+def feature_table(snapshots: DataFrame, fact: DataFrame, daily: DataFrame, customers: DataFrame) -> DataFrame:
     """Assemble every feature for the snapshots of known members, censored ones included."""
-    enriched = with_activity(with_history(snapshots, history_steps(fact)), logs)
+    enriched = with_activity(with_history(snapshots, history_steps(fact)), daily)
     return _with_member(enriched, customers).selectExpr(
         *MEMBER_SNAPSHOT_COLUMNS, *HISTORY_COLUMNS, *ACTIVITY_COLUMNS
     )
@@ -135,18 +136,22 @@ def raw_history_steps(transactions: DataFrame) -> DataFrame:
     return days.unionByName(first_uses, allowMissingColumns=True)
 
 
-def with_activity(snapshots: DataFrame, logs: DataFrame) -> DataFrame:
-    """Add listening totals, recency and play shares.
-
-    No logs is not the same as no listening: seconds and counts are then 0, but plays and ratios are null.
-    """
+def activity_days(logs: DataFrame) -> DataFrame:
+    """Add up the logs per account and ``day``, keeping all that features and sequences need of them."""
     # Whole tenths of a second are as exact as decimals, and much cheaper to add up, shuffle and sort.
-    daily = logs.groupBy("msno", F.col("log_date").alias("day")).agg(
+    return logs.groupBy("msno", F.col("log_date").alias("day")).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("sum(bigint(total_secs * 10)) AS tenths"),
-        F.expr("sum(num_unq) AS num_unq"),
+        *(F.sum(measure).alias(measure) for measure in ACTIVITY_MEASURES if measure != "total_secs"),
         *(F.expr(f"sum(0L + {' + '.join(terms)}) AS {kind}") for kind, terms in PLAY_KINDS.items()),
     )
+
+
+def with_activity(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add listening totals, recency and play shares from the rows of ``activity_days``.
+
+    No logs is not the same as no listening: seconds and counts are then 0, but plays and ratios are null.
+    """
     measures = {
         "last_activity_date": Trailing("max(IF(n_rows > 0, day, NULL))"),
         "num_unq_30d": Trailing("sum(num_unq)", 30),

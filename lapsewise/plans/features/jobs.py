@@ -31,7 +31,7 @@ def history_features(spark: SparkSession, source: str) -> DataFrame:
 def activity_features(spark: SparkSession, source: str) -> DataFrame:
     """Summarise listening in the 7, 30 and 90 days strictly before each cutoff."""
     tables = Tables(spark, source)
-    return features.with_activity(tables["snapshot_labels"].select(*SNAPSHOT_KEY), tables["activity_fact"])
+    return features.with_activity(tables["snapshot_labels"].select(*SNAPSHOT_KEY), tables["activity_days"])
 
 
 def feature_table_raw_history(spark: SparkSession, source: str) -> DataFrame:

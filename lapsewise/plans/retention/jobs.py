@@ -40,7 +40,7 @@ def engagement_decay(spark: SparkSession, source: str) -> DataFrame:
     """Compare listening in the 30 days before expiry between renewers and churners, with an effect size."""
     tables = Tables(spark, source)
     labelled = tables["snapshot_labels"].where("churn IS NOT NULL").select(*SNAPSHOT_KEY, "churn")
-    return retention.engagement_decay(features.with_activity(labelled, tables["activity_fact"]))
+    return retention.engagement_decay(features.with_activity(labelled, tables["activity_days"]))
 
 
 def monthly_metrics(spark: SparkSession, source: str) -> DataFrame:

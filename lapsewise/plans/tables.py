@@ -25,10 +25,11 @@ RECIPES: dict[str, Callable[[Tables], DataFrame]] = {
     # Repeats cannot change which row governs a day, so the fact skips the shuffle that would drop them.
     "transaction_fact": lambda t: staging.transaction_fact(t["payment_transactions"]),
     "activity_fact": lambda t: t["user_logs"],
+    "activity_days": lambda t: features.activity_days(t["activity_fact"]),
     "membership_spells": lambda t: lifecycle.membership_spells(t["transaction_fact"]),
     "snapshot_labels": lambda t: lifecycle.snapshot_labels(t["transaction_fact"]),
     "feature_table": lambda t: features.feature_table(
-        t["snapshot_labels"], t["transaction_fact"], t["activity_fact"], t["customer_dimension"]
+        t["snapshot_labels"], t["transaction_fact"], t["activity_days"], t["customer_dimension"]
     ),
     "member_snapshots": lambda t: features.member_snapshots(t["snapshot_labels"], t["customer_dimension"]),
     "monthly_metrics": lambda t: marts.monthly_metrics(t["membership_spells"], t["snapshot_labels"]),
@@ -155,10 +156,13 @@ class Tables:
         fact = only(transactions) if has_fact else staging.transaction_fact(only(transactions))
         if snapshots is None:
             snapshots = lifecycle.snapshot_labels(fact, lifecycle.observed_until(transactions))
-        logs = self["activity_fact"]
+        if self._is_computed("activity_days"):
+            daily = only(self["activity_days"])
+        else:
+            daily = features.activity_days(only(self["activity_fact"]))
         if logged_before:
-            logs = logs.where(F.col("log_date") < logged_before)
-        return features.feature_table(snapshots, fact, only(logs), only(self["customer_dimension"]))
+            daily = daily.where(F.col("day") < logged_before)
+        return features.feature_table(snapshots, fact, daily, only(self["customer_dimension"]))
 
     def _is_computed(self, *names: str | None) -> bool:
         return any(name in self._stored or name in self._computed for name in names)

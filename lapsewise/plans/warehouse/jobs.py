@@ -41,6 +41,9 @@ MODELS = (
     "risk_exposure",
 )
 
+# Stored on request. A warehouse that has it renews it with the logs, so it never falls behind them.
+DAILY_SUMS = "activity_days"
+
 SOURCE_TABLES = ("members", "payment_transactions", "user_logs")
 
 REFRESH_REPORT = (
@@ -56,17 +59,20 @@ REFRESH_REPORT = (
 )
 
 
-def warehouse_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def warehouse_build(spark: SparkSession, source: str, target: str | None = None, daily_sums: bool = False) -> DataFrame:
     """Build, test and store all models, and report each one's rows and members.
 
     The tables become visible together at the end, so readers never see a half-built warehouse. Failed
     tests are logged and stored, but neither stop the build nor remove rows. Exposure comes from the
     target's own score table if it has one, and otherwise from the source's.
+
+    With ``daily_sums`` the logs are also stored added up per account and day. That costs one more write, and
+    spares every later feature, sequence and refresh job one of its two shuffles of the largest table.
     """
     tables, warehouse = Tables(spark, source), Warehouse(spark, target)
     if SCORE_TABLE in warehouse.tables():
         tables.use(SCORE_TABLE, warehouse.read(SCORE_TABLE))
-    with _staging(tables, warehouse, MODELS) as changes:
+    with _staging(tables, warehouse, _stored_models(warehouse, daily_sums)) as changes:
         results, sizes = together(spark, lambda: _test_results(tables), lambda: _model_sizes(tables))
     warehouse.publish(*changes, warehouse.stage("warehouse_tests", results), source=source)
     _report(results)
@@ -117,7 +123,7 @@ def warehouse_bootstrap(
 
     loaded = in_parallel(spark, lambda table: warehouse.stage(table, inputs[table]), SOURCE_TABLES)
     warehouse.publish(*loaded, source=source)
-    build([model for model in MODELS if model != "risk_exposure"])
+    build([model for model in _stored_models(warehouse) if model != "risk_exposure"])
     retrain_and_rescore(spark, warehouse.root, warehouse.root, split)
     build(["risk_exposure"])
     approved_views(spark, warehouse.root)
@@ -148,6 +154,10 @@ def source_tests(spark: SparkSession, source: str) -> DataFrame:
     return union_all(count_failures(table, tests, tables) for table, tests in INPUT_TESTS.items())
 
 
+def _stored_models(warehouse: Warehouse, daily_sums: bool = False) -> tuple[str, ...]:
+    return (*MODELS, DAILY_SUMS) if daily_sums or DAILY_SUMS in warehouse.tables() else MODELS
+
+
 @contextmanager
 def _staging(tables: Tables, warehouse: Warehouse, models: Collection[str]) -> Iterator[list[Change]]:
     """Write the models in the background, each from the files of those before it. The list is full after the block."""

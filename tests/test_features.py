@@ -25,7 +25,8 @@ def activity(spark):
         listening("null term", "2016-04-30", None, num_985=None),
     ]
     snapshots = [{"msno": account, "cutoff_date": "2016-05-01"} for account in {row["msno"] for row in logs}]
-    rows = features.with_activity(frame(spark, KEY, snapshots), frame(spark, "user_logs", logs)).collect()
+    daily = features.activity_days(frame(spark, "user_logs", logs))
+    rows = features.with_activity(frame(spark, KEY, snapshots), daily).collect()
     return {row.msno: row for row in rows}
 
 

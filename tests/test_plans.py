@@ -68,6 +68,11 @@ def test_a_few_accounts_are_named_in_the_scans(spark, source, plan_of):
         assert re.search(rf"{table}.parquet\]\nPushedFilters: .*EqualTo\(msno,busy\)", plan)
 
 
+def test_later_logs_and_unused_columns_are_skipped_in_the_scan(spark, source, plan_of):
+    plan = plan_of(Tables(spark, source)["activity_days"].where("day < '2016-01-01'").select("msno", "num_unq"))
+    assert "LessThan(log_date,2016-01-01)" in plan and "total_secs" not in plan
+
+
 def test_many_accounts_are_joined_to_the_logs_before_those_are_aggregated(spark, source, monkeypatch):
     monkeypatch.setattr(accounts, "MOST_NAMED_ACCOUNTS", 0)
     tables = Tables(spark, source)
