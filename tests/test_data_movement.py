@@ -58,3 +58,9 @@ def written(monkeypatch) -> dict:
 def test_daily_sums_leave_each_task_in_runs_of_one_account(spark, source):
     sums = Tables(spark, source)["activity_days"].selectExpr("spark_partition_id()", "msno").collect()
     assert len(list(groupby(sums))) == len(set(sums)) < len(sums)
+
+
+def test_dense_model_inputs_are_written_without_a_shuffle(spark, skewed, written):
+    rows = all_jobs()["sequence_model_inputs"](spark, skewed)
+    assert not shuffles(written["sequence_model_inputs"])
+    assert_same_rows(rows, sql_rows(plain_sql("sequence_model_inputs"), skewed))
