@@ -27,6 +27,9 @@ from lapsewise.sources.layouts import LAYOUTS
 MANIFESTS = "_manifests"
 ONLY_PARTITION = "all"
 
+# Account ids are most of every large table, and Spark's default codec hardly shrinks them.
+COMPRESSION = "zstd"
+
 # Every append adds a folder. A partition that has this many is rewritten as one by the next append.
 MOST_APPENDS = 32
 
@@ -193,12 +196,12 @@ class Warehouse:
             rows.write.options(**DIALECT).csv(path)
             return {ONLY_PARTITION: [folder]}
         if layout is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
             return {ONLY_PARTITION: [folder]}
 
         def write_named(name: str) -> list[str]:
             own = rows.where(F.expr(layout.partition) == name)
-            own.write.parquet(f"{path}/{layout.column}={name}")
+            own.write.parquet(f"{path}/{layout.column}={name}", compression=COMPRESSION)
             return [f"{folder}/{layout.column}={name}"]
 
         if layout.names:
@@ -210,7 +213,7 @@ class Warehouse:
             rows = rows.hint("rebalance", layout.column)
         if layout.order:
             rows = rows.sortWithinPartitions(layout.column, *layout.order)
-        rows.write.parquet(path, partitionBy=layout.column)
+        rows.write.parquet(path, partitionBy=layout.column, compression=COMPRESSION)
         prefix = f"{layout.column}="
         written = (name for name in Folder(self.spark, path).names() if name.startswith(prefix))
         return {name.removeprefix(prefix): [f"{folder}/{name}"] for name in written}

@@ -64,3 +64,9 @@ def test_dense_model_inputs_are_written_without_a_shuffle(spark, skewed, written
     rows = all_jobs()["sequence_model_inputs"](spark, skewed)
     assert not shuffles(written["sequence_model_inputs"])
     assert_same_rows(rows, sql_rows(plain_sql("sequence_model_inputs"), skewed))
+
+
+def test_stored_account_ids_take_less_room_than_their_text(spark, target):
+    Warehouse(spark, target).write("ids", spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS msno"))
+    (file,) = Path(target).rglob("*.parquet")
+    assert pq.read_metadata(file).num_rows == 20_000 and file.stat().st_size < 20_000 * 24
