@@ -1,7 +1,7 @@
 """Cleaning raw rows and collapsing them to one row per account and day.
 
-The per-day collapse is what makes the rest of the pipeline safe against skew. It is an aggregation, so each
-task combines a hot account's rows before the shuffle, and afterwards no account has more rows than the
+The per-day collapse is what makes the rest of the pipeline safe against skew. Its shuffle goes by date as
+well as account, which spreads a hot account's rows, and afterwards no account has more rows than the
 calendar has days. Every window over an account runs after it.
 """
 
@@ -66,13 +66,28 @@ def transaction_fact(transactions: DataFrame) -> DataFrame:
 
 def daily_activity(logs: DataFrame) -> DataFrame:
     """Add up the listening reports of every account and day; ``n_rows`` counts them."""
-    return combine_daily_activity(logs.withColumn("n_rows", F.lit(1)))
+    return combine_daily_activity(daily_activity_parts(logs))
 
 
-def combine_daily_activity(parts: DataFrame) -> DataFrame:
-    """Add up partial daily totals, such as the stored ones and those of a new batch."""
+def daily_activity_parts(logs: DataFrame) -> DataFrame:
+    """Give each report the columns and types of a daily total."""
+    kinds = dict.fromkeys(ACTIVITY_MEASURES, "BIGINT") | {"total_secs": "DECIMAL(22,1)"}
+    measures = (f"CAST({measure} AS {kind}) AS {measure}" for measure, kind in kinds.items())
+    return logs.selectExpr("msno", "log_date", "1L AS n_rows", *measures)
+
+
+def combine_daily_activity(parts: DataFrame, by_month: bool = False) -> DataFrame:
+    """Add up partial daily totals, such as the stored ones and those of a new batch.
+
+    With ``by_month`` the same shuffle gives each task an even stretch of the months, ready to be stored.
+    """
+    key = ["msno", "log_date"]
+    if by_month:
+        key = ["month", *key]
+        parts = parts.withColumn("month", F.trunc("log_date", "MM")).repartitionByRange(*key)
     return (
-        parts.groupBy("msno", "log_date")
+        parts.groupBy(*key)
         .agg(*(F.sum(column).alias(column) for column in ("n_rows", *ACTIVITY_MEASURES)))
         .withColumn("total_secs", F.col("total_secs").cast("decimal(22,1)"))
+        .drop("month")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 
@@ -41,7 +41,8 @@ def days_between(first: date, last: date) -> list[str]:
 LAYOUTS = {
     "distinct_transactions": by_month("transaction_date"),
     "transaction_fact": by_month("transaction_date", "msno"),
-    "daily_activity": by_month("log_date"),
+    # Its rows are gathered by month when they are added up.
+    "daily_activity": replace(by_month("log_date", "msno", "log_date"), gather=False),
     "membership_spells": by_month("spell_expire", "msno"),
     "snapshot_labels": by_month("cutoff_date", "msno"),
     "feature_table": by_month("cutoff_date", "cutoff_date", "msno"),

@@ -43,9 +43,9 @@ def add_daily_activity(warehouse: Warehouse, logs: DataFrame, stream: str, batch
     stored = warehouse.tables().get("daily_activity")
     if stored and stored.batches.get(stream) == batch_id:
         return
-    days = materialize(staging.daily_activity(logs))
+    parts = staging.daily_activity_parts(logs)
     change = warehouse.stage_merge(
-        "daily_activity", days, lambda known: staging.combine_daily_activity(known.unionByName(days))
+        "daily_activity", parts, lambda known: staging.combine_daily_activity(known.unionByName(parts), by_month=True)
     )
     warehouse.publish(change.marking(stream, batch_id))
 

@@ -70,3 +70,10 @@ def test_stored_account_ids_take_less_room_than_their_text(spark, target):
     Warehouse(spark, target).write("ids", spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS msno"))
     (file,) = Path(target).rglob("*.parquet")
     assert pq.read_metadata(file).num_rows == 20_000 and file.stat().st_size < 20_000 * 24
+
+
+def test_a_batch_of_reports_is_added_up_and_laid_out_in_one_shuffle(spark, source, skewed, written):
+    all_jobs()["stream_daily_activity"](spark, source)
+    assert shuffles(written["daily_activity"]) == ["month, msno, log_date"]
+    rows = all_jobs()["stream_daily_activity"](spark, skewed)
+    assert_same_rows(rows, sql_rows(plain_sql("stream_daily_activity"), skewed))
