@@ -77,3 +77,11 @@ def test_a_batch_of_reports_is_added_up_and_laid_out_in_one_shuffle(spark, sourc
     assert shuffles(written["daily_activity"]) == ["month, msno, log_date"]
     rows = all_jobs()["stream_daily_activity"](spark, skewed)
     assert_same_rows(rows, sql_rows(plain_sql("stream_daily_activity"), skewed))
+
+
+def test_the_audit_does_not_regroup_the_logs_by_day_and_month(spark, source, skewed):
+    tables = Tables(spark, source)
+    inputs = (tables[name] for name in ("feature_table", "snapshot_labels", "transaction_fact", "activity_fact"))
+    assert not [key for key in shuffles(audits.cutoff_audit(*inputs)) if re.search("log_date|month", key)]
+    rows = all_jobs()["feature_cutoff_audit"](spark, skewed)
+    assert_same_rows(rows, sql_rows(plain_sql("feature_cutoff_audit"), skewed))
