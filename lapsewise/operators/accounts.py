@@ -30,7 +30,14 @@ def accounts_of(wanted: DataFrame) -> AccountFilter:
     names = [row.msno for row in accounts.take(MOST_NAMED_ACCOUNTS + 1)]
     if len(names) <= MOST_NAMED_ACCOUNTS:
         return named_accounts(names)
-    return lambda rows: rows.join(accounts, "msno", "semi")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if "period" not in rows.columns:
+            return rows.join(accounts, "msno", "semi")
+        in_every_period = accounts.withColumn("period", F.explode(F.lit(list(range(N_PERIODS)))))
+        return rows.join(spread(in_every_period, "msno", "period"), ["msno", "period"], "semi")
+
+    return keep
 
 
 def sums_by_day(logs: DataFrame, terms: Mapping[str, str], only: AccountFilter | None = None) -> DataFrame:

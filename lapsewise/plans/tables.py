@@ -159,7 +159,7 @@ class Tables:
         if self._is_computed("activity_days"):
             daily = only(self["activity_days"])
         else:
-            daily = features.activity_days(only(self["activity_fact"]))
+            daily = features.activity_days(self["activity_fact"], only)
         if logged_before:
             daily = daily.where(F.col("day") < logged_before)
         return features.feature_table(snapshots, fact, daily, only(self["customer_dimension"]))

@@ -85,3 +85,12 @@ def test_the_audit_does_not_regroup_the_logs_by_day_and_month(spark, source, ske
     assert not [key for key in shuffles(audits.cutoff_audit(*inputs)) if re.search("log_date|month", key)]
     rows = all_jobs()["feature_cutoff_audit"](spark, skewed)
     assert_same_rows(rows, sql_rows(plain_sql("feature_cutoff_audit"), skewed))
+
+
+@pytest.mark.parametrize("wanted", ["msno IN ('hot', 'calm')", "msno != 'hot'"])
+def test_the_join_with_wanted_accounts_spreads_a_hot_one(spark, skewed, monkeypatch, wanted):
+    monkeypatch.setattr(accounts, "MOST_NAMED_ACCOUNTS", 0)
+    tables = Tables(spark, skewed)
+    rows = tables.features_of(accounts.accounts_of(tables["members"].where(wanted)))
+    assert shuffles(rows).count("msno, period") == 2
+    assert_same_rows(rows, sql_rows(f"FROM ({plain_sql('feature_table')}) WHERE {wanted}", skewed))
