@@ -94,3 +94,9 @@ def test_the_join_with_wanted_accounts_spreads_a_hot_one(spark, skewed, monkeypa
     rows = tables.features_of(accounts.accounts_of(tables["members"].where(wanted)))
     assert shuffles(rows).count("msno, period") == 2
     assert_same_rows(rows, sql_rows(f"FROM ({plain_sql('feature_table')}) WHERE {wanted}", skewed))
+
+
+def test_tensors_are_built_where_their_accounts_already_are(spark, skewed, written):
+    rows = all_jobs()["sequence_tensor"](spark, skewed)
+    assert set(shuffles(written["sequence_tensor"])) <= {"msno", "msno, period", "msno, transaction_date"}
+    assert_same_rows(rows, sql_rows(plain_sql("sequence_tensor"), skewed))
