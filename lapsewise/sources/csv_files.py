@@ -15,6 +15,14 @@ DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# A file whose text may hold line breaks is read by a single task, so none may grow with the table.
+ROWS_PER_FILE = 250_000
+
+
+def write_csv(rows: DataFrame, path: str, **options: str) -> None:
+    """Write all rows to a new folder, in files of bounded size that each have the header."""
+    rows.write.options(**DIALECT, **options, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str, multiline: bool) -> DataFrame:
     """Read CSV strictly: a wrong header or a malformed line fails the job, and an empty field is null.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewise.session import in_parallel, scratch_path
-from lapsewise.sources.csv_files import DIALECT, read_csv
+from lapsewise.sources.csv_files import read_csv, write_csv
 from lapsewise.sources.folders import Folder
 from lapsewise.sources.layouts import LAYOUTS
 
@@ -193,7 +193,7 @@ class Warehouse:
         folder, layout = f"{table}/written=as{uuid.uuid4().hex}", LAYOUTS.get(table)
         path = f"{self.root}/{folder}"
         if file_format == "csv":
-            rows.write.options(**DIALECT).csv(path)
+            write_csv(rows, path)
             return {ONLY_PARTITION: [folder]}
         if layout is None:
             rows.write.parquet(path, compression=COMPRESSION)

@@ -100,3 +100,8 @@ def test_tensors_are_built_where_their_accounts_already_are(spark, skewed, writt
     rows = all_jobs()["sequence_tensor"](spark, skewed)
     assert set(shuffles(written["sequence_tensor"])) <= {"msno", "msno, period", "msno, transaction_date"}
     assert_same_rows(rows, sql_rows(plain_sql("sequence_tensor"), skewed))
+
+
+def test_a_large_extract_is_cut_into_several_files(spark, target):
+    stored = Warehouse(spark, target).write("extract", spark.range(300_000, numPartitions=1), "csv")
+    assert len(stored.inputFiles()) == 2 and stored.count() == 300_000
