@@ -54,8 +54,12 @@ def with_exposure(features: DataFrame, scores: DataFrame) -> DataFrame:
         valued = "NOT (excluded_nonpositive_value OR excluded_irregular_plan)"
         return F.expr(f"IF({valued}, CAST({exact} AS DECIMAL(14,2)), NULL)")
 
+    # The wide feature rows lie together by account, and the date as a second join key would move them again.
+    # An account has at most one score a day, so the calendar bounds what the condition has to compare.
+    dated = scores.withColumnsRenamed({"msno": "scored_msno", "cutoff_date": "scored_date"})
     return (
-        features.join(scores, SNAPSHOT_KEY, "left")
+        features.join(dated, F.expr("msno = scored_msno AND datediff(cutoff_date, scored_date) = 0"), "left")
+        .drop("scored_msno", "scored_date")
         .selectExpr(
             "*",
             "actual_amount_paid <= 0 AS excluded_nonpositive_value",

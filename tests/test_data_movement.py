@@ -105,3 +105,7 @@ def test_tensors_are_built_where_their_accounts_already_are(spark, skewed, writt
 def test_a_large_extract_is_cut_into_several_files(spark, target):
     stored = Warehouse(spark, target).write("extract", spark.range(300_000, numPartitions=1), "csv")
     assert len(stored.inputFiles()) == 2 and stored.count() == 300_000
+
+
+def test_feature_rows_are_not_moved_again_to_meet_their_scores(spark, source):
+    assert not [key for key in shuffles(Tables(spark, source)["risk_exposure"]) if "cutoff_date" in key]
