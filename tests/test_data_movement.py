@@ -109,3 +109,9 @@ def test_a_large_extract_is_cut_into_several_files(spark, target):
 
 def test_feature_rows_are_not_moved_again_to_meet_their_scores(spark, source):
     assert not [key for key in shuffles(Tables(spark, source)["risk_exposure"]) if "cutoff_date" in key]
+
+
+def test_scanning_tasks_keep_no_table_of_daily_sums(spark, skewed):
+    plan = Tables(spark, skewed)["activity_days"]._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_same_rows(all_jobs()["activity_features"](spark, skewed), sql_rows(plain_sql("activity_features"), skewed))
