@@ -115,3 +115,12 @@ def test_scanning_tasks_keep_no_table_of_daily_sums(spark, skewed):
     plan = Tables(spark, skewed)["activity_days"]._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
     assert_same_rows(all_jobs()["activity_features"](spark, skewed), sql_rows(plain_sql("activity_features"), skewed))
+
+
+def test_text_with_line_breaks_survives_an_export_in_bounded_files(spark, target, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    rows = spark.range(35, numPartitions=1).selectExpr("id", r"""'a,"b"\n' || id AS text""")
+    csv_files.write_csv(rows, target)
+    loaded = csv_files.read_csv(spark, target, rows.schema, multiline=True)
+    assert len(loaded.inputFiles()) == 4
+    assert_same_rows(loaded, rows)
