@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.session import materialize, spread
+from lapsewise.session import materialize, spread, tasks_for
 
 AccountFilter = Callable[[DataFrame], DataFrame]
 
@@ -18,6 +19,9 @@ MOST_NAMED_ACCOUNTS = 200
 N_PERIODS = 16
 PERIOD_DAYS = 48
 
+# A task looks its logs up among about this many pairs of account and period at most.
+KEYS_PER_TASK = 500_000
+
 
 def named_accounts(names: Collection[str]) -> AccountFilter:
     """Keep the rows of these accounts."""
@@ -35,7 +39,10 @@ def accounts_of(wanted: DataFrame) -> AccountFilter:
         if "period" not in rows.columns:
             return rows.join(accounts, "msno", "semi")
         in_every_period = accounts.withColumn("period", F.explode(F.lit(list(range(N_PERIODS)))))
-        return rows.join(spread(in_every_period, "msno", "period"), ["msno", "period"], "semi")
+        tasks = max(tasks_for(rows), math.ceil(accounts.count() * N_PERIODS / KEYS_PER_TASK))
+        # A hash join lets the logs stream past. A merge join would first sort them all, the unwanted ones too.
+        keys = spread(in_every_period, "msno", "period", tasks=tasks).hint("shuffle_hash")
+        return rows.join(keys, ["msno", "period"], "semi")
 
     return keep
 

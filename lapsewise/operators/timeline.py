@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.session import spread
+from lapsewise.session import spread, tasks_for
 
 
 class Trailing(NamedTuple):
@@ -27,12 +27,12 @@ class Trailing(NamedTuple):
     days: int | None = None
 
 
-def by_account(days: DataFrame) -> DataFrame:
-    """Bring each account's daily rows together, unless they already are.
+def by_account(days: DataFrame, *to_meet: DataFrame) -> DataFrame:
+    """Bring each account's daily rows together, unless they already are, in tasks that also have room for ``to_meet``.
 
-    All timelines are partitioned alike, so putting several together needs no further shuffle.
+    Timelines that name each other are partitioned alike, so putting them together needs no further shuffle.
     """
-    return spread(days, "msno")
+    return spread(days, "msno", tasks=tasks_for(days, *to_meet))
 
 
 def with_prior(
@@ -48,8 +48,8 @@ def with_prior(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        by_account(probes)
-        .unionByName(by_account(events), allowMissingColumns=True)
+        by_account(probes, events)
+        .unionByName(by_account(events, probes), allowMissingColumns=True)
         .withColumns({name: F.expr(aggregate).over(earlier) for name, aggregate in aggregates.items()})
         .where("anchor IS NOT NULL")
         .selectExpr("msno", "anchor.*", *aggregates)
@@ -67,7 +67,9 @@ def with_trailing(snapshots: DataFrame, events: DataFrame, measures: Mapping[str
     running = {aggregate: f"running_{position}" for position, aggregate in enumerate(aggregates)}
 
     carried = ", ".join(column for column in snapshots.columns if column != "msno")
-    probes = snapshots.withColumn("lookback", F.explode(F.lit(lookbacks))).selectExpr(
+    # If snapshots have to move to their events, they do so before each becomes several probes.
+    placed = by_account(snapshots, events)
+    probes = placed.withColumn("lookback", F.explode(F.lit(lookbacks))).selectExpr(
         "msno", "cutoff_date", "lookback", f"IF(lookback = 0, struct({carried}), NULL) AS snapshot"
     )
     totals = with_prior(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -18,6 +19,12 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Compressed rows take some thirty times their bytes in a task that groups and sorts them.
+STORED_BYTES_PER_TASK = 8 * 2**20
+
+# What Spark reports for a table whose size it does not know.
+UNKNOWN_SIZE = 2**63 - 1
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -72,12 +79,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all the session's shuffle partitions, which adaptive execution then cannot merge.
+def tasks_for(*frames: DataFrame) -> int:
+    """Return the session's shuffle partitions, or more if the largest table that these rows come from needs more.
+
+    With a fixed number, what one task sorts and holds would grow with the table, until it spills.
+    """
+    largest = max((size for frame in frames for size in _table_sizes(frame)), default=0)
+    return max(shuffle_partitions(frames[0].sparkSession), math.ceil(largest / STORED_BYTES_PER_TASK))
+
+
+def spread(frame: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Hash rows over ``tasks``, or else the session's shuffle partitions, which adaptive execution then cannot merge.
 
     It merges by bytes alone, and so would put work that is small but costly into a single task.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+    return frame.repartition(tasks or shuffle_partitions(frame.sparkSession), *keys)
 
 
 @contextmanager
@@ -104,3 +120,11 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
 def send_with_tasks(module: ModuleType) -> None:
     """Ship a self-contained module inside the tasks that use it, so that executors need no installation."""
     cloudpickle.register_pickle_by_value(module)
+
+
+def _table_sizes(frame: DataFrame) -> list[int]:
+    """List the bytes of each stored table that ``frame`` reads, which Spark knows from listing its files."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    sizes = (source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+    return [size for size in sizes if size != UNKNOWN_SIZE]
