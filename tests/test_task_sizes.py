@@ -92,3 +92,7 @@ def test_very_many_wanted_accounts_get_more_tasks_than_their_logs_need(spark, ou
     sums = accounts.sums_by_day(tables["user_logs"], {"n": "1"}, accounts.accounts_of(tables["members"]))
     assert sums.rdd.getNumPartitions() == accounts.N_PERIODS > N_TASKS
     assert sums.selectExpr("sum(n)").first()[0] == 12_065
+
+
+def test_requests_are_answered_from_large_logs_in_more_tasks(log_plan):
+    assert_sized_by_the_logs(log_plan("member_request_scoring"))
