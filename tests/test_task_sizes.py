@@ -96,3 +96,9 @@ def test_very_many_wanted_accounts_get_more_tasks_than_their_logs_need(spark, ou
 
 def test_requests_are_answered_from_large_logs_in_more_tasks(log_plan):
     assert_sized_by_the_logs(log_plan("member_request_scoring"))
+
+
+def test_histories_of_large_logs_are_collected_in_more_tasks_and_only_after_their_shuffle(log_plan):
+    plan = log_plan("sequence_tensor")
+    assert_sized_by_the_logs(plan)
+    assert not re.search(r"Exchange.*\n.*partial_collect_list", plan)
