@@ -56,7 +56,7 @@ def sums_by_day(logs: DataFrame, terms: Mapping[str, str], only: AccountFilter |
     """
     rows = logs.withColumn("period", F.expr(f"int(pmod(unix_date(log_date) DIV {PERIOD_DAYS}, {N_PERIODS}))"))
     return (
-        (only(rows) if only else spread(rows, "msno", "period"))
+        (only(rows) if only else spread(rows, "msno", "period", tasks=tasks_for(rows)))
         .groupBy("msno", "log_date", "period")
         .agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in terms.items()))
         .drop("period")

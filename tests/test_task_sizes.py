@@ -102,3 +102,7 @@ def test_histories_of_large_logs_are_collected_in_more_tasks_and_only_after_thei
     plan = log_plan("sequence_tensor")
     assert_sized_by_the_logs(plan)
     assert not re.search(r"Exchange.*\n.*partial_collect_list", plan)
+
+
+def test_the_activity_of_all_accounts_is_added_up_in_more_tasks(log_plan):
+    assert_sized_by_the_logs(log_plan("activity_features"))
