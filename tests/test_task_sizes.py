@@ -106,3 +106,7 @@ def test_histories_of_large_logs_are_collected_in_more_tasks_and_only_after_thei
 
 def test_the_activity_of_all_accounts_is_added_up_in_more_tasks(log_plan):
     assert_sized_by_the_logs(log_plan("activity_features"))
+
+
+def test_a_batch_of_streamed_requests_is_scored_from_large_logs_in_more_tasks(log_plan):
+    assert_sized_by_the_logs(log_plan("stream_score_upsert"))
