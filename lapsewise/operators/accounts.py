@@ -19,7 +19,10 @@ MOST_NAMED_ACCOUNTS = 200
 N_PERIODS = 16
 PERIOD_DAYS = 48
 
-# A task looks its logs up among about this many pairs of account and period at most.
+# The columns that hold a row's period, in logs and in transactions.
+PERIOD_COLUMNS = ("period", "payment_period")
+
+# A task looks its rows up among about this many pairs of account and period at most.
 KEYS_PER_TASK = 500_000
 
 
@@ -36,17 +39,28 @@ def accounts_of(wanted: DataFrame) -> AccountFilter:
         return named_accounts(names)
 
     def keep(rows: DataFrame) -> DataFrame:
-        if "period" not in rows.columns:
+        period = next((column for column in PERIOD_COLUMNS if column in rows.columns), None)
+        if period is None:
             return rows.join(accounts, "msno", "semi")
-        in_every_period = accounts.withColumn("period", F.explode(F.lit(list(range(N_PERIODS)))))
+        in_every_period = accounts.withColumn(period, F.explode(F.lit(list(range(N_PERIODS)))))
         tasks = max(tasks_for(rows), math.ceil(accounts.count() * N_PERIODS / KEYS_PER_TASK))
-        # A hash join lets the logs stream past. A merge join would first sort them all, the unwanted ones too.
-        keys = spread(in_every_period, "msno", "period", tasks=tasks).hint("shuffle_hash")
-        return rows.join(keys, ["msno", "period"], "semi")
+        # A hash join lets the rows stream past. A merge join would first sort them all, the unwanted ones too.
+        keys = spread(in_every_period, "msno", period, tasks=tasks).hint("shuffle_hash")
+        return rows.join(keys, ["msno", period], "semi")
 
     return keep
 
 
+def transactions_of(transactions: DataFrame, only: AccountFilter) -> DataFrame:
+    """Keep the transactions of ``only`` some accounts, without bringing each account's rows together yet.
+
+    After a join on the account alone, every later window would run in the tasks of that join. Adaptive execution
+    sizes those for one sort, not for many, and one of them would get all raw rows of a hot account.
+    """
+    rows = transactions.withColumn("payment_period", F.pmod(F.hash("transaction_date"), F.lit(N_PERIODS)))
+    return only(rows).select(*transactions.columns)
+
+
 def sums_by_day(logs: DataFrame, terms: Mapping[str, str], only: AccountFilter | None = None) -> DataFrame:
     """Add up named SQL ``terms`` per ``msno`` and ``log_date``, for all accounts or ``only`` some.
 

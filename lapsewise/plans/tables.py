@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.metrics.freshness import activity_freshness
 from lapsewise.operators import exposure, features, lifecycle, marts, staging
-from lapsewise.operators.accounts import AccountFilter, accounts_of
+from lapsewise.operators.accounts import AccountFilter, accounts_of, transactions_of
 from lapsewise.session import job_threads, materialize
 from lapsewise.sources.inputs import has_input, read_input
 from lapsewise.sources.layouts import months_between
@@ -153,7 +153,8 @@ class Tables:
         """Narrow every input before it is aggregated. Only the last observed day comes from all accounts."""
         has_fact = self._is_computed("transaction_fact")
         transactions = self["transaction_fact" if has_fact else "payment_transactions"]
-        fact = only(transactions) if has_fact else staging.transaction_fact(only(transactions))
+        wanted = transactions_of(transactions, only)
+        fact = wanted if has_fact else staging.transaction_fact(wanted)
         if snapshots is None:
             snapshots = lifecycle.snapshot_labels(fact, lifecycle.observed_until(transactions))
         if self._is_computed("activity_days"):

@@ -110,3 +110,9 @@ def test_the_activity_of_all_accounts_is_added_up_in_more_tasks(log_plan):
 
 def test_a_batch_of_streamed_requests_is_scored_from_large_logs_in_more_tasks(log_plan):
     assert_sized_by_the_logs(log_plan("stream_score_upsert"))
+
+
+def test_the_transactions_of_requested_accounts_are_collapsed_before_each_account_is_brought_together(log_plan):
+    plan = log_plan("member_request_scoring")
+    assert re.search(r"ShuffledHashJoin \[msno, payment_period\].*LeftSemi", plan)
+    assert "hashpartitioning(msno, transaction_date" in plan
