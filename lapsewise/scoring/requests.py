@@ -113,9 +113,13 @@ def _reading(feature_types: Mapping[str, str]) -> list[Column]:
 def _with_features(asks: DataFrame, features: DataFrame) -> DataFrame:
     """Join each ``ask``, an account and a date, to its feature row. Without a date it gets the latest row."""
     latest = F.max("cutoff_date").over(Window.partitionBy("msno"))
+    wanted = asks.selectExpr("ask.msno AS account", "ask.cutoff_date AS wanted_date").distinct()
+    # With the date as a condition rather than a key, the wide rows stay with their account, and only those that are
+    # asked for move on.
+    is_wanted = F.expr("msno = account AND IF(wanted_date IS NULL, is_latest, cutoff_date = wanted_date)")
     return (
-        features.join(asks.select("ask.msno").distinct(), "msno", "semi")
-        .withColumn("is_latest", F.col("cutoff_date") == latest)
+        features.withColumn("is_latest", F.col("cutoff_date") == latest)
+        .join(wanted, is_wanted, "semi")
         .selectExpr("*", "explode(IF(is_latest, array(cutoff_date, NULL), array(cutoff_date))) AS asked_date")
         .selectExpr("* EXCEPT (is_latest, asked_date)", "struct(msno, asked_date AS cutoff_date) AS ask")
         .join(asks, "ask")

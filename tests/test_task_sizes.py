@@ -116,3 +116,8 @@ def test_the_transactions_of_requested_accounts_are_collapsed_before_each_accoun
     plan = log_plan("member_request_scoring")
     assert re.search(r"ShuffledHashJoin \[msno, payment_period\].*LeftSemi", plan)
     assert "hashpartitioning(msno, transaction_date" in plan
+
+
+def test_feature_rows_that_no_streamed_request_asks_for_are_dropped_before_they_are_moved(log_plan):
+    plan = log_plan("stream_score_upsert")
+    assert re.search(r"Join \[msno\], \[\w+\], LeftSemi, .*is_latest.*cutoff_date", plan)
