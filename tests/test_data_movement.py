@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from lapsewise.operators import accounts, audits
+from lapsewise.operators.timeline import by_account
 from lapsewise.plans.directory import all_jobs
 from lapsewise.plans.plain_sql import plain_sql
 from lapsewise.plans.tables import Tables
+from lapsewise.session import shuffle_partitions
 from lapsewise.sources import csv_files
 from lapsewise.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, day, listening, make_source, member, purchase, sql_rows
@@ -124,3 +126,21 @@ def test_text_with_line_breaks_survives_an_export_in_bounded_files(spark, target
     loaded = csv_files.read_csv(spark, target, rows.schema, multiline=True)
     assert len(loaded.inputFiles()) == 4
     assert_same_rows(loaded, rows)
+
+
+def test_for_tensors_only_the_logs_of_the_busiest_accounts_are_moved_twice(spark, source, monkeypatch):
+    twice, sums_by_day = [], accounts.sums_by_day
+    monkeypatch.setattr(accounts, "sums_by_day", lambda logs, terms: twice.append(logs) or sums_by_day(logs, terms))
+    assert_same_rows(all_jobs()["sequence_tensor"](spark, source), sql_rows(plain_sql("sequence_tensor"), source))
+
+    sizes = dict(Tables(spark, source)["user_logs"].groupBy("msno").count().collect())
+    (logs,) = twice
+    busiest = {row.msno for row in logs.select("msno").distinct().collect()}
+    assert max(sizes, key=sizes.get) in busiest and len(busiest) <= shuffle_partitions(spark) < len(sizes)
+
+
+def test_gathered_daily_sums_are_the_same_and_need_no_further_shuffle_by_account(spark, source):
+    tables = Tables(spark, source)
+    gathered = by_account(tables.gathered_days())
+    assert shuffles(gathered) == ["msno", "msno, period"]
+    assert_same_rows(gathered, tables["activity_days"])
