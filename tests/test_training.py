@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.metrics import views
-from lapsewise.ml import tuning
+from lapsewise.ml import linear, tuning
 from lapsewise.ml.boosting import BoostedModel, BoostingSettings
 from lapsewise.ml.encoding import Encoder
 from lapsewise.ml.inputs import DEFAULT_SPLIT, TrainingSet
@@ -100,6 +100,16 @@ def test_the_logistic_regression_reaches_the_exact_minimum(spark, source):
     assert (found.score - found.exact).abs().mean() < 0.001
 
 
+@pytest.mark.parametrize("waves", [1, 2])
+def test_a_pass_of_the_logistic_fit_takes_as_few_waves_of_tasks_as_its_rows_allow(spark, train, monkeypatch, waves):
+    fitted = []
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    monkeypatch.setattr(linear, "MOST_ROWS_PER_TASK", train.n_rows // (3 * waves) + 1)
+    monkeypatch.setattr(linear.LogisticRegression, "fit", lambda _, rows: fitted.append(rows))
+    linear.LogisticModel.fit(replace(train, rows=train.rows.repartition(20)))
+    assert fitted[0].rdd.getNumPartitions() == 3 * waves and fitted[0].count() == train.n_rows
+
+
 def test_saved_trees_score_like_the_fitted_ones(spark, study, small_model):
     inputs = study.encoder.inputs()
     nodes = small_model.nodes(spark, [model_input.input_name for model_input in inputs])
